@@ -25,6 +25,7 @@ from stillwatch.functions.arrow import binary_values, int_lists, pack_binary
 from stillwatch.functions.motion_kernel import RawFrame, mask_contours, mask_counts, new_model, prepare
 from stillwatch.operators.sequence import with_position
 from stillwatch.params import MotionParams
+from stillwatch.session import ship_package
 
 MASK_SCHEMA = T.StructType(
     [
@@ -268,6 +269,7 @@ def run_background(
     frame_no, data, frames_seen) of working frames that precede ``clean``.
     """
     p = params
+    ship_package(clean.sparkSession)
     cols = ["camera_id", "frame_no", "ts", "height", "width", "channels", "dtype", "data"]
     frames = clean.select(*cols, *([emit] if emit else []))
     if emit:

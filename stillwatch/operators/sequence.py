@@ -66,3 +66,26 @@ def with_next(
     mins = mins.select(*group, "_bucket", F.lead("_min").over(later).alias("_next_bucket_min"))
     joined = _null_safe_join(b, mins, [*group, "_bucket"])
     return joined.withColumn(name, F.coalesce("_lead", "_next_bucket_min")).drop("_bucket", "_lead", "_next_bucket_min")
+
+
+def with_later_min(
+    df: DataFrame,
+    group: list[str],
+    order: str,
+    value: str,
+    bucket: Column,
+    name: str = "later_min",
+) -> DataFrame:
+    """Add ``name``: the minimum of ``value`` over rows of the group with a strictly larger integer ``order``.
+
+    Within a bucket a range window does the work; later buckets contribute
+    through a small per-bucket table of minima.
+    """
+    b = df.withColumn("_bucket", bucket).withColumn("_neg", -F.col(order))
+    within = Window.partitionBy(*group, "_bucket").orderBy("_neg").rangeBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in", F.min(value).over(within))
+    mins = b.groupBy(*group, "_bucket").agg(F.min(value).alias("_bmin"))
+    after = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    mins = mins.select(*group, "_bucket", F.min("_bmin").over(after).alias("_after"))
+    joined = _null_safe_join(b, mins, [*group, "_bucket"])
+    return joined.withColumn(name, F.least("_in", "_after")).drop("_bucket", "_neg", "_in", "_after")

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stillwatch.operators import background as bg
 from stillwatch.operators import motion as mo
 from stillwatch.operators import pixels as px
+from stillwatch.operators import reports as rp
 from stillwatch.params import MotionParams
 from stillwatch.plans.frame_jobs import clean_frames
 from stillwatch.session import tune_for_frames
+from stillwatch.sources.tables import read_table
 
 WORKING = MotionParams()
 
@@ -122,3 +124,45 @@ def detect_motion_no_shadows(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = WORKING.with_(shadows_as_motion=False)
     rec = detect_motion_frames(_clean(spark, tables_dir), params)
     return rec.select("camera_id", "frame_no", "boxes", "contours_len", "is_movement_present", "is_warmup")
+
+
+def frames_by_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera, frame numbers with and without movement."""
+    return rp.frames_by_movement(detect_motion(spark, tables_dir))
+
+
+def motion_summary_by_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-camera motion totals."""
+    return rp.motion_summary_by_camera(detect_motion(spark, tables_dir))
+
+
+def motion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive movement frames per camera."""
+    return rp.motion_episodes(detect_motion(spark, tables_dir))
+
+
+def busiest_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cameras with the most movement frames."""
+    return rp.busiest_cameras(motion_summary_by_camera(spark, tables_dir), 10)
+
+
+def hourly_motion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames and movement frames per camera and UTC hour."""
+    return rp.hourly_motion_counts(detect_motion(spark, tables_dir))
+
+
+def site_motion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement per registry site."""
+    return rp.site_motion_summary(
+        motion_summary_by_camera(spark, tables_dir), read_table(spark, tables_dir, "cameras")
+    )
+
+
+def contour_area_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distribution of kept contour areas per camera."""
+    return rp.contour_area_quantiles(filter_contours(spark, tables_dir))
+
+
+def moving_cameras_per_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct moving cameras per UTC hour."""
+    return rp.moving_cameras_per_hour_approx(detect_motion(spark, tables_dir))

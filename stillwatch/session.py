@@ -49,3 +49,31 @@ def tune_for_frames(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package (by default this one) importable in Python workers, once per application.
+
+    Python stages run library functions on executors; the package is zipped
+    on the driver and shipped with ``addPyFile``, as for any Spark job.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    pkg_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    key = (sc.applicationId, pkg_dir)
+    if key in _SHIPPED:
+        return
+    out_dir = tempfile.mkdtemp(prefix="stillwatch-pkg-")
+    zpath = os.path.join(out_dir, os.path.basename(pkg_dir) + ".zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(root, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
