@@ -64,7 +64,7 @@ def name_of_path(path: str = "path"):
     return F.regexp_extract(F.col(path), r"([^/]*)$", 1)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], keep: tuple = ()) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         views = binary_values(batch.column("content"))
         cols: list[list] = [[] for _ in range(7)]
@@ -84,13 +84,19 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(data, pa.binary()),
                 pa.array([e is None for e in err], pa.bool_()),
                 pa.array(err, pa.string()),
+                *[batch.column(c) for c in keep],
             ],
-            names=IMPORTED.names,
+            names=IMPORTED.names + list(keep),
         )
 
 
-def import_frames(files: DataFrame) -> DataFrame:
-    """Decode envelope files (batch or stream) into frame rows or error rows; never fails a task."""
-    src = files.select("path", camera_of_path().alias("camera_id"), "content")
+def import_frames(files: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Decode envelope files (batch or stream) into frame rows or error rows; never fails a task.
+
+    ``keep`` names further columns of ``files`` to carry along.
+    """
+    src = files.select("path", camera_of_path().alias("camera_id"), "content", *keep)
+    fields = {f.name: f for f in files.schema.fields}
+    schema = T.StructType(IMPORTED.fields + [fields[c] for c in keep])
     ship_package(files.sparkSession)
-    return src.mapInArrow(_decode, IMPORTED)
+    return src.mapInArrow(lambda it: _decode(it, tuple(keep)), schema)

@@ -1,0 +1,189 @@
+"""Motion detection on streams, with each camera's background model as streaming state.
+
+Rows are grouped by camera and handed to ``applyInPandasWithState``. Within
+a micro-batch a camera's rows are taken in a fixed order (frame number, or
+arrival order for message feeds). A row whose frame number is at or below the
+largest one the camera has already taken is late: it is emitted with null
+motion columns and leaves the model alone. Rows that failed decoding or
+validation pass through with their error. The state holds the last samples
+as working frames plus counters, so a restarted query continues exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from stillwatch.functions.background import is_sample
+from stillwatch.functions.motion_kernel import RawFrame, mask_contours, new_model, prepare
+from stillwatch.operators.motion import bounding_box, contour_area, points_of
+from stillwatch.params import MotionParams
+from stillwatch.session import ship_package
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("frames_seen", T.LongType()),
+        T.StructField("last_frame_no", T.LongType()),
+        T.StructField("sample_nos", T.ArrayType(T.LongType())),
+        T.StructField("samples", T.ArrayType(T.BinaryType())),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("width", T.IntegerType()),
+    ]
+)
+
+CORE = [
+    T.StructField("camera_id", T.LongType()),
+    T.StructField("frame_no", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("dtype", T.StringType()),
+    T.StructField("is_warmup", T.BooleanType()),
+    T.StructField("is_late", T.BooleanType()),
+    T.StructField("contours_xy", T.ArrayType(T.ArrayType(T.IntegerType()))),
+    T.StructField("error", T.StringType()),
+]
+
+# How rows of one camera are ordered within a micro-batch, and what happens to repeated keys.
+ORDERS = {
+    # Stored frames: by frame number; of repeated keys the clean-frame choice is kept, the rest dropped.
+    "frames": (["frame_no", "_ts_null", "ts", "data"], "drop"),
+    # Frame files: by frame number, then file time and path; repeated keys are late.
+    "files": (["frame_no", "modificationTime", "path"], "late"),
+    # Messages: in feed order; anything at or below the largest taken number is late.
+    "messages": (["msg_offset"], "late"),
+}
+
+
+def _state_model(state: GroupState, params: MotionParams):
+    if not state.exists:
+        model = new_model(params)
+        model.sample_nos = []
+        return model, None
+    seen, last, nos, samples, h, w = state.get
+    frames = [np.frombuffer(s, dtype=np.uint8).reshape(h, w) for s in (samples or [])]
+    model = new_model(params, samples=frames, frames_seen=int(seen))
+    model.sample_nos = list(nos or [])
+    return model, (None if last is None else int(last))
+
+
+def _stateful_function(params: MotionParams, order: str, passthrough: list[str]):
+    keys, repeats = ORDERS[order]
+
+    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        if "ts" in pdf and order == "frames":
+            pdf["_ts_null"] = pdf["ts"].isna()
+        pdf = pdf.sort_values(keys, kind="stable", na_position="last").reset_index(drop=True)
+        model, last = _state_model(state, params)
+        out = {f.name: [] for f in CORE}
+        extra = {c: [] for c in passthrough}
+        todo = []
+        for i, r in enumerate(pdf.itertuples(index=False)):
+            err = getattr(r, "error", None)
+            err = None if (err is None or (isinstance(err, float) and np.isnan(err))) else err
+            fno = None if pd.isna(r.frame_no) else int(r.frame_no)
+            late = err is None and last is not None and fno <= last
+            if late and repeats == "drop" and todo and todo[-1][1] == fno:
+                continue
+            if err is None and not late:
+                last = fno
+            todo.append((i, fno, err, late))
+        frames = [
+            RawFrame(f, int(pdf.at[i, "height"]), int(pdf.at[i, "width"]), int(pdf.at[i, "channels"]), pdf.at[i, "data"])
+            for i, f, e, lt in todo
+            if e is None and not lt
+        ]
+        working = iter(prepare(frames, params))
+        for i, fno, err, late in todo:
+            row = pdf.iloc[i]
+            for c in ("camera_id", "frame_no", "ts", "height", "width", "channels", "dtype"):
+                v = row.get(c) if c in pdf.columns else None
+                out[c].append(None if v is None or (not isinstance(v, (bytes, str)) and pd.isna(v)) else v)
+            for c in passthrough:
+                extra[c].append(row.get(c))
+            out["error"].append(err)
+            if err is not None:
+                out["is_late"].append(False)
+                out["is_warmup"].append(None)
+                out["contours_xy"].append(None)
+                continue
+            out["is_late"].append(late)
+            if late:
+                out["is_warmup"].append(None)
+                out["contours_xy"].append(None)
+                continue
+            w = next(working)
+            if is_sample(model.frames_seen, fno, params.k, params.stride):
+                model.sample_nos = (model.sample_nos + [fno])[-params.n_samples :]
+            mask, warm = model.apply(w, fno)
+            out["is_warmup"].append(warm)
+            cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
+            out["contours_xy"].append([c.reshape(-1).tolist() for c in cont])
+        samples = list(model.samples)
+        h, w = (samples[0].shape if samples else (0, 0))
+        state.update(
+            (
+                int(model.frames_seen),
+                last,
+                [int(x) for x in model.sample_nos],
+                [s.tobytes() for s in samples],
+                int(h),
+                int(w),
+            )
+        )
+        res = pd.DataFrame({**out, **extra})
+        for c in ("camera_id", "frame_no"):
+            res[c] = res[c].astype("Int64")
+        for c in ("height", "width", "channels"):
+            res[c] = res[c].astype("Int32")
+        yield res
+
+    return run
+
+
+def detect_motion_rows(
+    rows: DataFrame, params: MotionParams = MotionParams(), order: str = "frames", passthrough: list[str] | None = None
+) -> DataFrame:
+    """Per-camera stateful motion detection over a stream of frame rows.
+
+    ``rows`` holds camera_id, frame_no, ts, height, width, channels, dtype,
+    data, an optional ``error`` (rows with an error skip the model), and the
+    columns named by ``order`` and ``passthrough``.
+    """
+    ship_package(rows.sparkSession)
+    passthrough = list(passthrough or [])
+    if "error" not in rows.columns:
+        rows = rows.withColumn("error", F.lit(None).cast("string"))
+    fields = {f.name: f for f in rows.schema.fields}
+    schema = T.StructType(CORE + [fields[c] for c in passthrough])
+    out = rows.groupBy("camera_id").applyInPandasWithState(
+        _stateful_function(params, order, passthrough), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return out
+
+
+def motion_columns(raw: DataFrame, params: MotionParams = MotionParams()) -> DataFrame:
+    """Kept contours, boxes, counts and flags from the stateful output; null for late and error rows."""
+    live = F.col("contours_xy").isNotNull()
+    all_c = F.transform("contours_xy", points_of)
+    kept = F.filter(all_c, lambda c: contour_area(c) >= F.lit(float(params.min_area)))
+    df = raw.withColumn("contours", F.when(live, kept))
+    return df.select(
+        *[c for c in raw.columns if c != "contours_xy"],
+        F.array("height", "width", "channels").alias("frame_shape"),
+        F.col("dtype").alias("frame_dtype"),
+        "contours",
+        F.transform("contours", bounding_box).alias("boxes"),
+        F.when(live, F.size("contours")).cast("int").alias("contours_len"),
+        F.when(live, F.size("contours") > 0).alias("is_movement_present"),
+    )
