@@ -90,22 +90,25 @@ HISTORY_SCHEMA = T.StructType(
 def sample_plan(keys: DataFrame, params: MotionParams, prior_counts: DataFrame | None = None):
     """Key-only tables of the model's history.
 
-    ``keys`` holds (camera_id, frame_no) of clean frames. Returns ``keyed``
-    (keys with chunk, position and sample flag), ``chunks`` (per chunk: the
+    ``keys`` holds (camera_id, frame_no) of clean frames. A chunk is
+    ``chunk_len`` consecutive frames of a camera by position, so chunks stay
+    full however sparse the frame numbers are. Returns ``keyed`` (keys with
+    position, chunk and sample flag), ``chunks`` (per chunk: the
     position of its first frame and the samples before it) and ``samples``
     (sample keys with their index in the camera's sample sequence).
     ``prior_counts`` (camera_id, frames_seen, prior_samples) continues a
     saved model.
     """
     p = params
-    keys = keys.withColumn("chunk", F.floor(F.col("frame_no") / F.lit(p.chunk_len)).cast("long"))
-    keyed = with_position(keys, ["camera_id"], [F.col("frame_no")], F.col("chunk"), name="pos")
+    order_bucket = F.floor(F.col("frame_no") / F.lit(4096)).cast("long")
+    keyed = with_position(keys, ["camera_id"], [F.col("frame_no")], order_bucket, name="pos")
     if prior_counts is not None:
         keyed = keyed.join(prior_counts, "camera_id", "left").withColumn(
             "pos", F.col("pos") + F.coalesce("frames_seen", F.lit(0))
         )
     else:
         keyed = keyed.withColumn("prior_samples", F.lit(0).cast("long"))
+    keyed = keyed.withColumn("chunk", F.floor(F.col("pos") / F.lit(p.chunk_len)).cast("long"))
     keyed = keyed.withColumn("is_sample", (F.col("pos") < p.k) | (F.col("frame_no") % p.stride == 0))
     per_chunk = keyed.groupBy("camera_id", "chunk").agg(
         F.min("pos").alias("offset"),
@@ -282,13 +285,15 @@ def run_background(
     keyed, chunks, samples = sample_plan(frames.select("camera_id", "frame_no"), p, prior_counts)
     pairs = history_pairs(chunks, p)
 
-    # Sample candidates: frame numbers on the stride, or low enough to be among a camera's first k.
-    first_bound = keyed.where(F.col("pos") < p.k).agg(F.max("frame_no")).first()[0]
-    first_bound = -1 if first_bound is None else int(first_bound)
-    candidates = frames.where((F.col("frame_no") % p.stride == 0) | (F.col("frame_no") <= first_bound))
+    # Each frame learns its chunk and, for samples, its sample index: one shuffle of the frames.
+    placed = keyed.select("camera_id", "frame_no", "chunk").join(
+        samples.select("camera_id", "frame_no", "sidx"), ["camera_id", "frame_no"], "left"
+    )
+    located = frames.join(placed, ["camera_id", "frame_no"])
     raw_hist = (
-        pairs.join(samples.select("camera_id", "sidx", "frame_no"), ["camera_id", "sidx"])
-        .join(candidates.select("camera_id", "frame_no", "height", "width", "channels", "data"), ["camera_id", "frame_no"])
+        located.where(F.col("sidx").isNotNull())
+        .select("camera_id", "sidx", "frame_no", "height", "width", "channels", "data")
+        .join(pairs, ["camera_id", "sidx"])
         .select(
             "camera_id",
             "chunk",
@@ -336,7 +341,7 @@ def run_background(
                 F.lit(True).alias("working"),
             )
         )
-    left = frames.withColumn("chunk", F.floor(F.col("frame_no") / F.lit(p.chunk_len)).cast("long"))
+    left = located.drop("sidx")
     if emit:
         wanted = left.where("emit").select("camera_id", "chunk").distinct()
         left = left.join(wanted, ["camera_id", "chunk"], "left_semi")

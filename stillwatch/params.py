@@ -25,7 +25,7 @@ class MotionParams:
     min_area: float = 2000.0
     shadows_as_motion: bool = True
     suppress_warmup: bool = True
-    chunk_len: int = 256
+    chunk_len: int = 128
 
     def with_(self, **changes) -> "MotionParams":
         return replace(self, **changes)
