@@ -54,8 +54,13 @@ def resize(stack: np.ndarray, height: int, width: int) -> np.ndarray:
     ay, by, way, wby = resize_axis(h, height)
     acc = np.int64 if 255 * 4 * width * height >= 2**31 else np.int32
     s = stack.astype(acc)
-    t = s[:, :, ax, :] * wax.astype(acc)[None, None, :, None] + s[:, :, bx, :] * wbx.astype(acc)[None, None, :, None]
-    o = t[:, ay, :, :] * way.astype(acc)[None, :, None, None] + t[:, by, :, :] * wby.astype(acc)[None, :, None, None]
+    t = s[:, :, ax, :] * wax.astype(acc)[None, None, :, None]
+    t += s[:, :, bx, :] * wbx.astype(acc)[None, None, :, None]
+    o = np.take(t, ay, axis=1)
+    o *= way.astype(acc)[None, :, None, None]
+    o2 = np.take(t, by, axis=1)
+    o2 *= wby.astype(acc)[None, :, None, None]
+    o += o2
     o += 2 * width * height
     o //= 4 * width * height
     return o.astype(np.uint8)
@@ -121,12 +126,38 @@ def _blur_axis(a: np.ndarray, taps: list[int], axis: int) -> np.ndarray:
     return out
 
 
+# Axes up to this length are blurred by a banded matrix product; longer ones tap by tap.
+MATRIX_BLUR_MAX = 1024
+
+
+@lru_cache(maxsize=64)
+def blur_matrix(n: int, size: int) -> np.ndarray:
+    """(n, n) float32 matrix applying the taps along one axis with mirrored borders."""
+    taps = gaussian_taps(size)
+    r = len(taps) // 2
+    idx = mirror_index(n, r)
+    m = np.zeros((n, n), dtype=np.float32)
+    rows = np.repeat(np.arange(n), len(taps))
+    cols = np.concatenate([idx[i : i + len(taps)] for i in range(n)])
+    np.add.at(m, (rows, cols), np.tile(np.asarray(taps, dtype=np.float32), n))
+    return m
+
+
 def blur(stack: np.ndarray, size: int = 21) -> np.ndarray:
-    """Separable Gaussian blur: rows, then columns, (sum + 32768) >> 16."""
+    """Separable Gaussian blur: rows, then columns, (sum + 32768) >> 16.
+
+    In float32 every partial sum is an integer below 2**24 (at most
+    255 * 256 * 256), so the matrix products are exact.
+    """
     taps = gaussian_taps(size)
-    s = stack.astype(np.int32)
-    rows = _blur_axis(s, taps, axis=2)
-    both = _blur_axis(rows, taps, axis=1)
+    n, h, w, c = stack.shape
+    if max(h, w) > MATRIX_BLUR_MAX:
+        s = stack.astype(np.int32)
+        both = _blur_axis(_blur_axis(s, taps, axis=2), taps, axis=1)
+    else:
+        a = np.moveaxis(stack, 3, 1).astype(np.float32)
+        rows = a @ blur_matrix(w, size).T
+        both = np.moveaxis(np.matmul(blur_matrix(h, size), rows), 1, 3).astype(np.int32)
     both += 32768
     both >>= 16
     return both.astype(np.uint8)

@@ -17,7 +17,7 @@ from stillwatch.functions.contours import find_contours
 from stillwatch.params import MotionParams
 
 # Frames prepared as one NumPy stack; bounds memory for working frames.
-STACK_ROWS = 32
+STACK_ROWS = 8
 
 
 @dataclass

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stillwatch.functions.arrow import binary_values, int_lists, pack_binary
-from stillwatch.functions.motion_kernel import RawFrame, mask_contours, mask_counts, new_model, prepare
+from stillwatch.functions.motion_kernel import STACK_ROWS, RawFrame, mask_contours, mask_counts, new_model, prepare
 from stillwatch.operators.sequence import with_position
 from stillwatch.params import MotionParams
 from stillwatch.session import ship_package
@@ -172,8 +173,8 @@ def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
         rows: dict = {name: [] for name in schema.names}
         heat_fg = heat_sh = None
         taken: list = []
-        for lo in range(0, len(fnos), 32):
-            part = range(lo, min(lo + 32, len(fnos)))
+        for lo in range(0, len(fnos), STACK_ROWS):
+            part = range(lo, min(lo + STACK_ROWS, len(fnos)))
             working = prepare([RawFrame(fnos[i], hs[i], ws[i], cs[i], views[i]) for i in part], params)
             for i, w in zip(part, working):
                 mask, warm = model.apply(w, fnos[i])
@@ -277,12 +278,16 @@ def run_background(
     frames = clean.select(*cols, *([emit] if emit else []))
     if emit:
         frames = frames.withColumnRenamed(emit, "emit")
+    # The frames feed the key tables and both sides of the cogroup: compute them once.
+    frames = frames.persist(StorageLevel.MEMORY_AND_DISK)
     prior_counts = None
     if prior is not None:
         prior_counts = prior.groupBy("camera_id").agg(
             F.max("frames_seen").cast("long").alias("frames_seen"), F.count(F.lit(1)).cast("long").alias("prior_samples")
         )
     keyed, chunks, samples = sample_plan(frames.select("camera_id", "frame_no"), p, prior_counts)
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = history_pairs(chunks, p)
 
     # Each frame learns its chunk and, for samples, its sample index: one shuffle of the frames.

@@ -47,6 +47,9 @@ def tune_for_frames(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Pixel stages cost CPU per frame, not per byte: stop adaptive execution from
+    # merging small shuffle partitions of frames into a few long tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
 
