@@ -26,6 +26,32 @@ from stillwatch.sources.tables import read_frames, read_table
 
 WORKING = MotionParams()
 
+# Stored frames from the feed: of the ok messages of a key, the latest received, then the largest offset.
+INGEST_FRAME_MESSAGES_SQL = f"""
+WITH parsed AS ({fm.IMPORT_FRAME_MESSAGES_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY camera_id, frame_no ORDER BY received_at DESC, msg_offset DESC) AS rn
+  FROM parsed WHERE ok)
+SELECT camera_id, frame_no, ts, height, width, channels, dtype, data FROM ranked WHERE rn = 1"""
+
+SCAN_FRAME_FILES_SQL = "SELECT path, modificationTime, length, content FROM frame_files"
+
+# Camera from the last 'cam-<n>/' folder of the path; number prefix of the file name.
+REPLAY_ORDER_SQL = """
+WITH f AS (
+  SELECT path,
+         TRY_CAST(regexp_extract(path, '.*/cam-([0-9]+)/', 1) AS BIGINT) AS camera_id,
+         regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^([^_]*)', 1) AS prefix
+  FROM frame_files),
+n AS (
+  SELECT path, camera_id,
+         CASE WHEN regexp_matches(prefix, '^[0-9]+$') THEN TRY_CAST(prefix AS BIGINT) END AS name_no
+  FROM f)
+SELECT path, camera_id, name_no,
+       CAST(row_number() OVER (PARTITION BY camera_id ORDER BY name_no ASC NULLS LAST, path) - 1 AS INTEGER)
+         AS replay_rank
+FROM n"""
+
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "frame_files").select(*S.BINARY_FILE.names)

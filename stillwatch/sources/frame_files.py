@@ -38,20 +38,15 @@ def scan_frame_files(spark: SparkSession, folder: str, glob: str | None = None)
     return reader.load(folder).select(*S.BINARY_FILE.names)
 
 
-def stream_frame_files(spark: SparkSession, folder: str, max_files: int | None = None, clean_source: str | None = None,
-                       archive_dir: str | None = None) -> DataFrame:
+def stream_frame_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """New files of a folder as a stream, with the declared binaryFile schema.
 
-    ``clean_source`` ('archive' or 'delete') retires files once their
-    micro-batch has committed; Spark does this best-effort, after commit.
+    The checkpoint of the query that reads it records which files were
+    taken, so each file is read once across restarts.
     """
     reader = spark.readStream.format("binaryFile").schema(S.BINARY_FILE).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if clean_source:
-        reader = reader.option("cleanSource", clean_source)
-        if archive_dir:
-            reader = reader.option("sourceArchiveDir", archive_dir)
     return reader.load(folder)
 
 
