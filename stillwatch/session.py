@@ -66,6 +66,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     import zipfile
 
     sc = spark.sparkContext
+    if package_dir:
+        ship_package(spark)
     pkg_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
     key = (sc.applicationId, pkg_dir)
     if key in _SHIPPED:
