@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,17 +140,36 @@ def history_pairs(chunks: DataFrame, params: MotionParams) -> DataFrame:
     )
 
 
+def first_per_frame(table: pa.Table) -> pa.Table:
+    """One row per frame_no, chosen as the clean frame: earliest ts (nulls last), then smallest data."""
+    if table.num_rows == 0:
+        return table
+    order = [("frame_no", "ascending")]
+    if "ts" in table.column_names:
+        order.append(("ts", "ascending"))
+    order.append(("data", "ascending"))
+    idx = pc.sort_indices(table, sort_keys=order, null_placement="at_end")
+    table = table.take(idx)
+    fnos = table.column("frame_no").to_numpy(zero_copy_only=False)
+    keep = np.ones(len(fnos), dtype=bool)
+    keep[1:] = fnos[1:] != fnos[:-1]
+    return table.filter(pa.array(keep))
+
+
 def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
     schema = SCHEMAS[mode]
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0:
             return schema_empty(schema)
-        left = left.sort_by("frame_no")
+        left = first_per_frame(left)
         camera = left.column("camera_id")[0].as_py()
         offset = 0
         hist: list = []
         if right.num_rows:
+            headers = right.filter(pc.is_null(right.column("frame_no")))
+            samples = first_per_frame(right.filter(pc.is_valid(right.column("frame_no"))))
+            right = pa.concat_tables([headers, samples])
             fnos = right.column("frame_no").to_pylist()
             offs = right.column("offset").to_pylist()
             hs, ws, cs = (right.column(c).to_pylist() for c in ("height", "width", "channels"))
@@ -263,7 +283,12 @@ def run_background(
     emit: str | None = None,
     prior: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the background model over clean frames and return one row per frame (or heat map cell).
+    """Run the background model over frames and return one row per frame (or heat map cell).
+
+    ``clean`` holds frame rows that pass validation; several rows of one key
+    are allowed and resolved inside each chunk by the clean-frame rule
+    (earliest ts, nulls last, then smallest data), so no separate shuffle of
+    the pixel data is needed to remove copies.
 
     ``mode`` picks the output: ``mask``, ``counts``, ``contours`` (all outer
     contours of each mask as flat x, y lists) or ``activity``. ``emit`` names
@@ -285,7 +310,7 @@ def run_background(
         prior_counts = prior.groupBy("camera_id").agg(
             F.max("frames_seen").cast("long").alias("frames_seen"), F.count(F.lit(1)).cast("long").alias("prior_samples")
         )
-    keyed, chunks, samples = sample_plan(frames.select("camera_id", "frame_no"), p, prior_counts)
+    keyed, chunks, samples = sample_plan(frames.select("camera_id", "frame_no").distinct(), p, prior_counts)
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = history_pairs(chunks, p)

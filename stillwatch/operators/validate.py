@@ -98,3 +98,15 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
 def dedupe_frames(frames: DataFrame) -> DataFrame:
     """Rows equal in every column, nulls included, count once."""
     return frames.select(*S.FRAME_COLUMNS).dropDuplicates()
+
+
+def clean_keys(frames: DataFrame) -> DataFrame:
+    """(camera_id, frame_no, ts) of the clean frames, without moving pixel bytes.
+
+    The clean frame of a key is its valid row with the earliest ts (nulls
+    last), so its ts is the smallest valid ts of the key. The bytes are read
+    only to check their length; the shuffle carries keys and times alone.
+    """
+    ok = frames.where(reject_reason().isNull())
+    first = F.min(F.struct(F.col("ts").isNull().alias("n"), F.col("ts").alias("ts"))).alias("_p")
+    return ok.groupBy("camera_id", "frame_no").agg(first).select("camera_id", "frame_no", "_p.ts")

@@ -128,19 +128,23 @@ def dedupe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.dedupe_frames(read_frames(spark, tables_dir))
 
 
+def clean_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.clean_keys(read_frames(spark, tables_dir))
+
+
 def number_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture-order position of every clean frame within its camera."""
-    return fr.number_frames(clean_frames(spark, tables_dir))
+    return fr.number_frames(clean_keys(spark, tables_dir))
 
 
 def cap_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One capture run per camera: clean frames 0 to 100."""
-    return fr.cap_frames(clean_frames(spark, tables_dir)).select("camera_id", "frame_no", "ts")
+    return fr.cap_frames(clean_keys(spark, tables_dir)).select("camera_id", "frame_no", "ts")
 
 
 def frame_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of dropped frame numbers per camera."""
-    return fr.frame_gaps(clean_frames(spark, tables_dir))
+    return fr.frame_gaps(clean_keys(spark, tables_dir))
 
 
 def frame_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,5 +160,5 @@ def camera_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-camera feed health: arrivals, repeats, rejects and missing frames."""
     frames = read_frames(spark, tables_dir)
-    clean = va.valid_frames(frames)
-    return fr.feed_quality_report(frames, clean, va.rejected_frames(frames), fr.frame_gaps(clean))
+    keys = va.clean_keys(frames)
+    return fr.feed_quality_report(frames, keys, va.rejected_frames(frames), fr.frame_gaps(keys))

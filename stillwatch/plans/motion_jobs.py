@@ -11,7 +11,8 @@ from stillwatch.operators import reports as rp
 from stillwatch.params import MotionParams
 from stillwatch.plans.frame_jobs import clean_frames
 from stillwatch.session import tune_for_frames
-from stillwatch.sources.tables import read_table
+from stillwatch.operators.validate import reject_reason
+from stillwatch.sources.tables import read_frames, read_table
 
 WORKING = MotionParams()
 
@@ -26,6 +27,12 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_frames(spark, tables_dir)
 
 
+def _valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frame rows that pass validation, copies included; the background stage resolves copies."""
+    tune_for_frames(spark)
+    return read_frames(spark, tables_dir).where(reject_reason().isNull())
+
+
 def resize_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean frames scaled to 640 x 480."""
     return px.resize_frames(_clean(spark, tables_dir), WORKING.work_height, WORKING.work_width)
@@ -48,14 +55,14 @@ def preprocess_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subtract_background(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Background masks of every clean frame against its camera's history."""
-    return bg.run_background(_clean(spark, tables_dir), WORKING, mode="mask")
+    return bg.run_background(_valid_rows(spark, tables_dir), WORKING, mode="mask")
 
 
 def mask_pixel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Background, shadow and foreground pixel counts of every mask."""
     from pyspark.sql import functions as F
 
-    counts = bg.run_background(_clean(spark, tables_dir), WORKING, mode="counts")
+    counts = bg.run_background(_valid_rows(spark, tables_dir), WORKING, mode="counts")
     total = WORKING.work_width * WORKING.work_height
     return counts.select(
         "camera_id",
@@ -70,11 +77,11 @@ def mask_pixel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def motion_activity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera and working pixel: frames in which it was foreground (and shadow)."""
-    return bg.run_background(_clean(spark, tables_dir), WORKING, mode="activity")
+    return bg.run_background(_valid_rows(spark, tables_dir), WORKING, mode="activity")
 
 
 def _contours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mo.contours_table(bg.run_background(_clean(spark, tables_dir), WORKING, mode="contours"))
+    return mo.contours_table(bg.run_background(_valid_rows(spark, tables_dir), WORKING, mode="contours"))
 
 
 def extract_contours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def filter_contours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch motion detection over the stored frames."""
-    return detect_motion_frames(_clean(spark, tables_dir), WORKING)
+    return detect_motion_frames(_valid_rows(spark, tables_dir), WORKING)
 
 
 def motion_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +129,7 @@ def movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_motion_no_shadows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Motion detection where shadow pixels count as background."""
     params = WORKING.with_(shadows_as_motion=False)
-    rec = detect_motion_frames(_clean(spark, tables_dir), params)
+    rec = detect_motion_frames(_valid_rows(spark, tables_dir), params)
     return rec.select("camera_id", "frame_no", "boxes", "contours_len", "is_movement_present", "is_warmup")
 
 

@@ -148,3 +148,14 @@ def test_summary_and_stream_totals(spark, sf001):
 def test_hourly_windows_stream_equals_batch(spark, sf001):
     cols = ["camera_id", "window_start", "frames", "movement_frames"]
     assert rows(stream_jobs.stream_motion_windows(spark, sf001), cols) == rows(motion_jobs.hourly_motion_counts(spark, sf001), cols)
+
+
+def test_copies_resolved_like_valid_frames(spark, odd):
+    """Repeated and conflicting rows of one key give the same records as deduplicating first."""
+    frames = spark.read.parquet(f"{odd}/frames.parquet")
+    valid_rows = frames.where(va.reject_reason().isNull())
+    assert valid_rows.count() > valid_rows.select(*KEY).distinct().count()
+    cols = ["camera_id", "frame_no", "ts", "frame_shape", "contours_len", "is_movement_present", "is_warmup", "boxes"]
+    a = rows(detect_motion_frames(valid_rows), cols)
+    b = rows(detect_motion_frames(va.valid_frames(frames)), cols)
+    assert a == b
