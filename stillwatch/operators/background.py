@@ -276,6 +276,12 @@ def schema_empty(schema: T.StructType) -> pa.Table:
     return pa.schema(fields).empty_table()
 
 
+def chunk_partitions(spark) -> int:
+    """Partitions for chunk groups: the shuffle setting, and at least four per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+
+
 def run_background(
     clean: DataFrame,
     params: MotionParams = MotionParams(),
@@ -379,6 +385,11 @@ def run_background(
     # Fresh column identities: both sides derive from the same frames.
     left = left.select(*[F.col(c).alias(c) for c in left.columns])
     history = history.select(*[F.col(c).alias(c) for c in history.columns])
+    # Chunks cost CPU, not bytes: hash them into a fixed number of partitions, which adaptive
+    # execution keeps as they are; both sides share it, so the cogroup adds no exchange.
+    n = chunk_partitions(clean.sparkSession)
+    left = left.repartition(n, "camera_id", "chunk")
+    history = history.repartition(n, "camera_id", "chunk")
     fn = _chunk_function(p, mode, emit_only=bool(emit))
     out = left.groupBy("camera_id", "chunk").cogroup(history.groupBy("camera_id", "chunk")).applyInArrow(fn, SCHEMAS[mode])
     if mode == "activity":
