@@ -82,3 +82,22 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def tune_for_streams(spark: SparkSession) -> None:
+    """Keep large per-camera state in RocksDB rather than on the JVM heap.
+
+    Each camera's state holds its last history samples (about 6.5 MB at the
+    working size). Only a session still on the default provider is switched,
+    before its first stateful query, so a checkpoint never changes provider;
+    changelog checkpointing uploads only what changed per micro-batch.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, DEFAULT_STATE_PROVIDER)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

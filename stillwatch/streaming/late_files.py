@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stillwatch.session import ship_package
+from stillwatch.session import ship_package, tune_for_streams
 
 OUT = T.StructType(
     [
@@ -44,5 +44,6 @@ def _flag(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.D
 def flag_late_files(ok_files: DataFrame) -> DataFrame:
     """Per camera, in file-time order: late when the frame number is at or below the largest seen."""
     ship_package(ok_files.sparkSession)
+    tune_for_streams(ok_files.sparkSession)
     src = ok_files.select("path", "camera_id", "frame_no", "modificationTime")
     return src.groupBy("camera_id").applyInPandasWithState(_flag, OUT, STATE, "append", GroupStateTimeout.NoTimeout)

@@ -24,7 +24,7 @@ from stillwatch.functions.background import is_sample
 from stillwatch.functions.motion_kernel import RawFrame, mask_contours, new_model, prepare
 from stillwatch.operators.motion import bounding_box, contour_area, points_of
 from stillwatch.params import MotionParams
-from stillwatch.session import ship_package
+from stillwatch.session import ship_package, tune_for_streams
 
 STATE_SCHEMA = T.StructType(
     [
@@ -161,6 +161,7 @@ def detect_motion_rows(
     columns named by ``order`` and ``passthrough``.
     """
     ship_package(rows.sparkSession)
+    tune_for_streams(rows.sparkSession)
     passthrough = list(passthrough or [])
     if "error" not in rows.columns:
         rows = rows.withColumn("error", F.lit(None).cast("string"))
