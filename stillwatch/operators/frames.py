@@ -140,3 +140,36 @@ def feed_quality_report(frames: DataFrame, clean: DataFrame, rejected: DataFrame
         "first_ts",
         "last_ts",
     )
+
+
+def camera_frame_rates(clean_keys: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Measured frame rate of each camera from its capture times, against the registry's declared fps."""
+    timed = clean_keys.where(F.col("ts").isNotNull())
+    per = timed.groupBy("camera_id").agg(
+        F.count(F.lit(1)).alias("frames"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    span = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1e6)
+    per = per.withColumn("span_seconds", span)
+    per = per.withColumn(
+        "measured_fps", F.when(F.col("span_seconds") > 0, (F.col("frames") - 1) / F.col("span_seconds"))
+    )
+    reg = cameras.select("camera_id", F.col("fps").alias("declared_fps"))
+    out = per.join(reg, "camera_id", "left")
+    return out.select(
+        "camera_id",
+        F.col("frames").cast("long"),
+        "first_ts",
+        "last_ts",
+        "span_seconds",
+        "measured_fps",
+        "declared_fps",
+        F.when(F.col("declared_fps") > 0, F.col("measured_fps") / F.col("declared_fps")).alias("fps_ratio"),
+    )
+
+
+def black_frames(clean: DataFrame) -> DataFrame:
+    """Clean frames whose every byte is zero (a covered lens or a dead feed), found JVM-side."""
+    zeros = F.unhex(F.repeat(F.lit("00"), F.length("data")))
+    return clean.where(F.col("data") == zeros).select(
+        "camera_id", "frame_no", "ts", F.length("data").cast("long").alias("n_bytes")
+    )

@@ -109,6 +109,23 @@ LEFT JOIN dist d USING (camera_id) LEFT JOIN good g USING (camera_id)
 LEFT JOIN bad b USING (camera_id) LEFT JOIN miss m USING (camera_id)"""
 
 
+CAMERA_FRAME_RATES_SQL = f"""WITH {CLEAN_FRAMES_CTE},
+per AS (
+  SELECT camera_id, count(*) AS frames, min(ts) AS first_ts, max(ts) AS last_ts,
+         (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS span_seconds
+  FROM clean WHERE ts IS NOT NULL GROUP BY camera_id)
+SELECT p.camera_id, p.frames, p.first_ts, p.last_ts, p.span_seconds,
+       CASE WHEN p.span_seconds > 0 THEN (p.frames - 1) / p.span_seconds END AS measured_fps,
+       c.fps AS declared_fps,
+       CASE WHEN c.fps > 0 THEN (CASE WHEN p.span_seconds > 0 THEN (p.frames - 1) / p.span_seconds END) / c.fps END
+         AS fps_ratio
+FROM per p LEFT JOIN cameras c ON p.camera_id = c.camera_id"""
+
+BLACK_FRAMES_SQL = f"""WITH {CLEAN_FRAMES_CTE}
+SELECT camera_id, frame_no, ts, CAST(octet_length(data) AS BIGINT) AS n_bytes
+FROM clean WHERE hex(data) = repeat('0', 2 * octet_length(data))"""
+
+
 def clean_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.valid_frames(read_frames(spark, tables_dir))
 
@@ -162,3 +179,13 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = read_frames(spark, tables_dir)
     keys = va.clean_keys(frames)
     return fr.feed_quality_report(frames, keys, va.rejected_frames(frames), fr.frame_gaps(keys))
+
+
+def camera_frame_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured against declared frame rate per camera."""
+    return fr.camera_frame_rates(clean_keys(spark, tables_dir), read_table(spark, tables_dir, "cameras"))
+
+
+def black_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean frames that are entirely black."""
+    return fr.black_frames(clean_frames(spark, tables_dir))

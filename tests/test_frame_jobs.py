@@ -13,6 +13,8 @@ CASES = [
     (J.frame_digests, J.FRAME_DIGESTS_SQL),
     (J.camera_registry_check, J.CAMERA_REGISTRY_CHECK_SQL),
     (J.feed_quality_report, J.FEED_QUALITY_REPORT_SQL),
+    (J.camera_frame_rates, J.CAMERA_FRAME_RATES_SQL),
+    (J.black_frames, J.BLACK_FRAMES_SQL),
 ]
 
 
