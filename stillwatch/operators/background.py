@@ -309,14 +309,14 @@ def run_background(
     frames = clean.select(*cols, *([emit] if emit else []))
     if emit:
         frames = frames.withColumnRenamed(emit, "emit")
-    # The frames feed the key tables and both sides of the cogroup: compute them once.
-    frames = frames.persist(StorageLevel.MEMORY_AND_DISK)
     prior_counts = None
     if prior is not None:
         prior_counts = prior.groupBy("camera_id").agg(
             F.max("frames_seen").cast("long").alias("frames_seen"), F.count(F.lit(1)).cast("long").alias("prior_samples")
         )
     keyed, chunks, samples = sample_plan(frames.select("camera_id", "frame_no").distinct(), p, prior_counts)
+    # Key tables feed several joins; they hold keys only, so keeping them is cheap. The frames
+    # themselves are re-read rather than cached: a filtered scan costs less than holding them.
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = history_pairs(chunks, p)
