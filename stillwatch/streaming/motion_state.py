@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stillwatch.functions.background import is_sample
+from stillwatch.functions.packing import CODEC, pack, unpack
 from stillwatch.functions.motion_kernel import RawFrame, mask_contours, new_model, prepare
 from stillwatch.operators.motion import bounding_box, contour_area, points_of
 from stillwatch.params import MotionParams
@@ -34,6 +35,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("samples", T.ArrayType(T.BinaryType())),
         T.StructField("height", T.IntegerType()),
         T.StructField("width", T.IntegerType()),
+        T.StructField("codec", T.StringType()),
     ]
 )
 
@@ -63,14 +65,17 @@ ORDERS = {
 
 
 def _state_model(state: GroupState, params: MotionParams):
+    """The camera's model from its state, with the packed samples kept for the next update."""
     if not state.exists:
         model = new_model(params)
-        model.sample_nos = []
+        model.sample_nos, model.blobs = [], []
         return model, None
-    seen, last, nos, samples, h, w = state.get
-    frames = [np.frombuffer(s, dtype=np.uint8).reshape(h, w) for s in (samples or [])]
+    seen, last, nos, blobs, h, w, codec = state.get
+    blobs = [bytes(b) for b in (blobs or [])]
+    frames = [np.frombuffer(unpack(b, codec), dtype=np.uint8).reshape(h, w) for b in blobs]
     model = new_model(params, samples=frames, frames_seen=int(seen))
     model.sample_nos = list(nos or [])
+    model.blobs = blobs
     return model, (None if last is None else int(last))
 
 
@@ -125,6 +130,7 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
             w = next(working)
             if is_sample(model.frames_seen, fno, params.k, params.stride):
                 model.sample_nos = (model.sample_nos + [fno])[-params.n_samples :]
+                model.blobs = (model.blobs + [pack(w.tobytes())])[-params.n_samples :]
             mask, warm = model.apply(w, fno)
             out["is_warmup"].append(warm)
             cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
@@ -136,9 +142,10 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
                 int(model.frames_seen),
                 last,
                 [int(x) for x in model.sample_nos],
-                [s.tobytes() for s in samples],
+                list(model.blobs),
                 int(h),
                 int(w),
+                CODEC,
             )
         )
         res = pd.DataFrame({**out, **extra})

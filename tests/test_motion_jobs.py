@@ -159,3 +159,15 @@ def test_copies_resolved_like_valid_frames(spark, odd):
     a = rows(detect_motion_frames(valid_rows), cols)
     b = rows(detect_motion_frames(va.valid_frames(frames)), cols)
     assert a == b
+
+
+def test_memory_sink_appends_each_record_once(spark, sf001, batch_result):
+    from stillwatch.sources.tables import stream_table
+
+    stream = stream_table(spark, sf001, "frames", S.FRAMES)
+    cols = ["camera_id", "frame_no", "contours_len", "is_movement_present", "is_warmup", "boxes", "is_late"]
+    q = sinks.run_to_view(stream_jobs.motion_stream(stream).select(*cols), "motion_view_test")
+    sinks.finish(q)
+    got = spark.table("motion_view_test")
+    assert got.where("is_late").count() == 0
+    assert rows(got) == batch_result
