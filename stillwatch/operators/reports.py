@@ -154,3 +154,35 @@ def moving_cameras_per_hour_approx(records: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+
+
+def illumination_changes(luma: DataFrame, min_delta: float = 20.0) -> DataFrame:
+    """Frames whose mean gray level differs from the camera's previous clean frame by at least ``min_delta``.
+
+    Such jumps (lights switching, exposure changes) turn whole masks into
+    foreground; flagging them separates them from real movement. The
+    previous frame comes from a bucketed next-value lookup and a join of the
+    small per-frame table, never a window over a whole camera.
+    """
+    from stillwatch.operators.sequence import with_next
+
+    keyed = with_next(luma.select("camera_id", "frame_no"), ["camera_id"], "frame_no", frame_bucket(), name="next_no")
+    pairs = keyed.where(F.col("next_no").isNotNull()).join(
+        luma.select("camera_id", "frame_no", F.col("mean_luma").alias("prev_mean_luma")), ["camera_id", "frame_no"]
+    )
+    cur = luma.select(
+        "camera_id", F.col("frame_no").alias("next_no"), "ts", "mean_luma"
+    )
+    j = pairs.select("camera_id", F.col("frame_no").alias("prev_frame_no"), "next_no", "prev_mean_luma").join(
+        cur, ["camera_id", "next_no"]
+    )
+    delta = F.col("mean_luma") - F.col("prev_mean_luma")
+    return j.where(F.abs(delta) >= F.lit(float(min_delta))).select(
+        "camera_id",
+        F.col("next_no").alias("frame_no"),
+        "ts",
+        "prev_frame_no",
+        "prev_mean_luma",
+        "mean_luma",
+        delta.alias("delta"),
+    )

@@ -173,3 +173,8 @@ def contour_area_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moving_cameras_per_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct moving cameras per UTC hour."""
     return rp.moving_cameras_per_hour_approx(detect_motion(spark, tables_dir))
+
+
+def illumination_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames where the scene's overall brightness jumps against the previous frame of the camera."""
+    return rp.illumination_changes(px.mean_luma(_clean(spark, tables_dir)))

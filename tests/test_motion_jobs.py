@@ -171,3 +171,24 @@ def test_memory_sink_appends_each_record_once(spark, sf001, batch_result):
     got = spark.table("motion_view_test")
     assert got.where("is_late").count() == 0
     assert rows(got) == batch_result
+
+
+def test_illumination_changes_match_brute_force(spark, data_root):
+    import numpy as np
+
+    d = f"{data_root}/sf0.01"
+    clean = va.valid_frames(spark.read.parquet(f"{d}/frames.parquet")).collect()
+    by_cam = {}
+    for r in clean:
+        img = np.frombuffer(r.data, np.uint8).reshape(r.height, r.width, r.channels).astype(np.int64)
+        g = img[..., 0] if r.channels == 1 else (114 * img[..., 0] + 587 * img[..., 1] + 299 * img[..., 2] + 500) // 1000
+        by_cam.setdefault(r.camera_id, []).append((r.frame_no, float(g.mean())))
+    want = set()
+    for cam, fs in by_cam.items():
+        fs.sort()
+        for (f0, m0), (f1, m1) in zip(fs, fs[1:]):
+            if abs(m1 - m0) >= 20:
+                want.add((cam, f1, f0))
+    assert want
+    got = {(r.camera_id, r.frame_no, r.prev_frame_no) for r in motion_jobs.illumination_changes(spark, d).collect()}
+    assert got == want
