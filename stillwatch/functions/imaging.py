@@ -12,8 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# Fixed Gaussian taps (they sum to 256) for the small kernel sizes, where the
-# image library uses tabulated kernels instead of the sigma rule.
+# Fixed Gaussian taps (they sum to 256) for the small kernel sizes, which use
+# tabulated kernels instead of the sigma rule.
 FIXED_TAPS = {
     1: [256],
     3: [64, 128, 64],
