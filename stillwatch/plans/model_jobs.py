@@ -48,13 +48,15 @@ def export_annotated_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array("height", "width", "channels").alias("shape"),
         "data",
         "boxes",
-        "boxes_drawn",
     )
     folder = run_folder(spark, "review")
     out.write.mode("overwrite").partitionBy("camera_id").parquet(folder)
     back = spark.read.parquet(folder)
     return back.select(
-        F.col("camera_id").cast("long"), "frame_no", "boxes_drawn", F.length("data").cast("long").alias("n_bytes")
+        F.col("camera_id").cast("long"),
+        "frame_no",
+        F.size("boxes").cast("int").alias("boxes_drawn"),
+        F.length("data").cast("long").alias("n_bytes"),
     )
 
 
