@@ -106,6 +106,27 @@ def camera_registry_check(cameras: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def row_digest():
+    """A 128-bit digest of a whole frames row: equal rows, nulls included, give equal digests.
+
+    The scalar columns are serialised as JSON (nulls explicit, times in microseconds), the bytes
+    by their own MD5, so
+    counting distinct digests moves 16 bytes per row instead of the pixels.
+    """
+    fields = [
+        F.col("camera_id"),
+        F.col("frame_no"),
+        F.unix_micros("ts").alias("ts"),
+        F.col("height"),
+        F.col("width"),
+        F.col("channels"),
+        F.col("dtype"),
+    ]
+    scalars = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    pixels = F.coalesce(F.md5("data"), F.lit("null"))
+    return F.md5(F.concat_ws("|", scalars, pixels))
+
+
 def feed_quality_report(frames: DataFrame, clean: DataFrame, rejected: DataFrame, gaps: DataFrame) -> DataFrame:
     """Per-camera health of the stored frames.
 
@@ -117,7 +138,11 @@ def feed_quality_report(frames: DataFrame, clean: DataFrame, rejected: DataFrame
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("frame_no").alias("keys"),
     )
-    distinct = raw.dropDuplicates().groupBy("camera_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct = (
+        raw.select("camera_id", row_digest().alias("_d"))
+        .groupBy("camera_id")
+        .agg(F.countDistinct("_d").alias("distinct_rows"))
+    )
     good = clean.groupBy("camera_id").agg(
         F.count(F.lit(1)).alias("clean_frames"),
         F.min("ts").alias("first_ts"),
