@@ -192,3 +192,17 @@ def test_illumination_changes_match_brute_force(spark, data_root):
     assert want
     got = {(r.camera_id, r.frame_no, r.prev_frame_no) for r in motion_jobs.illumination_changes(spark, d).collect()}
     assert got == want
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, odd):
+    frames = spark.read.parquet(f"{odd}/frames.parquet").where(va.reject_reason().isNull())
+    base = rows(detect_motion_frames(frames))
+    shuffled = frames.orderBy(F.rand(7)).repartition(5)
+    assert rows(detect_motion_frames(shuffled)) == base
+
+
+def test_cameras_do_not_affect_each_other(spark, sf001, batch_result):
+    frames = spark.read.parquet(f"{sf001}/frames.parquet").where(va.reject_reason().isNull())
+    cams = [r.camera_id for r in frames.select("camera_id").distinct().collect()]
+    alone = rows(detect_motion_frames(frames.where(F.col("camera_id") == cams[0])))
+    assert alone == [r for r in batch_result if r[0] == cams[0]]
