@@ -27,22 +27,49 @@ def is_sample(position: int, frame_no: int, k: int, stride: int) -> bool:
 
 
 def classify(frame: np.ndarray, samples: list[np.ndarray], k: int, dist2: int) -> np.ndarray:
-    """Mask of one working frame (2-D uint8) against its history samples."""
+    """Mask of one working frame (2-D uint8) against its history samples.
+
+    Exact, with early decisions: a pixel is background as soon as ``k``
+    samples are close to it, so after the first ``k`` samples only the
+    still-undecided pixels are compared with the rest (newest first). The
+    shadow test then runs on the pixels that stayed undecided.
+    """
     if len(samples) < k:
         return np.full(frame.shape, FOREGROUND, dtype=np.uint8)
-    thr = math.isqrt(dist2 - 1) if dist2 > 0 else -1
-    p = frame.astype(np.int16)
-    close = np.zeros(frame.shape, dtype=np.uint8)
-    shadow = np.zeros(frame.shape, dtype=np.uint8)
-    p2 = p * 2
-    for s in samples:
-        s16 = s.astype(np.int16)
-        close += np.abs(p - s16) <= thr
-        shadow += (s16 > 0) & (s16 >= p) & (s16 <= p2)
-    mask = np.full(frame.shape, FOREGROUND, dtype=np.uint8)
-    mask[shadow >= k] = SHADOW
-    mask[close >= k] = BACKGROUND
-    return mask
+    flat = frame.reshape(-1)
+    order = list(reversed(samples))
+    p = flat.astype(np.int16)
+    close = np.zeros(flat.shape, dtype=np.uint8)
+    if dist2 <= 0:
+        open_idx = np.arange(flat.size)
+    else:
+        # (p - s)^2 < dist2  <=>  lo <= s <= hi, with the bounds saturated to the byte range.
+        thr = math.isqrt(dist2 - 1)
+        lo = np.clip(p - thr, 0, 255).astype(np.uint8)
+        hi = np.clip(p + thr, 0, 255).astype(np.uint8)
+        for s in order[:k]:
+            sf = s.reshape(-1)
+            close += (sf >= lo) & (sf <= hi)
+        open_idx = np.nonzero(close < k)[0]
+        lo_o, hi_o = lo[open_idx], hi[open_idx]
+        for s in order[k:]:
+            if open_idx.size == 0:
+                break
+            so = s.reshape(-1)[open_idx]
+            close_o = close[open_idx] + ((so >= lo_o) & (so <= hi_o))
+            close[open_idx] = close_o
+            still = close_o < k
+            open_idx, lo_o, hi_o = open_idx[still], lo_o[still], hi_o[still]
+    mask = np.full(flat.shape, BACKGROUND, dtype=np.uint8)
+    if open_idx.size:
+        po = p[open_idx]
+        po2 = po * 2
+        shadow = np.zeros(open_idx.shape, dtype=np.uint8)
+        for s in order:
+            so = s.reshape(-1)[open_idx].astype(np.int16)
+            shadow += (so > 0) & (so >= po) & (so <= po2)
+        mask[open_idx] = np.where(shadow >= k, SHADOW, FOREGROUND)
+    return mask.reshape(frame.shape)
 
 
 class BackgroundModel:

@@ -163,8 +163,37 @@ def blur(stack: np.ndarray, size: int = 21) -> np.ndarray:
     return both.astype(np.uint8)
 
 
+def resize_gray(stack: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Exactly ``to_gray(resize(stack, height, width))`` for BGR stacks, one channel plane at a time.
+
+    Each resized channel is rounded as in :func:`resize` and weighted into the
+    luma sum at once, so the three-channel resized frame is never stored.
+    """
+    n, h, w, c = stack.shape
+    if c != 3 or 255 * 4 * width * height >= 2**31 or (h, w) == (height, width):
+        return to_gray(resize(stack, height, width))
+    ax, bx, wax, wbx = resize_axis(w, width)
+    ay, by, way, wby = resize_axis(h, height)
+    wax, wbx, way, wby = (v.astype(np.int32) for v in (wax, wbx, way, wby))
+    denominator = 4 * width * height
+    acc = np.full((n, height, width), 500, dtype=np.int32)
+    for ch, weight in ((0, LUMA_B), (1, LUMA_G), (2, LUMA_R)):
+        plane = stack[..., ch].astype(np.int32)
+        t = plane[:, :, ax] * wax + plane[:, :, bx] * wbx
+        o = np.take(t, ay, axis=1)
+        o *= way[None, :, None]
+        o2 = np.take(t, by, axis=1)
+        o2 *= wby[None, :, None]
+        o += o2
+        o += denominator // 2
+        o //= denominator
+        o *= weight
+        acc += o
+    acc //= 1000
+    return acc.astype(np.uint8)[..., None]
+
+
 def preprocess(stack: np.ndarray, height: int | None, width: int | None, blur_size: int) -> np.ndarray:
     """Resize (when a working size is set), gray, blur: the working frames."""
-    if height and width:
-        stack = resize(stack, height, width)
-    return blur(to_gray(stack), blur_size)
+    gray = resize_gray(stack, height, width) if (height and width) else to_gray(stack)
+    return blur(gray, blur_size)

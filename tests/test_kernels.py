@@ -217,3 +217,10 @@ def test_contours_match_flood_fill(h, w, density, seed):
         got.append((int(x0), int(y0), int(c[:, 0].max() - x0 + 1), int(c[:, 1].max() - y0 + 1)))
         assert polygon_area(c) >= 0
     assert got == brute_outer_regions(mask)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.integers(1, 12), st.integers(1, 12), st.integers(1, 20), st.integers(1, 20), st.integers(0, 2**31))
+def test_fused_resize_gray_equals_steps(h, w, dy, dx, seed):
+    img = np.random.default_rng(seed).integers(0, 256, (2, h, w, 3), dtype=np.uint8)
+    assert np.array_equal(imaging.resize_gray(img, dy, dx), imaging.to_gray(imaging.resize(img, dy, dx)))
