@@ -135,3 +135,25 @@ def test_import_errors_partition_inputs(spark, odd):
     ok_msgs = fm.import_frame_messages(msgs).where("ok").count()
     assert errs.count() + ok_files + ok_msgs == files.count() + msgs.count()
     assert errs.where(F.col("source").isin("file", "message")).count() == errs.count()
+
+
+def test_late_files_match_brute_force(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    files = spark.read.parquet(f"{d}/frame_files.parquet")
+    ok = ff.import_frames(files, keep=("modificationTime",)).where("ok").collect()
+    want = {}
+    for r in ok:
+        diffs = [
+            (r.modificationTime - o.modificationTime).total_seconds()
+            for o in ok
+            if o.camera_id == r.camera_id and o.frame_no > r.frame_no and o.modificationTime < r.modificationTime
+        ]
+        want[r.path] = (bool(diffs), max(diffs) if diffs else None)
+    got = {r.path: (r.is_late, r.lateness_seconds) for r in ingest_jobs.late_frame_files(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for p, (late, secs) in want.items():
+        assert got[p][0] == late
+        assert (got[p][1] is None) == (secs is None)
+        if secs is not None:
+            assert abs(got[p][1] - secs) < 1e-6
+    assert any(v[0] for v in want.values())
