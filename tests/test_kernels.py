@@ -224,3 +224,15 @@ def test_contours_match_flood_fill(h, w, density, seed):
 def test_fused_resize_gray_equals_steps(h, w, dy, dx, seed):
     img = np.random.default_rng(seed).integers(0, 256, (2, h, w, 3), dtype=np.uint8)
     assert np.array_equal(imaging.resize_gray(img, dy, dx), imaging.to_gray(imaging.resize(img, dy, dx)))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(40, 70), st.integers(40, 90), st.floats(0.2, 0.6), st.integers(0, 2**31))
+def test_large_masks_match_flood_fill(h, w, density, seed):
+    """Masks with thousands of runs take the vectorised labelling path."""
+    mask = np.random.default_rng(seed).random((h, w)) < density
+    got = []
+    for c in find_contours(mask):
+        x0, y0 = c[:, 0].min(), c[:, 1].min()
+        got.append((int(x0), int(y0), int(c[:, 0].max() - x0 + 1), int(c[:, 1].max() - y0 + 1)))
+    assert got == brute_outer_regions(mask)
