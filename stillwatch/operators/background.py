@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from stillwatch.functions.arrow import binary_values, int_lists, pack_binary
 from stillwatch.functions.motion_kernel import STACK_ROWS, RawFrame, mask_contours, mask_counts, new_model, prepare
-from stillwatch.operators.sequence import with_position
+from stillwatch.operators.sequence import with_position, with_sum_before
 from stillwatch.params import MotionParams
 from stillwatch.session import ship_package
 
@@ -117,18 +117,17 @@ def sample_plan(keys: DataFrame, params: MotionParams, prior_counts: DataFrame |
         F.sum(F.col("is_sample").cast("long")).alias("n_chunk_samples"),
         F.max(F.coalesce("prior_samples", F.lit(0))).alias("prior_samples"),
     )
-    before = Window.partitionBy("camera_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = per_chunk.withColumn(
-        "s_before", F.coalesce(F.sum("n_chunk_samples").over(before), F.lit(0)) + F.col("prior_samples")
-    ).drop("n_chunk_samples")
-    within = Window.partitionBy("camera_id", "chunk").orderBy("frame_no")
-    samples = (
-        keyed.where("is_sample")
-        .select("camera_id", "frame_no", "chunk")
-        .join(chunks.select("camera_id", "chunk", "s_before"), ["camera_id", "chunk"])
-        .withColumn("sidx", F.col("s_before") + F.row_number().over(within) - 1)
-        .drop("s_before")
-    )
+    chunk_bucket = F.floor(F.col("chunk") / F.lit(4096)).cast("long")
+    chunks = with_sum_before(per_chunk, ["camera_id"], "chunk", "n_chunk_samples", chunk_bucket, name="s_before")
+    chunks = chunks.withColumn("s_before", F.col("s_before") + F.col("prior_samples")).drop("n_chunk_samples")
+    # Sample index: samples before the chunk plus the running count within it. The window runs on
+    # the join's (camera_id, chunk) partitioning, so it adds no exchange.
+    running = Window.partitionBy("camera_id", "chunk").orderBy("frame_no").rowsBetween(Window.unboundedPreceding, 0)
+    keyed = keyed.join(chunks.select("camera_id", "chunk", "s_before"), ["camera_id", "chunk"]).withColumn(
+        "sidx",
+        F.when(F.col("is_sample"), F.col("s_before") + F.sum(F.col("is_sample").cast("long")).over(running) - 1),
+    ).drop("s_before")
+    samples = keyed.where("is_sample").select("camera_id", "frame_no", "chunk", "sidx")
     return keyed, chunks, samples
 
 
@@ -322,9 +321,7 @@ def run_background(
     pairs = history_pairs(chunks, p)
 
     # Each frame learns its chunk and, for samples, its sample index: one shuffle of the frames.
-    placed = keyed.select("camera_id", "frame_no", "chunk").join(
-        samples.select("camera_id", "frame_no", "sidx"), ["camera_id", "frame_no"], "left"
-    )
+    placed = keyed.select("camera_id", "frame_no", "chunk", "sidx")
     located = frames.join(placed, ["camera_id", "frame_no"])
     raw_hist = (
         located.where(F.col("sidx").isNotNull())

@@ -89,3 +89,25 @@ def with_later_min(
     mins = mins.select(*group, "_bucket", F.min("_bmin").over(after).alias("_after"))
     joined = _null_safe_join(b, mins, [*group, "_bucket"])
     return joined.withColumn(name, F.least("_in", "_after")).drop("_bucket", "_neg", "_in", "_after")
+
+
+def with_sum_before(
+    df: DataFrame,
+    group: list[str],
+    order: str,
+    value: str,
+    bucket: Column,
+    name: str = "sum_before",
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over earlier rows of the group by ``order`` (unique per group).
+
+    Sums run within buckets; earlier buckets contribute through a small table of bucket totals.
+    """
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    totals = b.groupBy(*group, "_bucket").agg(F.sum(value).alias("_tot"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, "_bucket", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_before"))
+    joined = _null_safe_join(b, totals, [*group, "_bucket"])
+    return joined.withColumn(name, F.col("_in") + F.col("_before")).drop("_bucket", "_in", "_before")

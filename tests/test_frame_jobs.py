@@ -67,3 +67,17 @@ def test_position_across_many_buckets(spark):
         for r in nxt:
             if r.g == g:
                 assert r.n == exp[r.v]
+
+
+def test_sum_before_across_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from stillwatch.operators.sequence import with_sum_before
+
+    df = spark.range(0, 3000).select((F.col("id") % 2).alias("g"), F.col("id").alias("o"), (F.col("id") % 7).alias("v"))
+    got = {(r.g, r.o): r.s for r in with_sum_before(df, ["g"], "o", "v", F.floor(F.col("o") / 101), "s").collect()}
+    run = {0: 0, 1: 0}
+    for o in range(3000):
+        g = o % 2
+        assert got[(g, o)] == run[g]
+        run[g] += o % 7
