@@ -27,6 +27,9 @@ from stillwatch.streaming.motion_state import detect_motion_rows, motion_columns
 
 WORKING = MotionParams()
 
+# Files taken per micro-batch: bounds the rows one camera's state update holds at a time.
+FILES_PER_BATCH = 64
+
 DETECT_STREAM_COLUMNS = [
     "camera_id",
     "frame_no",
@@ -48,19 +51,19 @@ def motion_stream(frames: DataFrame, params: MotionParams = WORKING) -> DataFram
     return motion_columns(detect_motion_rows(valid, params, order="frames"), params)
 
 
-def _frames_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def _frames_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     tune_for_frames(spark)
     return stream_table(spark, tables_dir, "frames", S.FRAMES, max_files)
 
 
-def _files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _files_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     tune_for_frames(spark)
-    return stream_table(spark, tables_dir, "frame_files", S.BINARY_FILE)
+    return stream_table(spark, tables_dir, "frame_files", S.BINARY_FILE, max_files)
 
 
-def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _messages_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     tune_for_frames(spark)
-    return stream_table(spark, tables_dir, "frame_messages", S.FRAME_MESSAGES)
+    return stream_table(spark, tables_dir, "frame_messages", S.FRAME_MESSAGES, max_files)
 
 
 def _to_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
