@@ -80,6 +80,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("chunk", T.LongType()),
         T.StructField("offset", T.LongType()),
         T.StructField("frame_no", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
         T.StructField("height", T.IntegerType()),
         T.StructField("width", T.IntegerType()),
         T.StructField("channels", T.IntegerType()),
@@ -325,13 +326,14 @@ def run_background(
     located = frames.join(placed, ["camera_id", "frame_no"])
     raw_hist = (
         located.where(F.col("sidx").isNotNull())
-        .select("camera_id", "sidx", "frame_no", "height", "width", "channels", "data")
+        .select("camera_id", "sidx", "frame_no", "ts", "height", "width", "channels", "data")
         .join(pairs, ["camera_id", "sidx"])
         .select(
             "camera_id",
             "chunk",
             F.lit(None).cast("long").alias("offset"),
             "frame_no",
+            "ts",
             "height",
             "width",
             "channels",
@@ -344,6 +346,7 @@ def run_background(
         "chunk",
         F.col("offset").cast("long"),
         F.lit(None).cast("long").alias("frame_no"),
+        F.lit(None).cast("timestamp").alias("ts"),
         F.lit(None).cast("int").alias("height"),
         F.lit(None).cast("int").alias("width"),
         F.lit(None).cast("int").alias("channels"),
@@ -367,6 +370,7 @@ def run_background(
                 "chunk",
                 F.lit(None).cast("long").alias("offset"),
                 "frame_no",
+                F.lit(None).cast("timestamp").alias("ts"),
                 "height",
                 "width",
                 "channels",

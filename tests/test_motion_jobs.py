@@ -206,3 +206,14 @@ def test_cameras_do_not_affect_each_other(spark, sf001, batch_result):
     cams = [r.camera_id for r in frames.select("camera_id").distinct().collect()]
     alone = rows(detect_motion_frames(frames.where(F.col("camera_id") == cams[0])))
     assert alone == [r for r in batch_result if r[0] == cams[0]]
+
+
+def test_conflicting_copies_of_sample_frames(spark, sf001):
+    """Copies of a key with other bytes and a later time never replace the clean frame, in chunks or history."""
+    frames = spark.read.parquet(f"{sf001}/frames.parquet").where(va.reject_reason().isNull())
+    # Made-up copies: same key, later ts, all-zero bytes (which sort first), for every frame.
+    fakes = frames.withColumn("ts", F.col("ts") + F.expr("INTERVAL 1 HOUR")).withColumn(
+        "data", F.unhex(F.repeat(F.lit("00"), F.length("data")))
+    )
+    mixed = frames.unionByName(fakes.where(F.col("ts").isNotNull()))
+    assert rows(detect_motion_frames(mixed, MotionParams(chunk_len=2))) == rows(detect_motion_frames(va.valid_frames(frames)))
