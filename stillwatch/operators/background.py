@@ -18,7 +18,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +26,7 @@ from stillwatch.functions.arrow import binary_values, int_lists, pack_binary
 from stillwatch.functions.motion_kernel import STACK_ROWS, RawFrame, mask_contours, mask_counts, new_model, prepare
 from stillwatch.operators.sequence import with_position, with_sum_before
 from stillwatch.params import MotionParams
-from stillwatch.session import ship_package
+from stillwatch.session import run_folder, ship_package
 
 MASK_SCHEMA = T.StructType(
     [
@@ -314,11 +313,16 @@ def run_background(
         prior_counts = prior.groupBy("camera_id").agg(
             F.max("frames_seen").cast("long").alias("frames_seen"), F.count(F.lit(1)).cast("long").alias("prior_samples")
         )
-    keyed, chunks, samples = sample_plan(frames.select("camera_id", "frame_no").distinct(), p, prior_counts)
-    # Key tables feed several joins; they hold keys only, so keeping them is cheap. The frames
-    # themselves are re-read rather than cached: a filtered scan costs less than holding them.
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed, chunks, _ = sample_plan(frames.select("camera_id", "frame_no").distinct(), p, prior_counts)
+    # The key tables feed several joins: write them once to the shared folder and read them back,
+    # which cuts their lineage and survives lost executors. They hold keys only. The frames
+    # themselves are re-read rather than kept: a filtered scan costs less than holding them.
+    spark = clean.sparkSession
+    keys_dir = run_folder(spark, "background-keys")
+    keyed.write.parquet(f"{keys_dir}/keyed")
+    chunks.write.parquet(f"{keys_dir}/chunks")
+    keyed = spark.read.parquet(f"{keys_dir}/keyed")
+    chunks = spark.read.parquet(f"{keys_dir}/chunks")
     pairs = history_pairs(chunks, p)
 
     # Each frame learns its chunk and, for samples, its sample index: one shuffle of the frames.
