@@ -58,5 +58,11 @@ def mask_counts(mask: np.ndarray) -> tuple[int, int, int]:
     return mask.size - n_fg - n_sh, n_sh, n_fg
 
 
-def new_model(params: MotionParams, samples=None, frames_seen: int = 0) -> BackgroundModel:
+def new_model(params: MotionParams, samples=None, frames_seen: int = 0, seed: int = 0):
+    """The background model the parameters ask for, continuing after ``frames_seen`` frames."""
+    if params.model == "knn":
+        from stillwatch.functions.knn import KnnModel
+
+        return KnnModel(None, samples or [], frames_seen, seed, k=params.k, dist2=params.dist2, history=params.knn_history,
+                        warmup=params.k)
     return BackgroundModel(params.n_samples, params.k, params.stride, params.dist2, samples=samples, frames_seen=frames_seen)

@@ -184,7 +184,9 @@ def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
                     raw.append(RawFrame(fno, hs[i], ws[i], cs[i], views[i]))
             hist.extend(zip([f.frame_no for f in raw], prepare(raw, params)))
             hist.sort(key=lambda t: t[0])
-        model = new_model(params, samples=[w for _, w in hist][-params.n_samples :], frames_seen=offset)
+        chunk = left.column("chunk")[0].as_py()
+        seed = (int(camera) * 1_000_003 + int(chunk)) % (2**63)
+        model = new_model(params, samples=[w for _, w in hist][-params.n_samples :], frames_seen=offset, seed=seed)
         fnos = left.column("frame_no").to_pylist()
         hs, ws, cs = (left.column(c).to_pylist() for c in ("height", "width", "channels"))
         views = binary_values(left.column("data"))

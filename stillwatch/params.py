@@ -26,6 +26,9 @@ class MotionParams:
     shadows_as_motion: bool = True
     suppress_warmup: bool = True
     chunk_len: int = 128
+    # "samples": deterministic history samples; "knn": three banks refreshed at random (seeded).
+    model: str = "samples"
+    knn_history: int = 500
 
     def with_(self, **changes) -> "MotionParams":
         return replace(self, **changes)

@@ -178,3 +178,13 @@ def moving_cameras_per_hour_approx(spark: SparkSession, tables_dir: str) -> Data
 def illumination_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames where the scene's overall brightness jumps against the previous frame of the camera."""
     return rp.illumination_changes(px.mean_luma(_clean(spark, tables_dir)))
+
+
+def detect_motion_knn_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Motion detection with a KNN background model whose samples are refreshed at random.
+
+    Each chunk starts its banks from the deterministic history samples before it and seeds its
+    random refresh from camera and chunk, so runs and retries give the same verdicts.
+    """
+    params = WORKING.with_(model="knn")
+    return detect_motion_frames(_valid_rows(spark, tables_dir), params)
