@@ -74,3 +74,20 @@ def test_batch_counts_cover_every_file(spark, odd):
     counts = stream_jobs.stream_batch_counts(spark, odd).collect()
     assert len({r.batch_id for r in counts}) == len(counts)
     assert sum(r.n_rows for r in counts) == spark.read.parquet(f"{odd}/frame_files.parquet").count()
+
+
+def test_import_stream_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
+    from stillwatch.streaming import sinks
+
+    files = spark.read.parquet(f"{odd}/frame_files.parquet")
+    inbox = str(tmp_path / "listing")
+    first, second = files.where("length % 2 = 0"), files.where("length % 2 = 1")
+    first.write.parquet(f"{inbox}/a")
+    stream = spark.readStream.schema(S.BINARY_FILE).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(inbox)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    sinks.finish(sinks.run_to_parquet(ff.import_frames(stream), out, ck))
+    second.write.parquet(f"{inbox}/b")
+    sinks.finish(sinks.run_to_parquet(ff.import_frames(stream), out, ck))
+    got = spark.read.parquet(out)
+    assert got.count() == files.count() == got.select("path").distinct().count()
+    assert rows_of_spark(got.select(*ff.IMPORTED.names)) == rows_of_spark(ff.import_frames(files))
