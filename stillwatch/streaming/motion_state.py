@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stillwatch.functions.background import is_sample
+from stillwatch.functions.arrow import binary_values, pack_binary
 from stillwatch.functions.packing import CODEC, pack, unpack
 from stillwatch.functions.motion_kernel import RawFrame, mask_contours, new_model, prepare
 from stillwatch.operators.motion import bounding_box, contour_area, points_of
@@ -103,12 +105,20 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
             if err is None and not late:
                 last = fno
             todo.append((i, fno, err, late))
-        frames = [
-            RawFrame(f, int(pdf.at[i, "height"]), int(pdf.at[i, "width"]), int(pdf.at[i, "channels"]), pdf.at[i, "data"])
-            for i, f, e, lt in todo
-            if e is None and not lt
+        live = [i for i, f, e, lt in todo if e is None and not lt]
+        ready = pdf["prepared"].fillna(False).tolist() if "prepared" in pdf.columns else [False] * len(pdf)
+        raw = [
+            RawFrame(int(pdf.at[i, "frame_no"]), int(pdf.at[i, "height"]), int(pdf.at[i, "width"]),
+                     int(pdf.at[i, "channels"]), pdf.at[i, "data"])
+            for i in live
+            if not ready[i]
         ]
-        working = iter(prepare(frames, params))
+        prepared_raw = iter(prepare(raw, params))
+        work_h, work_w = params.working_shape(0, 0)
+        working_of = {
+            i: (np.frombuffer(pdf.at[i, "data"], dtype=np.uint8).reshape(work_h, work_w) if ready[i] else next(prepared_raw))
+            for i in live
+        }
         for i, fno, err, late in todo:
             row = pdf.iloc[i]
             for c in ("camera_id", "frame_no", "ts", "height", "width", "channels", "dtype"):
@@ -127,7 +137,7 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
                 out["is_warmup"].append(None)
                 out["contours_xy"].append(None)
                 continue
-            w = next(working)
+            w = working_of[i]
             if is_sample(model.frames_seen, fno, params.k, params.stride):
                 model.sample_nos = (model.sample_nos + [fno])[-params.n_samples :]
                 model.blobs = (model.blobs + [pack(w.tobytes())])[-params.n_samples :]
@@ -158,20 +168,62 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
     return run
 
 
+def _prepare_large(params: MotionParams):
+    """mapInArrow step: frames larger than a working frame are prepared before the shuffle."""
+    work_h, work_w = params.working_shape(0, 0)
+    work_bytes = work_h * work_w
+
+    def run(batches):
+        for batch in batches:
+            hs = batch.column("height").to_pylist()
+            ws = batch.column("width").to_pylist()
+            cs = batch.column("channels").to_pylist()
+            errs = batch.column("error").to_pylist()
+            views = binary_values(batch.column("data"))
+            big = [
+                i
+                for i in range(batch.num_rows)
+                if errs[i] is None and views[i] is not None and hs[i] * ws[i] * cs[i] > work_bytes
+            ]
+            data = list(views)
+            ready = [False] * batch.num_rows
+            if big:
+                fnos = batch.column("frame_no").to_pylist()
+                done = prepare([RawFrame(fnos[i], hs[i], ws[i], cs[i], views[i]) for i in big], params)
+                for i, w in zip(big, done):
+                    data[i], ready[i] = w, True
+            cols = [pack_binary(data) if n == "data" else batch.column(n) for n in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(cols + [pa.array(ready, pa.bool_())], names=batch.schema.names + ["prepared"])
+
+    return run
+
+
 def detect_motion_rows(
-    rows: DataFrame, params: MotionParams = MotionParams(), order: str = "frames", passthrough: list[str] | None = None
+    rows: DataFrame,
+    params: MotionParams = MotionParams(),
+    order: str = "frames",
+    passthrough: list[str] | None = None,
 ) -> DataFrame:
     """Per-camera stateful motion detection over a stream of frame rows.
 
     ``rows`` holds camera_id, frame_no, ts, height, width, channels, dtype,
     data, an optional ``error`` (rows with an error skip the model), and the
     columns named by ``order`` and ``passthrough``.
+
+    For file and message feeds, where repeated keys are resolved by arrival
+    order rather than by their bytes, frames larger than a working frame
+    (such as 640 x 480 colour) are prepared before the shuffle: the shuffle
+    then moves the smaller working frames, and the heaviest pixel work runs
+    in parallel instead of inside each camera's sequential state update.
     """
     ship_package(rows.sparkSession)
     tune_for_streams(rows.sparkSession)
     passthrough = list(passthrough or [])
     if "error" not in rows.columns:
         rows = rows.withColumn("error", F.lit(None).cast("string"))
+    if order in ("files", "messages") and params.work_height and params.work_width:
+        schema_in = T.StructType(rows.schema.fields + [T.StructField("prepared", T.BooleanType())])
+        rows = rows.mapInArrow(_prepare_large(params), schema_in)
     fields = {f.name: f for f in rows.schema.fields}
     schema = T.StructType(CORE + [fields[c] for c in passthrough])
     out = rows.groupBy("camera_id").applyInPandasWithState(

@@ -91,3 +91,37 @@ def test_import_stream_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
     got = spark.read.parquet(out)
     assert got.count() == files.count() == got.select("path").distinct().count()
     assert rows_of_spark(got.select(*ff.IMPORTED.names)) == rows_of_spark(ff.import_frames(files))
+
+
+def test_full_size_colour_files_prepared_before_shuffle(spark, tmp_path):
+    """640 x 480 colour envelopes (made up for the test) take the prepare-before-shuffle path."""
+    import datetime as dt
+    import pickle
+
+    import numpy as np
+
+    from stillwatch.plans.stream_jobs import _file_motion
+    from stillwatch.streaming import sinks
+
+    rng = np.random.default_rng(3)
+    rows = []
+    t0 = dt.datetime(2026, 3, 2)
+    for cam in (11, 12):
+        scene = rng.integers(40, 200, (480, 640, 3), dtype=np.uint8)
+        for f in range(6):
+            img = scene.copy()
+            if cam == 11 and f >= 3:
+                img[100:220, 200:360] = 250
+            env = pickle.dumps({"frame_no": f, "frame": img.tobytes(), "shape": img.shape, "dtype": img.dtype})
+            rows.append((f"file:/inbox/cam-{cam}/{f}_data.pickled", t0 + dt.timedelta(seconds=f), len(env), env))
+    listing = spark.createDataFrame(rows, S.BINARY_FILE)
+    inbox = str(tmp_path / "listing")
+    listing.write.parquet(inbox)
+    stream = spark.readStream.schema(S.BINARY_FILE).parquet(inbox)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    sinks.finish(sinks.run_to_parquet(_file_motion(stream), out, ck))
+    got = spark.read.parquet(out)
+    decoded = ff.import_frames(listing, keep=("modificationTime",)).where("ok")
+    want = detect_motion_frames(decoded.withColumn("ts", F.col("modificationTime")).select(*S.FRAME_COLUMNS))
+    assert rows_of_spark(got.select(*MOTION)) == rows_of_spark(want.select(*MOTION))
+    assert got.where("camera_id = 11 and is_movement_present").count() >= 1
