@@ -72,7 +72,12 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     key = (sc.applicationId, pkg_dir)
     if key in _SHIPPED:
         return
-    out_dir = tempfile.mkdtemp(prefix="stillwatch-pkg-")
+    root = shared_root(spark)
+    if "://" not in root or root.startswith("file:"):
+        out_dir = run_folder(spark, "package").removeprefix("file:")
+    else:
+        # A remote shared folder cannot be written with zipfile; addPyFile ships the driver's copy.
+        out_dir = tempfile.mkdtemp(prefix="stillwatch-pkg-")
     zpath = os.path.join(out_dir, os.path.basename(pkg_dir) + ".zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, names in os.walk(pkg_dir):
