@@ -125,3 +125,32 @@ def test_full_size_colour_files_prepared_before_shuffle(spark, tmp_path):
     want = detect_motion_frames(decoded.withColumn("ts", F.col("modificationTime")).select(*S.FRAME_COLUMNS))
     assert rows_of_spark(got.select(*MOTION)) == rows_of_spark(want.select(*MOTION))
     assert got.where("camera_id = 11 and is_movement_present").count() >= 1
+
+
+def test_binary_file_folder_batch_and_stream(spark, tmp_path):
+    """A real inbox folder read with the binaryFile source, in batch and as a resumable stream."""
+    import os
+    import pickle
+
+    import numpy as np
+
+    from stillwatch.streaming import sinks
+
+    inbox = tmp_path / "inbox"
+    for cam, frames in ((3, range(3)), (4, range(2))):
+        os.makedirs(inbox / f"cam-{cam}", exist_ok=True)
+        for f in frames:
+            img = np.full((24, 32, 3), 10 * f, np.uint8)
+            env = pickle.dumps({"frame_no": f, "frame": img.tobytes(), "shape": img.shape, "dtype": img.dtype})
+            (inbox / f"cam-{cam}" / f"{f}_data.pickled").write_bytes(env)
+    batch = ff.scan_frame_files(spark, str(inbox))
+    assert batch.columns == ["path", "modificationTime", "length", "content"]
+    assert batch.count() == 5
+    imported = ff.import_frames(batch).collect()
+    assert all(r.ok for r in imported) and {r.camera_id for r in imported} == {3, 4}
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    sinks.finish(sinks.run_to_parquet(ff.stream_frame_files(spark, str(inbox), max_files=2).select("path", "length"), out, ck))
+    (inbox / "cam-4" / "2_data.pickled").write_bytes((inbox / "cam-4" / "1_data.pickled").read_bytes())
+    sinks.finish(sinks.run_to_parquet(ff.stream_frame_files(spark, str(inbox), max_files=2).select("path", "length"), out, ck))
+    got = spark.read.parquet(out)
+    assert got.count() == 6 == got.select("path").distinct().count()
