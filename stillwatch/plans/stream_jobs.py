@@ -231,7 +231,8 @@ def stream_late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _to_parquet(spark, flag_late_files(ok), "late-frames-stream")
 
 
-def _file_motion(files: DataFrame, params: MotionParams = WORKING) -> DataFrame:
+def motion_from_file_stream(files: DataFrame, params: MotionParams = WORKING) -> DataFrame:
+    """Motion records (or error rows) for a stream or batch of frame files with the binaryFile schema."""
     imported = ff.import_frames(files, keep=("modificationTime",))
     checked = imported.withColumn(
         "error", F.coalesce(F.col("error"), F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason())))
@@ -249,13 +250,13 @@ def _file_motion(files: DataFrame, params: MotionParams = WORKING) -> DataFrame:
 
 def stream_motion_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job: one motion record (or error row) per arriving frame file."""
-    return _to_parquet(spark, _file_motion(_files_stream(spark, tables_dir)), "motion-from-files")
+    return _to_parquet(spark, motion_from_file_stream(_files_stream(spark, tables_dir)), "motion-from-files")
 
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per committed micro-batch of the live file job, one row per batch id."""
     base = run_folder(spark, "batch-counts")
-    rows = _file_motion(_files_stream(spark, tables_dir))
+    rows = motion_from_file_stream(_files_stream(spark, tables_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -271,19 +272,23 @@ def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/counts").select("batch_id", "n_rows")
 
 
-def stream_motion_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message-feed live job: one motion record (or error row) per message."""
-    parsed = fm.import_frame_messages(_messages_stream(spark, tables_dir))
+def motion_from_message_stream(messages: DataFrame, params: MotionParams = WORKING) -> DataFrame:
+    """Motion records (or error rows) for a stream of frame messages (msg_offset, received_at, value)."""
+    parsed = fm.import_frame_messages(messages)
     checked = parsed.withColumn(
         "error", F.coalesce(F.col("error"), F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason())))
     )
     raw = detect_motion_rows(
-        checked.select(*S.FRAME_COLUMNS, "error", "msg_offset"), WORKING, order="messages", passthrough=["msg_offset"]
+        checked.select(*S.FRAME_COLUMNS, "error", "msg_offset"), params, order="messages", passthrough=["msg_offset"]
     )
-    rows = motion_columns(raw, WORKING).select(
+    return motion_columns(raw, params).select(
         "msg_offset", "camera_id", "frame_no", "is_late", "boxes", "contours_len", "is_movement_present", "is_warmup", "error"
     )
-    return _to_parquet(spark, rows, "motion-from-messages")
+
+
+def stream_motion_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message-feed live job: one motion record (or error row) per message."""
+    return _to_parquet(spark, motion_from_message_stream(_messages_stream(spark, tables_dir)), "motion-from-messages")
 
 
 def stream_ingest_frame_files(spark: SparkSession, tables_dir: str) -> DataFrame:
