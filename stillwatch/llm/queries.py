@@ -1,15 +1,19 @@
 """Jobs over the corpus tables: each applies one operator to a whole table.
 
-Every job is a function ``(spark, tables_dir) -> DataFrame``.
+Every job is a function ``(spark, tables_dir) -> DataFrame``. Vocabulary files of tokenizers are
+read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwatch.llm import cap_filters, language_id, near_text, toxicity
-from stillwatch.llm.storage import read
+from stillwatch.llm import cap_filters, language_id, near_text, packing, piece_transducer, toxicity, warc_records
+from stillwatch.llm.storage import read, stored
+from stillwatch.session import run_folder
 
 
 def _held_out(folds: int):
@@ -49,3 +53,32 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("tox_score") >= 0.5).cast("int").alias("predicted"),
         "tox_matches",
     )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, with the proof that they decode to its exact text."""
+    vocabulary = piece_transducer.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", F.col("text").alias("original"))
+    decoded = piece_transducer.decode(piece_transducer.encode(docs, vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").alias("n_pieces"),
+        F.col("text").eqNullSafe(F.col("original")).alias("lossless"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids, packed into sequences of 2,048."""
+    encoder, end_id = packing.byte_bpe()
+    return packing.pack(read(spark, tables_dir, "documents"), encoder, end_id)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and describe each record."""
+    records = warc_records.with_record_types(read(spark, tables_dir, "pages"))
+    archives = stored(warc_records.write(records, f"{run_folder(spark, 'warc')}/archives"), "warc")
+    files = archives.repartition(spark.sparkContext.defaultParallelism * 4, "path")
+    return warc_records.read(files).where("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
