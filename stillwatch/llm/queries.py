@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwatch.llm import cap_filters, language_id, near_text, packing, piece_transducer, toxicity, warc_records
+from stillwatch.llm import backoff_lm, cap_filters, decontaminate, language_id, near_text, packing, piece_transducer, toxicity, warc_records
 from stillwatch.llm.storage import read, stored
 from stillwatch.session import run_folder
 
@@ -82,3 +82,25 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc_records.read(files).where("last").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, exactly or with few edits."""
+    return decontaminate.find_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")).drop(
+        "text_hash"
+    )
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents that are not held out."""
+    docs = read(spark, tables_dir, "documents")
+    model, counts = backoff_lm.train(docs.where(~_held_out(10)))
+    return backoff_lm.score(docs, model, counts).select(
+        "doc_id",
+        _held_out(10),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
