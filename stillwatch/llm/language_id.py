@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from stillwatch.llm.rows import with_columns
 from stillwatch.llm.storage import stored
 
-SAMPLE = 2_000
-KNOWN = 100_000
+SAMPLE = 1_000
+KNOWN = 50_000
 RUN = 4
 UNKNOWN = "und"
 #: Below this probability a text is in none of the learned languages.
@@ -113,12 +113,11 @@ def _counted(batches):
     yield flush()
 
 
-def _most_frequent(counts: DataFrame, key: str) -> dict[str, dict[str, int]]:
-    """Counts by language of the ``KNOWN`` most frequent values of ``key``."""
-    by_key = counts.groupBy(key).agg(
-        F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
-    )
-    return {r[key]: r["by_lang"] for r in by_key.orderBy(F.desc("all"), key).limit(KNOWN).collect()}
+def _most_frequent(counts: DataFrame, key: str, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The ``KNOWN`` most frequent values of ``key`` with their counts by language."""
+    own = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(languages)]
+    table = counts.groupBy(key).agg(F.sum("n").alias("all"), *own).orderBy(F.desc("all"), key).limit(KNOWN).toArrow()
+    return table.column(key).to_pylist(), np.array([c.to_numpy() for c in table.columns[2:]], float).T
 
 
 def train(labelled: DataFrame) -> Model:
@@ -142,14 +141,18 @@ def train(labelled: DataFrame) -> Model:
         for size in range(1, RUN + 1)
     ]
     runs = reduce(DataFrame.union, [p.where("length(run) > 0") for p in pieces]).groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    words, runs = _most_frequent(counts, "word"), _most_frequent(runs, "run")
-
-    logs, rows = [], {}
-    for kind, table in (("words", words), *((size, {r: c for r, c in runs.items() if len(r) == size}) for size in range(1, RUN + 1))):
-        n = np.array([[c.get(lang, 0) for lang in languages] for c in table.values()], float).reshape(len(table), len(languages))
-        rows[kind] = {key: sum(map(len, logs)) + k for k, key in enumerate(table)}
-        logs.append(np.log((n + 0.1) / (n.sum(0) + 0.1 * (len(table) + 1))))
-    return Model(languages, rows.pop("words"), {k: v for r in rows.values() for k, v in r.items()}, np.concatenate(logs))
+    words, of_words = _most_frequent(counts, "word", languages)
+    runs, of_runs = _most_frequent(runs, "run", languages)
+
+    logs = np.zeros((len(words) + len(runs), len(languages)))
+    kind = np.array([0] * len(words) + [len(r) for r in runs])
+    n = np.concatenate([of_words.reshape(-1, len(languages)), of_runs.reshape(-1, len(languages))])
+    for k in np.unique(kind):  # words, and runs of each length, are distributions of their own
+        own = n[kind == k]
+        logs[kind == k] = np.log((own + 0.1) / (own.sum(0) + 0.1 * (len(own) + 1)))
+    return Model(
+        languages, {w: k for k, w in enumerate(words)}, {r: k for k, r in enumerate(runs, len(words))}, logs.astype(np.float32)
+    )
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
