@@ -48,7 +48,7 @@ class Model:
         marked = f"^{word}$"
         total = np.zeros(len(self.languages))
         for at in range(len(marked) - 1):
-            for size in range(min(RUN, len(marked) - at), 0, -1):
+            for size in range(min(RUN, len(marked) - at), not at, -1):  # the mark alone says nothing
                 row = self.runs.get(marked[at : at + size])
                 if row is not None:
                     total += self.logs[row]
@@ -146,7 +146,7 @@ def train(labelled: DataFrame) -> Model:
 
     logs = np.zeros((len(words) + len(runs), len(languages)))
     kind = np.array([0] * len(words) + [len(r) for r in runs])
-    n = np.concatenate([of_words.reshape(-1, len(languages)), of_runs.reshape(-1, len(languages))])
+    n = np.concatenate([of_words.reshape(len(words), len(languages)), of_runs.reshape(len(runs), len(languages))])
     for k in np.unique(kind):  # words, and runs of each length, are distributions of their own
         own = n[kind == k]
         logs[kind == k] = np.log((own + 0.1) / (own.sum(0) + 0.1 * (len(own) + 1)))
