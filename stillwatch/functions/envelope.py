@@ -59,7 +59,7 @@ def decode_envelope(content: bytes):
     try:
         obj = _Unpickler(io.BytesIO(bytes(content))).load()
     except Exception as exc:
-        return (*bad, f"unreadable pickle: {type(exc).__name__}: {exc}"[:500])
+        return (*bad, f"unreadable pickle: {type(exc).__name__}: {exc}")
     if type(obj) is not dict:
         return (*bad, f"envelope is a {type(obj).__name__}, not a dict")
     missing = [k for k in ("frame_no", "frame", "shape", "dtype") if k not in obj]

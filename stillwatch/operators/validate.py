@@ -108,5 +108,4 @@ def clean_keys(frames: DataFrame) -> DataFrame:
     only to check their length; the shuffle carries keys and times alone.
     """
     ok = frames.where(reject_reason().isNull())
-    first = F.min(F.struct(F.col("ts").isNull().alias("n"), F.col("ts").alias("ts"))).alias("_p")
-    return ok.groupBy("camera_id", "frame_no").agg(first).select("camera_id", "frame_no", "_p.ts")
+    return ok.groupBy("camera_id", "frame_no").agg(F.min("ts").alias("ts"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillwatch.operators import frames as fr
 from stillwatch.operators import validate as va
+from stillwatch.session import run_folder
+from stillwatch.sources import store
 from stillwatch.sources.tables import read_frames, read_table
 
 # Clean frames: the rows the pixel jobs can use, one per key.
@@ -131,13 +133,14 @@ def clean_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean frames: readable uint8 frames, one per camera and frame number."""
+    """Clean frames: readable uint8 frames, one per camera and frame number; the rest is set aside."""
+    rejected_frames(spark, tables_dir)
     return clean_frames(spark, tables_dir)
 
 
 def rejected_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: every unusable frame row with the first rule it breaks."""
-    return va.rejected_frames(read_frames(spark, tables_dir))
+    """Write the quarantine table: every unusable frame row with the first rule it breaks."""
+    return store.commit(spark, run_folder(spark, "quarantine"), va.rejected_frames(read_frames(spark, tables_dir)))
 
 
 def dedupe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

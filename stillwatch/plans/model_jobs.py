@@ -131,11 +131,17 @@ BACKFILL_FROM = dt.datetime(2026, 3, 4)
 BACKFILL_TO = dt.datetime(2026, 3, 5)
 
 
+def backfill_table(clean: DataFrame, table: str, from_ts: dt.datetime, to_ts: dt.datetime) -> DataFrame:
+    """Recompute a time range and replace its rows in the motion table at ``table``; returns them.
+
+    Rows outside the range stay as they are. A table without a version starts with the range.
+    """
+    rows = backfill_rows(clean, from_ts, to_ts, WORKING).select(*RESULT_COLUMNS)
+    lo, hi = F.timestamp_micros(F.lit(utc_micros(from_ts))), F.timestamp_micros(F.lit(utc_micros(to_ts)))
+    in_range = (F.col("ts") >= lo) & (F.col("ts") < hi)
+    return store.replace_where(clean.sparkSession, table, rows, in_range, RESULT_COLUMNS).where(in_range)
+
+
 def backfill_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute 2026-03-04 (UTC) and replace those rows in a motion table."""
-    rows = backfill_rows(_clean(spark, tables_dir), BACKFILL_FROM, BACKFILL_TO, WORKING).select(*RESULT_COLUMNS)
-    table = run_folder(spark, "motion")
-    lo = F.timestamp_micros(F.lit(utc_micros(BACKFILL_FROM)))
-    hi = F.timestamp_micros(F.lit(utc_micros(BACKFILL_TO)))
-    current = store.replace_where(spark, table, rows, (F.col("ts") >= lo) & (F.col("ts") < hi), RESULT_COLUMNS)
-    return current.where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    return backfill_table(_clean(spark, tables_dir), run_folder(spark, "motion"), BACKFILL_FROM, BACKFILL_TO)

@@ -9,8 +9,9 @@ from stillwatch.operators import motion as mo
 from stillwatch.operators import pixels as px
 from stillwatch.operators import reports as rp
 from stillwatch.params import MotionParams
-from stillwatch.plans.frame_jobs import clean_frames
-from stillwatch.session import tune_for_frames
+from stillwatch.plans.frame_jobs import clean_frames, rejected_frames
+from stillwatch.session import run_folder, tune_for_frames
+from stillwatch.sources import store
 from stillwatch.operators.validate import reject_reason
 from stillwatch.sources.tables import read_frames, read_table
 
@@ -107,23 +108,24 @@ def filter_contours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch motion detection over the stored frames."""
-    return detect_motion_frames(_valid_rows(spark, tables_dir), WORKING)
+    """Batch motion detection over the stored frames, written as a motion table; rejected rows are set aside."""
+    rejected_frames(spark, tables_dir)
+    return store.commit(spark, run_folder(spark, "motion"), motion_records(spark, tables_dir))
 
 
 def motion_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat per-frame motion record."""
-    return detect_motion(spark, tables_dir)
+    return detect_motion_frames(_valid_rows(spark, tables_dir), WORKING)
 
 
 def flag_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movement flag of every clean frame."""
-    return mo.flag_movement(detect_motion(spark, tables_dir))
+    return mo.flag_movement(motion_records(spark, tables_dir))
 
 
 def movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames with movement, with their log lines."""
-    return mo.movement_alerts(detect_motion(spark, tables_dir))
+    return mo.movement_alerts(motion_records(spark, tables_dir))
 
 
 def detect_motion_no_shadows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,17 +137,17 @@ def detect_motion_no_shadows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frames_by_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera, frame numbers with and without movement."""
-    return rp.frames_by_movement(detect_motion(spark, tables_dir))
+    return rp.frames_by_movement(motion_records(spark, tables_dir))
 
 
 def motion_summary_by_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-camera motion totals."""
-    return rp.motion_summary_by_camera(detect_motion(spark, tables_dir))
+    return rp.motion_summary_by_camera(motion_records(spark, tables_dir))
 
 
 def motion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive movement frames per camera."""
-    return rp.motion_episodes(detect_motion(spark, tables_dir))
+    return rp.motion_episodes(motion_records(spark, tables_dir))
 
 
 def busiest_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ def busiest_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_motion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames and movement frames per camera and UTC hour."""
-    return rp.hourly_motion_counts(detect_motion(spark, tables_dir))
+    return rp.hourly_motion_counts(motion_records(spark, tables_dir))
 
 
 def site_motion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def contour_area_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_cameras_per_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct moving cameras per UTC hour."""
-    return rp.moving_cameras_per_hour_approx(detect_motion(spark, tables_dir))
+    return rp.moving_cameras_per_hour_approx(motion_records(spark, tables_dir))
 
 
 def illumination_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

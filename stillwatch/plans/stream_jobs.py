@@ -19,6 +19,7 @@ from stillwatch.params import MotionParams
 from stillwatch.session import run_folder, tune_for_frames
 from stillwatch.sources import frame_files as ff
 from stillwatch.sources import frame_messages as fm
+from stillwatch.plans.ingest_jobs import latest_per_key
 from stillwatch.sources import store
 from stillwatch.sources.tables import stream_table
 from stillwatch.streaming import sinks
@@ -27,9 +28,6 @@ from stillwatch.streaming.motion_state import detect_motion_rows, motion_columns
 
 WORKING = MotionParams()
 
-# Files taken per micro-batch: bounds the rows one camera's state update holds at a time.
-FILES_PER_BATCH = 64
-
 DETECT_STREAM_COLUMNS = [
     "camera_id",
     "frame_no",
@@ -51,17 +49,18 @@ def motion_stream(frames: DataFrame, params: MotionParams = WORKING) -> DataFram
     return motion_columns(detect_motion_rows(valid, params, order="frames"), params)
 
 
-def _frames_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+def _frames_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """``max_files`` per micro-batch; none takes all there are, so results don't hang on the number of files."""
     tune_for_frames(spark)
     return stream_table(spark, tables_dir, "frames", S.FRAMES, max_files)
 
 
-def _files_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+def _files_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     tune_for_frames(spark)
     return stream_table(spark, tables_dir, "frame_files", S.BINARY_FILE, max_files)
 
 
-def _messages_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+def _messages_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     tune_for_frames(spark)
     return stream_table(spark, tables_dir, "frame_messages", S.FRAME_MESSAGES, max_files)
 
@@ -231,8 +230,11 @@ def stream_late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _to_parquet(spark, flag_late_files(ok), "late-frames-stream")
 
 
-def motion_from_file_stream(files: DataFrame, params: MotionParams = WORKING) -> DataFrame:
-    """Motion records (or error rows) for a stream or batch of frame files with the binaryFile schema."""
+def motion_from_file_stream(files: DataFrame, params: MotionParams = WORKING, prepare_first: bool = False) -> DataFrame:
+    """Motion records (or error rows) for a stream of frame files with the binaryFile schema.
+
+    Set ``prepare_first`` where cameras send full-size frames; see ``detect_motion_rows``.
+    """
     imported = ff.import_frames(files, keep=("modificationTime",))
     checked = imported.withColumn(
         "error", F.coalesce(F.col("error"), F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason())))
@@ -242,6 +244,7 @@ def motion_from_file_stream(files: DataFrame, params: MotionParams = WORKING) ->
         params,
         order="files",
         passthrough=["path", "modificationTime"],
+        prepare_first=prepare_first,
     )
     return motion_columns(raw, params).select(
         "path", "camera_id", "frame_no", "is_late", "boxes", "contours_len", "is_movement_present", "is_warmup", "error"
@@ -272,14 +275,14 @@ def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/counts").select("batch_id", "n_rows")
 
 
-def motion_from_message_stream(messages: DataFrame, params: MotionParams = WORKING) -> DataFrame:
+def motion_from_message_stream(messages: DataFrame, params: MotionParams = WORKING, prepare_first: bool = False) -> DataFrame:
     """Motion records (or error rows) for a stream of frame messages (msg_offset, received_at, value)."""
     parsed = fm.import_frame_messages(messages)
     checked = parsed.withColumn(
         "error", F.coalesce(F.col("error"), F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason())))
     )
     raw = detect_motion_rows(
-        checked.select(*S.FRAME_COLUMNS, "error", "msg_offset"), params, order="messages", passthrough=["msg_offset"]
+        checked.select(*S.FRAME_COLUMNS, "error", "msg_offset"), params, "messages", ["msg_offset"], prepare_first
     )
     return motion_columns(raw, params).select(
         "msg_offset", "camera_id", "frame_no", "is_late", "boxes", "contours_len", "is_movement_present", "is_warmup", "error"
@@ -291,12 +294,21 @@ def stream_motion_from_messages(spark: SparkSession, tables_dir: str) -> DataFra
     return _to_parquet(spark, motion_from_message_stream(_messages_stream(spark, tables_dir)), "motion-from-messages")
 
 
-def stream_ingest_frame_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arriving files merged into the frames store by key; failed files appended to an error table."""
-    from stillwatch.plans.ingest_jobs import latest_per_key
+def merged_frames(spark: SparkSession, base: str) -> DataFrame:
+    """The frames store below ``base``: of each key the latest write over all micro-batches."""
+    changes = spark.read.parquet(f"{base}/changes").drop("batch")
+    latest = latest_per_key(changes, ["modificationTime", "path"]).withColumnRenamed("modificationTime", "ts")
+    return latest.select(*S.FRAME_COLUMNS)
+
 
-    base = run_folder(spark, "ingest-files-stream")
-    imported = ff.import_frames(_files_stream(spark, tables_dir), keep=("modificationTime", "length"))
+def ingest_file_stream(files: DataFrame, base: str) -> DataFrame:
+    """Merge a stream of frame files into the store below ``base`` and return the store.
+
+    A micro-batch writes only its own changes, with the time and path of each file, and readers
+    take the latest per key; so neither the split into batches nor the order of arrival matters,
+    and a batch that runs again replaces its own folder.
+    """
+    imported = ff.import_frames(files, keep=("modificationTime", "length"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -305,11 +317,14 @@ def stream_ingest_frame_files(spark: SparkSession, tables_dir: str) -> DataFrame
         )
         errors.write.mode("overwrite").parquet(f"{base}/errors/batch={batch_id}")
         ok = batch.where("ok").select("camera_id", "frame_no", "modificationTime", "path", "height", "width", "channels", "dtype", "data")
-        latest = latest_per_key(ok, ["modificationTime", "path"]).withColumnRenamed("modificationTime", "ts")
-        store.merge_by_key(spark, f"{base}/frames", latest.select(*S.FRAME_COLUMNS), ["camera_id", "frame_no"], S.FRAME_COLUMNS, ["camera_id"])
+        latest_per_key(ok, ["modificationTime", "path"]).write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
         batch.unpersist()
 
     q = imported.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write).trigger(availableNow=True).start()
     sinks.finish(q)
-    cur = store.read_current(spark, f"{base}/frames")
-    return cur.select(F.col("camera_id").cast("long"), *S.FRAME_COLUMNS[1:])
+    return merged_frames(files.sparkSession, base)
+
+
+def stream_ingest_frame_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving files merged into the frames store by key; failed files appended to an error table."""
+    return ingest_file_stream(_files_stream(spark, tables_dir), run_folder(spark, "ingest-files-stream"))

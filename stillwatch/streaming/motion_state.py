@@ -77,10 +77,29 @@ def _state_model(state: GroupState, params: MotionParams):
     frames = [np.frombuffer(unpack(b, codec), dtype=np.uint8).reshape(h, w) for b in blobs]
     model = new_model(params, samples=frames, frames_seen=int(seen))
     model.sample_nos = list(nos or [])
-    model.blobs = blobs
+    # A state saved with another codec is packed anew, so that one codec holds for all its samples.
+    model.blobs = blobs if codec == CODEC else [pack(f.tobytes()) for f in frames]
     return model, (None if last is None else int(last))
 
 
+#: Frames of a camera whose working frames are held at once.
+SLICE_FRAMES = 32
+#: State groups over which rows with an error are spread; they use no state.
+ERROR_GROUPS = 64
+
+
+def _working_frames(pdf: pd.DataFrame, rows: list[int], params: MotionParams) -> dict[int, np.ndarray]:
+    """Working frames of the given rows, which may have been prepared before the shuffle."""
+    if "prepared" in pdf.columns:
+        shape = params.working_shape(0, 0)
+        return {i: np.frombuffer(pdf.at[i, "data"], dtype=np.uint8).reshape(shape) for i in rows}
+    raw = [
+        RawFrame(int(pdf.at[i, "frame_no"]), int(pdf.at[i, "height"]), int(pdf.at[i, "width"]), int(pdf.at[i, "channels"]), pdf.at[i, "data"])
+        for i in rows
+    ]
+    return dict(zip(rows, prepare(raw, params), strict=True))
+
+
 def _stateful_function(params: MotionParams, order: str, passthrough: list[str]):
     keys, repeats = ORDERS[order]
 
@@ -92,8 +111,6 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
             pdf["_ts_null"] = pdf["ts"].isna()
         pdf = pdf.sort_values(keys, kind="stable", na_position="last").reset_index(drop=True)
         model, last = _state_model(state, params)
-        out = {f.name: [] for f in CORE}
-        extra = {c: [] for c in passthrough}
         todo = []
         for i, r in enumerate(pdf.itertuples(index=False)):
             err = getattr(r, "error", None)
@@ -105,46 +122,43 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
             if err is None and not late:
                 last = fno
             todo.append((i, fno, err, late))
-        live = [i for i, f, e, lt in todo if e is None and not lt]
-        ready = pdf["prepared"].fillna(False).tolist() if "prepared" in pdf.columns else [False] * len(pdf)
-        raw = [
-            RawFrame(int(pdf.at[i, "frame_no"]), int(pdf.at[i, "height"]), int(pdf.at[i, "width"]),
-                     int(pdf.at[i, "channels"]), pdf.at[i, "data"])
-            for i in live
-            if not ready[i]
-        ]
-        prepared_raw = iter(prepare(raw, params))
-        work_h, work_w = params.working_shape(0, 0)
-        working_of = {
-            i: (np.frombuffer(pdf.at[i, "data"], dtype=np.uint8).reshape(work_h, work_w) if ready[i] else next(prepared_raw))
-            for i in live
-        }
-        for i, fno, err, late in todo:
-            row = pdf.iloc[i]
-            for c in ("camera_id", "frame_no", "ts", "height", "width", "channels", "dtype"):
-                v = row.get(c) if c in pdf.columns else None
-                out[c].append(None if v is None or (not isinstance(v, (bytes, str)) and pd.isna(v)) else v)
-            for c in passthrough:
-                extra[c].append(row.get(c))
-            out["error"].append(err)
-            if err is not None:
-                out["is_late"].append(False)
-                out["is_warmup"].append(None)
-                out["contours_xy"].append(None)
-                continue
-            out["is_late"].append(late)
-            if late:
-                out["is_warmup"].append(None)
-                out["contours_xy"].append(None)
-                continue
-            w = working_of[i]
-            if is_sample(model.frames_seen, fno, params.k, params.stride):
-                model.sample_nos = (model.sample_nos + [fno])[-params.n_samples :]
-                model.blobs = (model.blobs + [pack(w.tobytes())])[-params.n_samples :]
-            mask, warm = model.apply(w, fno)
-            out["is_warmup"].append(warm)
-            cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
-            out["contours_xy"].append([c.reshape(-1).tolist() for c in cont])
+        for at in range(0, len(todo), SLICE_FRAMES):
+            part = todo[at : at + SLICE_FRAMES]
+            working_of = _working_frames(pdf, [i for i, f, e, lt in part if e is None and not lt], params)
+            out = {f.name: [] for f in CORE}
+            extra = {c: [] for c in passthrough}
+            for i, fno, err, late in part:
+                row = pdf.iloc[i]
+                for c in ("camera_id", "frame_no", "ts", "height", "width", "channels", "dtype"):
+                    v = row.get(c) if c in pdf.columns else None
+                    out[c].append(None if v is None or (not isinstance(v, (bytes, str)) and pd.isna(v)) else v)
+                for c in passthrough:
+                    extra[c].append(row.get(c))
+                out["error"].append(err)
+                if err is not None:
+                    out["is_late"].append(False)
+                    out["is_warmup"].append(None)
+                    out["contours_xy"].append(None)
+                    continue
+                out["is_late"].append(late)
+                if late:
+                    out["is_warmup"].append(None)
+                    out["contours_xy"].append(None)
+                    continue
+                w = working_of[i]
+                if is_sample(model.frames_seen, fno, params.k, params.stride):
+                    model.sample_nos = (model.sample_nos + [fno])[-params.n_samples :]
+                    model.blobs = (model.blobs + [pack(w.tobytes())])[-params.n_samples :]
+                mask, warm = model.apply(w, fno)
+                out["is_warmup"].append(warm)
+                cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
+                out["contours_xy"].append([c.reshape(-1).tolist() for c in cont])
+            res = pd.DataFrame({**out, **extra})
+            for c in ("camera_id", "frame_no"):
+                res[c] = res[c].astype("Int64")
+            for c in ("height", "width", "channels"):
+                res[c] = res[c].astype("Int32")
+            yield res
         samples = list(model.samples)
         h, w = (samples[0].shape if samples else (0, 0))
         state.update(
@@ -158,20 +172,12 @@ def _stateful_function(params: MotionParams, order: str, passthrough: list[str])
                 CODEC,
             )
         )
-        res = pd.DataFrame({**out, **extra})
-        for c in ("camera_id", "frame_no"):
-            res[c] = res[c].astype("Int64")
-        for c in ("height", "width", "channels"):
-            res[c] = res[c].astype("Int32")
-        yield res
 
     return run
 
 
-def _prepare_large(params: MotionParams):
-    """mapInArrow step: frames larger than a working frame are prepared before the shuffle."""
-    work_h, work_w = params.working_shape(0, 0)
-    work_bytes = work_h * work_w
+def _prepare_first(params: MotionParams):
+    """mapInArrow step: frames are prepared before the shuffle."""
 
     def run(batches):
         for batch in batches:
@@ -180,17 +186,13 @@ def _prepare_large(params: MotionParams):
             cs = batch.column("channels").to_pylist()
             errs = batch.column("error").to_pylist()
             views = binary_values(batch.column("data"))
-            big = [
-                i
-                for i in range(batch.num_rows)
-                if errs[i] is None and views[i] is not None and hs[i] * ws[i] * cs[i] > work_bytes
-            ]
+            good = [i for i in range(batch.num_rows) if errs[i] is None and views[i] is not None]
             data = list(views)
             ready = [False] * batch.num_rows
-            if big:
+            if good:
                 fnos = batch.column("frame_no").to_pylist()
-                done = prepare([RawFrame(fnos[i], hs[i], ws[i], cs[i], views[i]) for i in big], params)
-                for i, w in zip(big, done):
+                done = prepare([RawFrame(fnos[i], hs[i], ws[i], cs[i], views[i]) for i in good], params)
+                for i, w in zip(good, done):
                     data[i], ready[i] = w, True
             cols = [pack_binary(data) if n == "data" else batch.column(n) for n in batch.schema.names]
             yield pa.RecordBatch.from_arrays(cols + [pa.array(ready, pa.bool_())], names=batch.schema.names + ["prepared"])
@@ -203,6 +205,7 @@ def detect_motion_rows(
     params: MotionParams = MotionParams(),
     order: str = "frames",
     passthrough: list[str] | None = None,
+    prepare_first: bool = False,
 ) -> DataFrame:
     """Per-camera stateful motion detection over a stream of frame rows.
 
@@ -210,23 +213,27 @@ def detect_motion_rows(
     data, an optional ``error`` (rows with an error skip the model), and the
     columns named by ``order`` and ``passthrough``.
 
-    For file and message feeds, where repeated keys are resolved by arrival
-    order rather than by their bytes, frames larger than a working frame
-    (such as 640 x 480 colour) are prepared before the shuffle: the shuffle
-    then moves the smaller working frames, and the heaviest pixel work runs
-    in parallel instead of inside each camera's sequential state update.
+    A camera's frames are prepared and compared in slices, so a long micro-batch holds no more
+    working frames than a short one. With ``prepare_first`` frames are prepared before the shuffle,
+    in parallel; set it for the life of a file or message stream whose stored frames are larger
+    than working frames (such as 640 x 480 colour), where it also makes the shuffle smaller.
     """
     ship_package(rows.sparkSession)
     tune_for_streams(rows.sparkSession)
     passthrough = list(passthrough or [])
     if "error" not in rows.columns:
         rows = rows.withColumn("error", F.lit(None).cast("string"))
-    if order in ("files", "messages") and params.work_height and params.work_width:
+    if prepare_first:
+        if order == "frames":
+            raise ValueError("stored frames choose among copies by their bytes, so they are prepared after the shuffle")
         schema_in = T.StructType(rows.schema.fields + [T.StructField("prepared", T.BooleanType())])
-        rows = rows.mapInArrow(_prepare_large(params), schema_in)
+        rows = rows.mapInArrow(_prepare_first(params), schema_in)
     fields = {f.name: f for f in rows.schema.fields}
     schema = T.StructType(CORE + [fields[c] for c in passthrough])
-    out = rows.groupBy("camera_id").applyInPandasWithState(
+    # Rows with an error often have no camera: spread them, as they neither read nor change a model.
+    spread = F.pmod(F.xxhash64(*[c for c in ORDERS[order][0] if c in rows.columns]), F.lit(ERROR_GROUPS))
+    group = F.when(F.col("error").isNotNull(), spread).otherwise(F.lit(-1))
+    out = rows.withColumn("error_group", group).groupBy("camera_id", "error_group").applyInPandasWithState(
         _stateful_function(params, order, passthrough), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return out

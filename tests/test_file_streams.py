@@ -119,7 +119,7 @@ def test_full_size_colour_files_prepared_before_shuffle(spark, tmp_path):
     listing.write.parquet(inbox)
     stream = spark.readStream.schema(S.BINARY_FILE).parquet(inbox)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    sinks.finish(sinks.run_to_parquet(motion_from_file_stream(stream), out, ck))
+    sinks.finish(sinks.run_to_parquet(motion_from_file_stream(stream, prepare_first=True), out, ck))
     got = spark.read.parquet(out)
     decoded = ff.import_frames(listing, keep=("modificationTime",)).where("ok")
     want = detect_motion_frames(decoded.withColumn("ts", F.col("modificationTime")).select(*S.FRAME_COLUMNS))

@@ -34,7 +34,7 @@ def test_key_jobs_never_shuffle_pixels(spark, sf001, job):
 
 
 def test_motion_plan_is_arrow_batched_with_few_pixel_shuffles(spark, sf001):
-    plan = formatted(motion_jobs.detect_motion(spark, sf001))
+    plan = formatted(motion_jobs.motion_records(spark, sf001))
     assert not re.search(r"\bBatchEvalPython\b", plan)
     assert "FlatMapCoGroupsInArrow" in plan
     pixel = [h for h, inp in exchanges(plan) if re.search(r"\bdata#", inp)]
