@@ -2,9 +2,10 @@
 
 Every vector is listed under all filter directions with which its inner product exceeds a
 threshold; vectors that share a direction are compared exactly. The directions are a product
-code: after a random rotation the coordinates are cut into three parts, each part has 64 random
-unit codewords, and every combination of codewords is a direction. The parts make 262,144
-directions of which a vector's list is decoded without trying them all.
+code: after a random rotation the coordinates are cut into three parts, each part has random unit
+codewords, and every combination of codewords is a direction. A vector's list is decoded without
+trying them all. There are about as many directions as entries in all lists, so that unrelated
+vectors seldom share one however many vectors there are (up to ``MOST_CODEWORDS`` a part).
 
 Vectors link when their labels are equal and their cosine is at least 0.93. A null label, and a
 vector that is null, empty, zero, or has a null or non-finite component, links with nothing.
@@ -24,31 +25,35 @@ from stillwatch.llm.storage import stored
 from stillwatch.llm.words import digest, mix
 
 COSINE = 0.93
-PARTS, CODEWORDS = 3, 64
+PARTS = 3
+LEAST_CODEWORDS, MOST_CODEWORDS = 64, 320
 #: Filters that a vector exceeds on average, and the fewest that it is listed under.
 FILTERS, FEWEST = 48, 24
 
 
 @cache
-def product_code(dims: int) -> tuple[np.ndarray, float]:
-    """Codewords as a ``dims x (parts * 64)`` matrix, and the threshold of the directions."""
+def product_code(dims: int, codewords: int) -> tuple[np.ndarray, float]:
+    """Codewords as a ``dims x (parts * codewords)`` matrix, and the threshold of the directions."""
     rng = np.random.default_rng(dims)
     turn, _ = np.linalg.qr(rng.standard_normal((dims, dims)))
-    code = np.zeros((dims, PARTS * CODEWORDS))
+    code = np.zeros((dims, PARTS * codewords))
     for k, part in enumerate(np.array_split(np.arange(dims), PARTS)):
-        words = rng.standard_normal((len(part), CODEWORDS))
-        code[part, k * CODEWORDS : (k + 1) * CODEWORDS] = words / np.maximum(np.linalg.norm(words, axis=0), 1e-12)
+        words = rng.standard_normal((len(part), codewords))
+        code[part, k * codewords : (k + 1) * codewords] = words / np.maximum(np.linalg.norm(words, axis=0), 1e-12)
     code = turn @ code
-    trial = rng.standard_normal((32, dims))
-    a, b, c = np.split((trial / np.linalg.norm(trial, axis=1)[:, None]) @ code, PARTS, axis=1)
-    sums = (a[:, :, None, None] + b[:, None, :, None] + c[:, None, None, :]).ravel()
-    k = len(sums) - len(trial) * FILTERS
-    return code, float(np.partition(sums, k)[k])
+    trial = rng.standard_normal((48, dims))
+    levels = []
+    for a, b, c in zip(*np.split(trial / np.linalg.norm(trial, axis=1)[:, None] @ code, PARTS, axis=1), strict=True):
+        # The largest sums need large parts: a few hundred pairs hold them all.
+        pairs = np.sort((a[:, None] + b[None, :]).ravel())[-FILTERS * 16 :]
+        sums = (pairs[:, None] + c[None, :]).ravel()
+        levels.append(np.partition(sums, len(sums) - FILTERS)[-FILTERS])
+    return code, float(np.mean(levels))
 
 
-def filters(unit: np.ndarray) -> list[np.ndarray]:
+def filters(unit: np.ndarray, codewords: int) -> list[np.ndarray]:
     """For every unit vector the numbers of the filter directions that it exceeds."""
-    code, threshold = product_code(unit.shape[1])
+    code, threshold = product_code(unit.shape[1], codewords)
     out = []
     for a, b, c in zip(*np.split(unit @ code, PARTS, axis=1), strict=True):
         pairs = (a[:, None] + b[None, :]).ravel()
@@ -59,39 +64,42 @@ def filters(unit: np.ndarray) -> list[np.ndarray]:
             if len(i) >= FEWEST:
                 break
             least -= 0.1 * abs(threshold) + 1e-6
-        out.append(near[i] * CODEWORDS + k)
+        out.append(near[i] * codewords + k)
     return out
 
 
-def _listed(batches):
-    for batch in batches:
-        col = batch.column("embedding")
-        flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False), np.float64)
-        ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.list_value_length(col), 0)))
-        sizes = np.diff(ends, prepend=0)
-        labels, ids = batch.column("label").to_pylist(), batch.column("vec_id").to_pylist()
-        out = []
-        for dims in np.unique(sizes[sizes > 0]):
-            rows = np.flatnonzero(sizes == dims)
-            vectors = flat[(ends[rows] - dims)[:, None] + np.arange(dims)]
-            # Dividing by the largest component first keeps very small and very large vectors exact.
-            with np.errstate(all="ignore"):
-                unit = vectors / np.abs(vectors).max(1)[:, None]
-                unit /= np.linalg.norm(unit, axis=1)[:, None]
-            good = np.isfinite(vectors).all(1) & np.isfinite(unit).all(1)
-            good &= np.array([labels[r] is not None and ids[r] is not None for r in rows])
-            rows, unit = rows[good], unit[good]
-            for r, u, found in zip(rows, unit, filters(unit), strict=True):
-                salt = np.uint64(digest(f"{labels[r]}/{dims}".encode()) % 2**64)
-                buckets = mix(found.astype(np.uint64) + salt).view(np.int64)
-                node = digest(f"{ids[r]}/{labels[r]}/".encode() + u.tobytes())
-                out.append((ids[r], node, labels[r], u.tobytes(), buckets))
-        cols = list(zip(*out, strict=True)) or [[]] * 5
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(cols, types, strict=True)],
-            names=["vec_id", "node", "label", "unit", "buckets"],
-        )
+def _lists(codewords: int):
+    def listed(batches):
+        for batch in batches:
+            col = batch.column("embedding")
+            flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False), np.float64)
+            ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.list_value_length(col), 0)))
+            sizes = np.diff(ends, prepend=0)
+            labels, ids = batch.column("label").to_pylist(), batch.column("vec_id").to_pylist()
+            out = []
+            for dims in np.unique(sizes[sizes > 0]):
+                rows = np.flatnonzero(sizes == dims)
+                vectors = flat[(ends[rows] - dims)[:, None] + np.arange(dims)]
+                # Dividing by the largest component first keeps very small and very large vectors exact.
+                with np.errstate(all="ignore"):
+                    unit = vectors / np.abs(vectors).max(1)[:, None]
+                    unit /= np.linalg.norm(unit, axis=1)[:, None]
+                good = np.isfinite(vectors).all(1) & np.isfinite(unit).all(1)
+                good &= np.array([labels[r] is not None and ids[r] is not None for r in rows])
+                rows, unit = rows[good], unit[good]
+                for r, u, found in zip(rows, unit, filters(unit, codewords), strict=True):
+                    salt = np.uint64(digest(f"{labels[r]}/{dims}".encode()) % 2**64)
+                    buckets = mix(found.astype(np.uint64) + salt).view(np.int64)
+                    node = digest(f"{ids[r]}/{labels[r]}/".encode() + u.tobytes())
+                    out.append((ids[r], node, labels[r], u.tobytes(), buckets))
+            cols = list(zip(*out, strict=True)) or [[]] * 5
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(cols, types, strict=True)],
+                names=["vec_id", "node", "label", "unit", "buckets"],
+            )
+
+    return listed
 
 
 def _linked(rows: dict[str, np.ndarray]) -> np.ndarray:
@@ -117,8 +125,9 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         F.col("embedding").cast("array<double>").alias("embedding"),
         F.col("label").cast("long").alias("label"),
     )
+    codewords = min(max(LEAST_CODEWORDS, round((vectors.count() * FILTERS) ** (1 / PARTS))), MOST_CODEWORDS)
     listed = stored(
-        vectors.mapInArrow(_listed, "vec_id long, node long, label long, unit binary, buckets array<long>").dropDuplicates(
+        vectors.mapInArrow(_lists(codewords), "vec_id long, node long, label long, unit binary, buckets array<long>").dropDuplicates(
             ["node"]
         ),
         "near-vectors",
