@@ -256,6 +256,55 @@ def stream_motion_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _to_parquet(spark, motion_from_file_stream(_files_stream(spark, tables_dir)), "motion-from-files")
 
 
+def camera_totals(records: DataFrame) -> DataFrame:
+    """Files of each camera by outcome, with its latest frame and that frame's verdict as ``latest``."""
+    on_time = F.col("error").isNull() & ~F.col("is_late")
+    return records.groupBy("camera_id").agg(
+        F.count_if(F.col("error").isNotNull()).alias("failed_files"),
+        F.count_if(F.col("error").isNull() & F.col("is_late")).alias("late_files"),
+        F.count_if(on_time).alias("frames"),
+        F.count_if(on_time & F.col("is_movement_present")).alias("movement_frames"),
+        F.max(F.when(on_time, F.struct("frame_no", "is_movement_present"))).alias("latest"),
+    )
+
+
+def start_dashboard(files: DataFrame, base: str, params: MotionParams = WORKING, once: bool = False):
+    """Start live motion detection over a stream of frame files with a dashboard beside it.
+
+    Every micro-batch appends its motion records below ``base/records`` and then brings the table
+    ``base/dashboard`` up to date (read it with ``store.read_current``). The totals of a batch are
+    those of the batch before it plus its own records, so a batch that runs again counts once.
+    """
+    spark = files.sparkSession
+    counts = ["failed_files", "late_files", "frames", "movement_frames"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
+        totals = camera_totals(spark.read.schema(batch.schema).parquet(f"{base}/records/batch={batch_id}"))
+        if batch_id:
+            before = spark.read.schema(totals.schema).parquet(f"{base}/totals/batch={batch_id - 1}")
+            both = before.unionByName(totals).groupBy("camera_id")
+            totals = both.agg(*[F.sum(c).alias(c) for c in counts], F.max("latest").alias("latest"))
+        totals.write.mode("overwrite").parquet(f"{base}/totals/batch={batch_id}")
+        shown = spark.read.schema(totals.schema).parquet(f"{base}/totals/batch={batch_id}").select(
+            "camera_id",
+            *counts,
+            F.col("latest.frame_no").alias("last_frame_no"),
+            F.col("latest.is_movement_present").alias("moving_now"),
+        )
+        store.commit(spark, f"{base}/dashboard", shown)
+
+    writer = motion_from_file_stream(files, params).writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write)
+    return (writer.trigger(availableNow=True) if once else writer).start()
+
+
+def live_motion_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every camera's totals and latest verdict, brought up to date after each micro-batch of files."""
+    base = run_folder(spark, "dashboard")
+    sinks.finish(start_dashboard(_files_stream(spark, tables_dir), base, once=True))
+    return store.read_current(spark, f"{base}/dashboard")
+
+
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per committed micro-batch of the live file job, one row per batch id."""
     base = run_folder(spark, "batch-counts")
