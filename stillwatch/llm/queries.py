@@ -34,7 +34,6 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_text.near_duplicates(read(spark, tables_dir, "documents"))
 
 
-
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = read(spark, tables_dir, "documents")
@@ -47,8 +46,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.train(docs.where(~_held_out(5)).join(labels, "doc_id"))
+    model = toxicity.train(docs, read(spark, tables_dir, "labels").where(~_held_out(5)))
     return toxicity.score(docs, model).select(
         "doc_id",
         _held_out(5),

@@ -1,9 +1,10 @@
 """Toxicity of texts: a lexicon matched through misspellings, weighed by its surroundings.
 
 The lexicon is learned from labelled texts: words that stand in toxic texts far more often than in
-others, counted by distinct neighbours so that copies of one text count once. It is kept as a trie and matched with Levenshtein automata of one edit (terms of five to
-eight letters) or two (longer terms). The product of trie and automata is made deterministic
-while words are read, so a word costs about one table look-up for each of its letters.
+others, counted by distinct neighbours so that copies of one text count once. It is kept as a trie
+and matched with Levenshtein automata of one edit (terms of five to eight letters) or two (longer
+terms). The product of trie and automata is made deterministic while words are read, so a word
+costs about one table look-up for each of its letters.
 
 A match between quotation marks, or shortly after a word of reporting, counts as quoted. A term's
 exact, misspelled and quoted matches are each as strong as they prove on the labelled texts; a text
@@ -188,12 +189,19 @@ def _contexts(batches):
         yield pa.RecordBatch.from_arrays(columns, names=["toxic", "word", "around"])
 
 
-def train(labelled: DataFrame) -> Model:
-    """Fit lexicon and chances on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1)."""
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit lexicon and chances on the texts of ``docs`` (``doc_id``, ``text``) that have a label.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); of several labels of one id, 1 counts. Rows with
+    nulls are left out. The labels are sampled first, so that the texts need no shuffle to meet them.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, SAMPLE / sizes.get(1, 1)).otherwise(SAMPLE / sizes.get(0, 1))
-    sample = stored(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), "toxicity")
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    # About twice SAMPLE rows of two numbers, whatever the number of labels.
+    sample = stored(docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id"), "toxicity")
     seen = stored(
         sample.select("toxic", "text").mapInArrow(_contexts, "toxic int, word string, around long").distinct()
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")),
