@@ -12,6 +12,7 @@ hash of the id, each read whole; it keeps the ``KNOWN`` most frequent words and
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stillwatch.llm.rows import with_columns
 from stillwatch.llm.storage import stored
+from stillwatch.llm.words import Cache
 
 SAMPLE = 1_000
 KNOWN = 50_000
@@ -43,17 +45,13 @@ class Model:
     runs: dict[str, int]
     logs: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Score of an unknown word: the mean over positions of the longest known run there."""
-        marked = f"^{word}$"
-        total = np.zeros(len(self.languages))
-        for at in range(len(marked) - 1):
-            for size in range(min(RUN, len(marked) - at), not at, -1):  # the mark alone says nothing
-                row = self.runs.get(marked[at : at + size])
-                if row is not None:
-                    total += self.logs[row]
-                    break
-        return total / len(marked)
+    def longest_run(self, letters: str) -> int:
+        """Row of the longest known run that ``letters`` start with; -1 if there is none."""
+        for size in range(len(letters), 0, -1):
+            row = self.runs.get(letters[:size])
+            if row is not None and letters[:size] != "^":  # the mark alone says nothing
+                return row
+        return -1
 
 
 class Scorer:
@@ -63,29 +61,35 @@ class Scorer:
 
     def __init__(self, model: Model):
         self.model = model
+        self.longest = Cache(model.longest_run)
+        self.logs = np.concatenate([model.logs, np.zeros((1, len(model.languages)))])  # row -1 adds nothing
         self._clear()
 
     def _clear(self) -> None:
-        self.rows: dict[str, int] = {}
+        self.rows = Cache(self._row, sys.maxsize)  # emptied between texts only, with its vectors
         self.vectors = np.zeros((1024, len(self.model.languages)))
 
     def _row(self, word: str) -> int:
-        row = self.rows.get(word)
-        if row is None:
-            row = self.rows[word] = len(self.rows)
-            if row == len(self.vectors):
-                self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
-            known = self.model.words.get(word)
-            self.vectors[row] = self.model.unseen(word) if known is None else self.model.logs[known]
+        row = len(self.rows)
+        if row == len(self.vectors):
+            self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
+        known = self.model.words.get(word)
+        self.vectors[row] = self._unseen(word) if known is None else self.logs[known]
         return row
 
+    def _unseen(self, word: str) -> np.ndarray:
+        """Score of an unknown word: the mean over positions of the longest known run there."""
+        marked, longest = f"^{word}$", self.longest
+        rows = [longest[marked[at : at + RUN]] for at in range(len(marked) - 1)]
+        return self.logs.take(rows, 0).sum(0) / len(marked)
+
     def __call__(self, text: str | None) -> tuple[str, float]:
         found = letters((text or "").lower())
         if not found or not self.model.languages:
             return UNKNOWN, 0.0
         if len(self.rows) > self.LIMIT:
             self._clear()
-        rows = np.fromiter(map(self._row, found), np.int64, len(found))
+        rows = np.fromiter(map(self.rows.__getitem__, found), np.int64, len(found))
         total = self.vectors[rows].sum(0)
         odds = np.exp(total - total.max())
         best = int(np.argmax(odds))
