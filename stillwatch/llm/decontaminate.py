@@ -1,77 +1,83 @@
 """Benchmark passages in documents, found through an embedding of edit distance.
 
-A document window and a benchmark item that start at the same word are read by the same random
-walk (CGK): at every step the walk writes the byte it stands on and moves on or stays, as a random
-table says for that step and byte. After an insertion or deletion two walks soon meet again, so few
-edits leave few steps that differ. A hash of a random sample of steps is therefore equal for
-similar windows with good probability; several walks, and all the windows of an item, repeat the
-trial until few passages are missed. Windows reach as far as the item, and are cheap because only
-the first steps are sampled.
-
-Windows start at words whose first letters fall in a table of ``SLOTS`` bits; every item has at
-least ``ANCHORS`` such words if it has so many at all. A fixed-size filter of the items' hashes
-keeps windows that match nothing out of the shuffle. The passages around matches are then verified
-by exact edit distance: an item is found where a part of the document is within ``EDITS`` of it.
-
+A document window and a benchmark item that start alike are read by the same random walk (CGK): at
+every step the walk stands on a byte and moves on or stays, as a random table says for that step
+and byte. After an insertion or deletion two walks soon meet again. A hash of a random sample of
+steps is therefore equal for similar windows with good probability. Walks start at every byte of
+documents and items, so texts need no spaces between words, and an item is found if any of its
+windows outlives the edits. Windows are short because one that spans an item with a fifth of its
+bytes edited would hardly ever outlive them.
+
+Items around whose windows a document agrees are then compared in full: an item is found where a
+part of the document is within ``EDITS`` of it. Most chance matches go by a lower bound, the sum of
+the edits that the item's pieces of up to 64 bytes need by themselves; exact edit distance decides
+the rest.
+
+Items are held in memory in groups of about ``GROUP`` bytes; documents are read once for each group.
 Texts are compared in lower case with runs of white space as one space, in UTF-8 bytes. Items of
 fewer than ``LEAST`` bytes cannot be told from chance and are not searched; null texts match nothing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.llm.storage import stored
-from stillwatch.llm.words import mix
 
 #: Edits allowed, as a share of the item's length.
 EDITS = 0.2
 LEAST = 24
-SLOTS = 1 << 12
-ANCHORS = 8
-#: Steps of each walk and how many of them are sampled.
-STEPS, SAMPLED = (40, 48, 56), 20
-FILTER_BITS = 1 << 24
+#: For each walk its steps, how many of them are sampled and the items it serves, by their most
+#: bytes: short items have few windows, so theirs must be shorter to outlive as many edits.
+WALKS = ((32, 20, 1 << 30), (32, 20, 1 << 30), (22, 14, 128), (22, 14, 128))
+#: Bytes of items searched for at once, of text searched at once and walked through at once.
+GROUP, SLICE, BLOCK = 1 << 21, 1 << 21, 1 << 14
+FILTER_BITS = 23
+PIECE = 64
 PAD = bytes(64)
-#: Bytes of text walked through at once.
-SLICE = 1 << 21
 
-_rng = np.random.default_rng(11)
+_rng = np.random.default_rng(12)
 _WALKS = [
-    (_rng.integers(0, 2, (steps, 256), dtype=np.int32), set(_rng.choice(steps, SAMPLED, replace=False).tolist()))
-    for steps in STEPS
+    (
+        _rng.integers(-(2**31), 2**31, 256, dtype=np.int32),
+        _rng.integers(0, 2**32, 256, dtype=np.uint32),
+        _rng.permutation(steps) < sampled,
+    )
+    for steps, sampled, _ in WALKS
 ]
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint32(0x9E3779B1)
 
 
 def normalised(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode().split())
 
 
-def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places where words start in padded text, and the slots of their first four bytes."""
-    space = (data == 32) | (data == 0)
-    at = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    first = data[at].astype(np.uint32)
-    for k in (1, 2, 3):
-        first = first * np.uint32(257) + data[at + k]
-    return at, (first * np.uint32(2654435761)) >> np.uint32(20)
+def walk(data: np.ndarray, number: int) -> np.ndarray:
+    """Hashes of the sampled steps of one walk from every byte of ``data``.
 
-
-def walk(data: np.ndarray, at: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the sampled steps of one walk from every place ``at``, and where the walks end."""
-    moves, sampled = _WALKS[number]
-    place = at.copy()
-    key = np.full(len(at), number + 1, np.uint64)
-    for step, move in enumerate(moves):
-        letter = data[place]
-        if step in sampled:
-            key = key * _FACTOR + letter
-        place += move[letter]
-    return mix(key), place
+    Steps are taken from the last to the first, for all starts at once: what a walk reads from a
+    step on depends only on where it stands.
+    """
+    table, codes, sampled = _WALKS[number]
+    moves, letters = table[data], codes[data]
+    key = np.zeros(len(data) + 1, np.uint32)
+    here, change, move = key[:-1], np.empty(len(data), np.uint32), np.empty(len(data), np.int32)
+    for step in reversed(range(len(sampled))):
+        np.left_shift(moves, 31 - step, out=move)
+        np.right_shift(move, 31, out=move)  # all bits set where the walk moves on
+        np.bitwise_xor(here, key[1:], out=change)
+        np.bitwise_and(change, move.view(np.uint32), out=change)
+        np.bitwise_xor(here, change, out=here)
+        if sampled[step]:
+            np.multiply(here, _FACTOR, out=here)
+            np.add(here, letters, out=here)
+    return here
 
 
 def least_edits(item: bytes, text: bytes) -> int:
@@ -94,131 +100,160 @@ def least_edits(item: bytes, text: bytes) -> int:
     return best
 
 
-def _item_words(batches):
-    for batch in batches:
-        slots = []
-        for text in map(normalised, batch.column("text").to_pylist()):
-            if len(text) >= LEAST:
-                at, own = word_starts(np.frombuffer(b" " + text + PAD, np.uint8))
-                own = np.unique(own[at <= len(text) - LEAST // 2])[:ANCHORS]
-                slots += own.tolist()
-        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32())], names=["slot"])
-
-
-def _item_windows(anchors: np.ndarray):
-    def work(batches):
-        for batch in batches:
-            ids, keys, offsets = [], [], []
-            for k, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                text = normalised(text)
-                if len(text) < LEAST:
-                    continue
-                data = np.frombuffer(b" " + text + PAD, np.uint8)
-                at, slots = word_starts(data)
-                at = at[anchors[slots]]
-                for number in range(len(STEPS)):
-                    key, end = walk(data, at, number)
-                    inside = end <= len(text) + 1
-                    ids += [k] * int(inside.sum())
-                    keys += key[inside].view(np.int64).tolist()
-                    offsets += at[inside].tolist()
-            columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(offsets, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["item_id", "key", "offset"])
-
-    return work
+@dataclass
+class Items:
+    """A group of items with the hashes of their windows and the letters of their pieces."""
+
+    ids: list[int]
+    texts: list[bytes]
+    sizes: np.ndarray
+    #: For each walk: a bit for every hash there may be, the hashes in order, their items and offsets.
+    windows: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    #: First piece of each item; for each piece its offset, its length and, by letter, where that stands.
+    first: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+    letters: np.ndarray
+
+
+def prepared(rows: list[tuple[int, str]]) -> Items:
+    """Items (id and text) made ready for the search; those that are too short are left out."""
+    found = [(k, text) for k, text in ((k, normalised(t)) for k, t in rows) if len(text) >= LEAST]
+    texts = [text for _, text in found]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    item = np.repeat(np.arange(len(texts), dtype=np.int32), sizes + len(PAD))
+    offset = np.arange(len(item)) - np.repeat(np.cumsum(sizes + len(PAD)) - sizes - len(PAD), sizes + len(PAD))
+    # What a window reads beyond its item depends on the bytes that follow.
+    one, two = (np.frombuffer(b"".join(t + fill * len(PAD) for t in texts), np.uint8) for fill in (b"\0", b"\1"))
+    windows = []
+    for number, (_, _, most) in enumerate(WALKS):
+        keys = walk(one, number)
+        inside = np.flatnonzero((keys == walk(two, number)) & (offset < sizes[item]) & (sizes[item] <= most))
+        inside = inside[np.argsort(keys[inside], kind="stable")]
+        seen = np.zeros(1 << FILTER_BITS, bool)
+        seen[keys[inside] >> np.uint32(32 - FILTER_BITS)] = True
+        windows.append((np.packbits(seen, bitorder="little"), keys[inside], item[inside], offset[inside].astype(np.int32)))
+    bounds = [np.linspace(0, n, -(-n // PIECE) + 1).astype(int) for n in sizes.tolist()]
+    first = np.cumsum([0] + [len(b) - 1 for b in bounds])
+    offsets = np.concatenate([b[:-1] for b in bounds] or [np.empty(0, int)])
+    lengths = np.concatenate([np.diff(b) for b in bounds] or [np.empty(0, int)])
+    letters = np.zeros((len(offsets), 256), np.uint64)
+    for k, text in enumerate(texts):
+        for piece in range(first[k], first[k + 1]):
+            unused = PIECE - int(lengths[piece])
+            letters[piece] = (1 << unused) - 1  # pieces fill the high bits; the others match anything
+            for bit, c in enumerate(text[offsets[piece] : offsets[piece] + lengths[piece]], unused):
+                letters[piece, c] |= np.uint64(1 << bit)
+    return Items([k for k, _ in found], texts, sizes, windows, first, offsets, lengths, letters)
+
+
+def _piece_edits(items: Items, piece: np.ndarray, data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Edit distance between each piece and the nearest part of ``data`` between two places.
+
+    These are Myers' bit vectors for many pieces at once. ``data`` holds 0 at every ``high``.
+    """
+    one, top = np.uint64(1), np.uint64(PIECE - 1)
+    letters, row = items.letters.ravel(), piece * 256
+    edits = items.lengths[piece].astype(np.int64)
+    up = ~np.uint64(0) << (PIECE - edits).astype(np.uint64)
+    down, best = np.zeros(len(piece), np.uint64), edits.copy()
+    for step in range(int((high - low).max(initial=0))):
+        same = letters[row + data[np.minimum(low + step, high)]]
+        vertical = same | down
+        across = (((same & up) + up) ^ up) | same
+        more, fewer = down | ~(across | up), up & across
+        edits += (more >> top).view(np.int64)
+        edits -= (fewer >> top).view(np.int64)
+        more <<= one
+        fewer <<= one
+        up, down = fewer | ~(vertical | more), more & vertical
+        np.minimum(best, edits, out=best)
+    return best
 
 
-def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    last = np.uint64(FILTER_BITS - 1)
-    return keys & last, (keys >> np.uint64(24)) & last
-
-
-def _regions(anchors: np.ndarray, seen: np.ndarray, reach: int):
-    """Parts of documents around windows whose hashes may be an item's."""
-
-    def has(bit: np.ndarray) -> np.ndarray:
-        return (seen[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def searched(texts: list[bytes], marks: list[int]):
-        data = np.frombuffer(b"".join(b" " + t + PAD for t in texts), np.uint8)
-        starts = np.cumsum([0] + [len(t) + 1 + len(PAD) for t in texts])
-        at, slots = word_starts(data)
-        at = at[anchors[slots]]
-        places, keys = [], []
-        for number in range(len(STEPS)):
-            key, _ = walk(data, at, number)
-            one, two = _bits(key)
-            hit = np.flatnonzero(has(one))
-            hit = hit[has(two[hit])]
-            places.append(at[hit])
-            keys.append(key[hit].view(np.int64))
-        place, key = np.concatenate(places), np.concatenate(keys)
-        order = np.argsort(place, kind="stable")
-        place, key = place[order], key[order]
+def _near(items: Items, data: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Which items may be within ``EDITS`` of a part that starts from ``start`` to ``start + width``."""
+    left = np.arange(len(item))
+    edits = np.zeros(len(item), np.int64)
+    for turn in range(int(np.diff(items.first).max(initial=0))):
+        more = items.first[item[left]] + turn < items.first[item[left] + 1]
+        own = left[more]
+        piece, slack = items.first[item[own]] + turn, width[own]
+        low = start[own] + items.offsets[piece] - slack
+        high = np.minimum(low + items.lengths[piece] + 3 * slack, end[own])
+        edits[own] += _piece_edits(items, piece, data, np.minimum(np.maximum(low, begin[own]), high), high)
+        left = left[edits[left] <= EDITS * items.sizes[item[left]]]
+    return left
+
+
+def _windows(items: Items, number: int, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``data`` from which a walk may have an item's hash, and their hashes."""
+    seen, steps, places, keys = items.windows[number][0], WALKS[number][0], [], []
+    for at in range(0, len(data), BLOCK):
+        key = walk(data[at : at + BLOCK + steps], number)[:BLOCK]
+        slot = key >> np.uint32(32 - FILTER_BITS)
+        hit = np.flatnonzero(seen[slot >> np.uint32(3)] >> (slot & np.uint32(7)).astype(np.uint8) & np.uint8(1))
+        places.append(at + hit)
+        keys.append(key[hit])
+    return np.concatenate(places), np.concatenate(keys)
+
+
+def search(items: Items, texts: list[bytes]) -> list[tuple[int, int, int]]:
+    """Numbers of a text and of an item found in it, with the fewest edits between them."""
+    data = np.frombuffer(b"".join(t + PAD for t in texts), np.uint8)
+    starts = np.cumsum([0] + [len(t) + len(PAD) for t in texts])
+    width = (items.sizes * EDITS).astype(np.int64) + 1
+    found = []
+    for number, (_, keys, owners, offsets) in enumerate(items.windows):
+        if not len(keys):
+            continue
+        place, own = _windows(items, number, data)
+        low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+        n = high - low
+        window = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        place, item = np.repeat(place, n), owners[window].astype(np.int64)
         text = np.searchsorted(starts, place, "right") - 1
-        # Matches of one text whose surroundings overlap share a region.
-        new = np.ones(len(place), bool)
-        new[1:] = (text[1:] != text[:-1]) | (place[1:] - place[:-1] > 2 * reach)
-        bounds = [*np.flatnonzero(new), len(place)]
-        for s, e in zip(bounds[:-1], bounds[1:], strict=True):
-            start = max(starts[text[s]], place[s] - reach)
-            end = min(starts[text[s] + 1] - len(PAD), place[e - 1] + reach)
-            yield marks[text[s]], data[start:end].tobytes(), key[s:e], (place[s:e] - start).astype(np.int32)
-
+        # Starts that lie close together are looked at once.
+        cell = (place - offsets[window] - starts[text] + (1 << 30)) // width[item]
+        found.append(np.stack([text, item, cell]))
+    text, item, cell = np.unique(np.concatenate(found, 1), axis=1) if found else np.empty((3, 0), int)
+    start = starts[text] + cell * width[item] - (1 << 30)
+    begin, end = starts[text], starts[text + 1] - len(PAD)
+    best: dict[tuple[int, int], int] = {}
+    for at in range(0, len(text), 1 << 13):
+        part = slice(at, at + (1 << 13))
+        for k in (at + _near(items, data, begin[part], end[part], item[part], start[part], width[item[part]])).tolist():
+            own, slack = items.texts[item[k]], width[item[k]]
+            region = data[max(start[k] - slack, begin[k]) : max(min(start[k] + len(own) + 2 * slack, end[k]), begin[k])].tobytes()
+            edits = 0 if own in region else least_edits(own, region)
+            if edits <= EDITS * len(own):
+                pair = int(text[k]), int(item[k])
+                best[pair] = min(edits, best.get(pair, edits))
+    return [(*pair, edits) for pair, edits in best.items()]
+
+
+def _searched(shared):
     def work(batches):
+        items = shared.value
         for batch in batches:
-            docs, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            found, held, marks, size = [], [], [], 0
-            for k in range(len(docs)):
+            docs, hashes, texts = batch.column("doc_id"), batch.column("text_hash"), batch.column("text")
+            found, held, first, size = [], [], 0, 0
+            for k in range(len(texts)):
                 held.append(normalised(texts[k].as_py()))
-                marks.append(k)
                 size += len(held[-1]) + len(PAD)
-                if size >= SLICE or k == len(docs) - 1:
-                    found += searched(held, marks)
-                    held, marks, size = [], [], 0
-            own = batch.column("text_hash").to_pylist()
-            columns = [[docs[f[0]] for f in found], [own[f[0]] for f in found], *([f[k] for f in found] for k in (1, 2, 3))]
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                if size >= SLICE or k == len(texts) - 1:
+                    found += [(first + text, item, edits) for text, item, edits in search(items, held)]
+                    held, first, size = [], k + 1, 0
+            rows = pa.array([f[0] for f in found], pa.int64())
+            own = [pa.array([items.ids[f[1]] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.int32())]
+            sizes = pa.array([len(items.texts[f[1]]) for f in found], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                names=["doc_id", "text_hash", "region", "keys", "places"],
+                [docs.take(rows), hashes.take(rows), *own, sizes], names=["doc_id", "text_hash", "item_id", "edits", "item_bytes"]
             )
 
     return work
 
 
-def nearest(item: bytes, region: bytes, starts: list[int]) -> int:
-    """Fewest edits between ``item`` and the parts of ``region`` where it may start at ``starts``."""
-    if item in region:
-        return 0
-    slack = int(len(item) * EDITS) + 1
-    best, end = len(item), -1
-    parts: list[list[int]] = []
-    for start in sorted(set(starts)):
-        low, high = max(start - slack, 0), max(start, 0) + len(item) + slack
-        if parts and low <= end:
-            parts[-1][1] = high
-        else:
-            parts.append([low, high])
-        end = high
-    return min([best, *(least_edits(item, region[low:high]) for low, high in parts)])
-
-
-def _verified(batches):
-    for batch in batches:
-        edits, sizes = [], []
-        columns = [batch.column(c).to_pylist() for c in ("text", "region", "starts")]
-        for text, region, starts in zip(*columns, strict=True):
-            item = normalised(text)
-            sizes.append(len(item))
-            edits.append(nearest(item, region, starts))
-        columns = [batch.column(c) for c in ("doc_id", "text_hash", "item_id")]
-        yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(edits, pa.int32()), pa.array(sizes, pa.int32())],
-            names=["doc_id", "text_hash", "item_id", "edits", "item_bytes"],
-        )
-
-
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Items of ``items`` (``item_id``, ``text``) in whole texts of ``docs`` (``doc_id``, ``text``).
 
@@ -226,43 +261,18 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     document's text, for rows without an id of their own), ``item_id``, ``edits`` (the fewest
     between the item and a part of the text) and ``item_bytes``.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    anchors = np.zeros(SLOTS, bool)
-    slots = items.mapInArrow(_item_words, "slot int").distinct().collect()  # SLOTS rows at most
-    anchors[[r["slot"] for r in slots]] = True
-    windows = stored(items.mapInArrow(_item_windows(anchors), "item_id long, key long, offset int"), "passages")
-
-    bits = windows.select(F.explode(F.array(F.col("key"), F.shiftright("key", 24))).alias("bit"))
-    bits = bits.select(F.col("bit").bitwiseAND(FILTER_BITS - 1).alias("bit"))
-    filled = bits.groupBy((F.col("bit") / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")
-    )
-    seen = np.zeros(FILTER_BITS // 64, np.int64)
-    for r in filled.collect():  # of fixed size, however many items there are
-        seen[r["word"]] = r["bits"]
-    longest = items.agg(F.max(F.octet_length(F.lower("text")))).first()[0] or 0
-
-    shared = spark.sparkContext.broadcast((anchors, seen.view(np.uint64)))
-    reach = int(longest * (1 + EDITS)) + 1
-
-    def regions(batches):
-        yield from _regions(*shared.value, reach)(batches)
-
-    found = docs.where("text is not null").mapInArrow(regions, "doc_id long, text_hash long, region binary, keys array<long>, places array<int>")
-    pairs = (
-        found.select("doc_id", "text_hash", "region", F.explode(F.arrays_zip("keys", "places")).alias("hit"))
-        .select("doc_id", "text_hash", "region", F.col("hit.keys").alias("key"), F.col("hit.places").alias("place"))
-        .join(windows, "key")
-        .groupBy("doc_id", "text_hash", "item_id", F.xxhash64("region").alias("region_hash"))
-        .agg(F.first("region").alias("region"), F.collect_set(F.col("place") - F.col("offset")).alias("starts"))
-    )
-    checked = pairs.join(items, "item_id").mapInArrow(
-        _verified, "doc_id long, text_hash long, item_id long, edits int, item_bytes int"
-    )
+    docs = docs.where("text is not null")
+    groups = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // GROUP)
+    found = []
+    for k in range(groups):
+        group = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == k).collect()  # about GROUP bytes
+        shared = context.broadcast(prepared([(r["item_id"], r["text"]) for r in group]))
+        found.append(docs.mapInArrow(_searched(shared), "doc_id long, text_hash long, item_id long, edits int, item_bytes int"))
     return (
-        checked.where(F.col("edits") <= EDITS * F.col("item_bytes"))
+        reduce(DataFrame.union, found)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.min("edits").alias("edits"), F.first("item_bytes").alias("item_bytes"))
     )
