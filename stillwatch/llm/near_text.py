@@ -87,8 +87,8 @@ def _sketch(batches):
         flat = pa.array(np.concatenate(bands) if bands else np.empty(0, np.int64))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * BANDS), flat)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), lists, pa.array(sketches, pa.binary())],
-            names=["doc_id", "node", "n_shingles", "bands", "sketch"],
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), lists, pa.array(sketches, pa.binary())],
+            names=["doc_id", "text_hash", "node", "n_shingles", "bands", "sketch"],
         )
 
 
@@ -141,16 +141,11 @@ def _shingled(batches):
         yield out.filter(pa.array(own, pa.bool_()))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Class and links of every text of ``docs`` (``doc_id`` long, ``text`` string).
-
-    Returns one row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest id that links or
-    equal sets reach, itself included), ``n_links`` (other classes of equal sets linked directly)
-    and ``kept`` (whether the row holds its class's smallest id).
-    """
+def _classes(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with ``node`` (the row's shingle set) and ``text_hash`` for ids that repeat."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = stored(
-        docs.mapInArrow(_sketch, "doc_id long, node long, n_shingles int, bands array<long>, sketch binary"), "near-text"
+        docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch, "doc_id long, text_hash long, node long, n_shingles int, bands array<long>, sketch binary"), "near-text"
     )
     firsts = (
         sketched.where("doc_id is not null and node is not null")
@@ -172,28 +167,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = components(links.select("node", "root")).join(counts, "node").join(firsts, "node")
-    ids = classes.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    found = classes.join(ids, "component").select("node", "class_id", "n_links")
+    ids = classes.groupBy("component").agg(F.min(F.struct("first_id", "node")).alias("lead"))
+    found = classes.join(ids, "component").select("node", F.col("lead.first_id").alias("class_id"), F.col("lead.node").alias("lead"), "n_links")
     labels = firsts.join(found, "node", "left").select(
-        "node", F.coalesce("class_id", "first_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "node",
+        F.coalesce("class_id", "first_id").alias("class_id"),
+        F.coalesce("lead", "node").alias("lead"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
-    out = sketched.select("doc_id", "node").join(labels, "node", "left")
+    out = sketched.select("doc_id", "text_hash", "node").join(labels, "node", "left")
     return out.select(
         "doc_id",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce(F.col("doc_id") == F.coalesce("class_id", "doc_id"), F.lit(True)).alias("kept"),
+        F.when(F.col("doc_id").isNull() | F.col("node").isNull(), True)
+        .otherwise((F.col("doc_id") == F.col("class_id")) & (F.col("node") == F.col("lead")))
+        .alias("kept"),
+        "node",
+        "text_hash",
     )
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Class and links of every text of ``docs`` (``doc_id`` long, ``text`` string).
+
+    Returns one row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest id that links or
+    equal sets reach, itself included), ``n_links`` (other classes of equal sets linked directly)
+    and ``kept`` (whether the row holds its class's smallest id; if different texts of the class
+    share that id, only one of them is kept).
+    """
+    return _classes(docs).drop("node", "text_hash")
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id which stays are reduced to one row; rows whose id is null stay.
+    Different texts that share an id are documents of their own. Rows that repeat both id and text
+    are reduced to one row; rows whose id is null stay.
     """
-    kept = stored(near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("n")), "near-text")
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("n").alias("_n"))
-    same = docs["doc_id"] == kept["_id"]
+    kept = _classes(docs).where("kept and doc_id is not null").groupBy("doc_id", "node", "text_hash").agg(F.count("*").alias("n"))
+    kept = kept.groupBy("doc_id", F.coalesce("node", "text_hash").alias("own")).agg(F.min(F.struct("text_hash", "n")).alias("row"))
+    kept = stored(kept.select(F.col("doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), F.col("row.n").alias("_n")), "near-text")
+    text_hash = F.xxhash64(docs["text"].cast("string"))
+    same = (docs["doc_id"] == kept["_id"]) & (text_hash == kept["_hash"])
     once = docs.join(kept.where("_n = 1"), same, "left_semi")
-    again = docs.join(kept.where("_n > 1"), same, "left_semi").dropDuplicates(["doc_id"])
-    return once.union(again).union(docs.where("doc_id is null"))
+    again = docs.join(kept.where("_n > 1"), same, "left_semi").withColumn("_hash", text_hash)
+    return once.union(again.dropDuplicates(["doc_id", "_hash"]).drop("_hash")).union(docs.where("doc_id is null"))
