@@ -33,9 +33,15 @@ from stillwatch.llm.words import Cache, digest
 #: Common given names by script and gender; a name is exchanged for another of its own list.
 GIVEN_NAMES = {
     "latin female": "Alice Amelia Anna Camille Carmen Charlotte Claire Clara Elena Elizabeth Emily Emma Hannah Ines Isabel "
-    "Jane Jennifer Julia Karen Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sophie Susan",
+    "Jane Jennifer Julia Karen Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sophie Susan "
+    "Amanda Amy Ana Anne Barbara Beatriz Birgit Brigitte Catherine Céline Christine Cristina Deborah Dolores Eva Françoise "
+    "Gabriele Helen Helga Isabelle Jessica Josefa Juliette Karin Katharina Kimberly Lena Lisa Margaret Marta Martina Melissa "
+    "Monika Monique Nancy Nathalie Nicole Petra Pilar Rachel Rebecca Rosa Sabine Sandra Sharon Sofia Stephanie Sylvie Teresa Ursula Valérie",
     "latin male": "Andreas Antonio Carlos Charles Daniel David Felix Hans Henry Jack James Jean John Jorge Jose Juan Klaus "
-    "Louis Lukas Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas Walter William",
+    "Louis Lukas Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas Walter William "
+    "Alain Alejandro Alexander Andrew Anthony Antoine Benjamin Bernard Bernd Brian Christian Christopher Diego Donald Edward Eric "
+    "Fernando Francisco François Frank George Georg Gérard Günter Heinz Helmut Jacques Javier Jeffrey Joseph José Joshua Jürgen "
+    "Kenneth Kevin Luis Manuel Markus Martin Matthew Matthias Michel Nicolas Pablo Pedro Philippe Rafael Ronald Sebastian Sergio Steven Timothy Uwe Wolfgang",
     "cyrillic female": "Анна Валентина Вера Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна",
     "cyrillic male": "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий",
 }
@@ -55,13 +61,19 @@ EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 #: Forms of numbers from the most to the least special; separators hold a form together.
 NUMBER = re.compile(
     r"(?<![\w.+-])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]\d{2,8}){1,4}|\+\d{8,15}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
+    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]\d{2,8}){1,4}|\+\d{8,15}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]\d{2,4}){3,5}"  # +33 6 12 34 56 78
+    r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"  # 06 12 34 56 78
+    r"|(?=(?:[ ()/-]{0,2}\d){8})(?:\(0\d{2,5}\) ?|0\d{2,5}[ /-])\d{2,8}(?:[ -]\d{2,5}){0,3}"  # 020 7946 0958, 030/1234567
+    r"|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})|9\d \d{3}(?: \d\d){2})"  # 612 345 678, 91 123 45 67
     r"|(?P<card>\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})"
     r"|(?P<number>\d{3}-\d{2}-\d{4}|\d{7,12}))(?![\w-]|\.\d)"
 )
 SECRET = re.compile(r"(?:[Pp]assword|PASSWORD|[Pp]asswd|[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Aa]pi[_-]?[Kk]ey|API_KEY)\s*[=:]\s*[\"']?([^\s\"',;]{6,})")
 ACCESS_KEY = re.compile(r"\bA(?:KIA|SIA)([0-9A-Z]{16})\b")
-NAME = re.compile(rf"\b(?:({'|'.join(TITLES.split())})\.? )?({_CAPITAL})(?: ({_CAPITAL}))?")
+#: Looked for at every capitalised word, as any of them may stand before a name.
+NAME = re.compile(rf"\b(?=[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω])(?=(?:({'|'.join(TITLES.split())})\.? )?({_CAPITAL})(?: ({_CAPITAL}))?)")
+_TITLES = set(TITLES.split())
 _LISTED = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
 
 
@@ -183,6 +195,8 @@ class Surrogates:
         names: dict[str, str] = {}
         for m in NAME.finditer(text):
             title, first, second = m.groups()
+            if first in _TITLES:
+                continue
             if title:
                 names |= {first: "given name" if first.title() in _LISTED else "surname"} | ({second: "surname"} if second else {})
             elif second and first.title() in _LISTED:
