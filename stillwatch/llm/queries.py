@@ -6,12 +6,13 @@ read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwatch.llm import backoff_lm, cap_filters, decontaminate, language_id, near_text, packing, piece_transducer, surrogates, toxicity, warc_records
+from stillwatch.llm import backoff_lm, cap_filters, decontaminate, language_id, near_text, packing, piece_transducer, surrogates, token_alignment, toxicity, warc_records
 from stillwatch.llm.storage import read, stored
 from stillwatch.session import run_folder
 
@@ -111,3 +112,13 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for the personal data in its text."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.pseudonymised(docs, surrogates.distinct_key(docs, SURROGATE_KEY))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokens of every document correspond, with a digest of its groups."""
+
+    def digest(groups: str) -> str:
+        return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+
+    docs = read(spark, tables_dir, "documents")
+    return token_alignment.align(docs, token_alignment.load(), digest).withColumnRenamed("groups", "groups_sha256")
