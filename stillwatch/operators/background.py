@@ -1,16 +1,17 @@
 """Batch background subtraction, parallel within one camera.
 
-A camera's frames are cut into chunks of ``chunk_len`` frame numbers. A
-chunk needs only three things to be processed on its own: its frames, the
-number of the camera's frames before it (for the warm-up rule), and the last
-``n_samples`` history samples before it. Those come from small key-only
-tables, so one busy camera spreads over many tasks, and the pixel data is
-shuffled once, to its chunk, with sample frames copied to the few later
-chunks that use them.
-
-The chunk function runs in ``cogroup(...).applyInArrow``; it prepares the
-frames itself, so the shuffle moves stored frames rather than the larger
-working frames.
+A camera's frames are cut into chunks of ``chunk_len`` frames. A chunk needs
+only three things to be processed on its own: its frames, the number of the
+camera's frames before it (for the warm-up rule), and the last ``n_samples``
+history samples before it. Which frames a chunk needs is worked out on frame
+keys alone, as a small table of routes: for each camera and range of frame
+numbers, the chunks that use frames of that range. Frames find their chunks
+through it in one scan, by broadcast while the table is small, and are shuffled
+once, to their chunk; sample frames are copied to the few later chunks that
+use them.
+
+The chunk function runs in ``applyInArrow``; it prepares the frames itself, so
+the shuffle moves stored frames rather than the larger working frames.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stillwatch.functions.arrow import binary_values, int_lists, pack_binary
+from stillwatch.functions.background import is_sample
 from stillwatch.functions.motion_kernel import STACK_ROWS, RawFrame, mask_contours, mask_counts, new_model, prepare
+from stillwatch.functions.packing import pack, unpack
 from stillwatch.operators.sequence import with_position, with_sum_before
 from stillwatch.params import MotionParams
 from stillwatch.session import run_folder, ship_package
@@ -73,20 +76,8 @@ ACTIVITY_SCHEMA = T.StructType(
 )
 SCHEMAS = {"mask": MASK_SCHEMA, "counts": COUNTS_SCHEMA, "contours": CONTOURS_SCHEMA, "activity": ACTIVITY_SCHEMA}
 
-HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("camera_id", T.LongType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("frame_no", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("channels", T.IntegerType()),
-        T.StructField("data", T.BinaryType()),
-        T.StructField("working", T.BooleanType()),
-    ]
-)
+#: Frame numbers in one range of the routes table.
+RANGE = 1024
 
 
 def sample_plan(keys: DataFrame, params: MotionParams, prior_counts: DataFrame | None = None):
@@ -139,14 +130,40 @@ def history_pairs(chunks: DataFrame, params: MotionParams) -> DataFrame:
     )
 
 
-def first_per_frame(table: pa.Table) -> pa.Table:
-    """One row per frame_no, chosen as the clean frame: earliest ts (nulls last), then smallest data."""
+def routes(keys: DataFrame, params: MotionParams, seen: DataFrame | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    """Which chunks use the frames of each range of ``RANGE`` frame numbers of a camera.
+
+    One row per (camera_id, range, chunk), with the position ``offset`` of the chunk's first frame, its
+    frame numbers ``own``, those of its history samples ``history``, and ``first_slot``, the first sample of
+    a saved model that it uses (null when it uses none). ``wanted`` (camera_id, frame_no) leaves
+    only the chunks that hold one of these frames.
+    """
+    keyed, chunks, samples = sample_plan(keys, params, seen)
+    if wanted is not None:
+        kept = keyed.join(wanted, ["camera_id", "frame_no"], "left_semi").select("camera_id", "chunk").distinct()
+        chunks = chunks.join(kept, ["camera_id", "chunk"], "left_semi")
+    own = keyed.groupBy("camera_id", "chunk").agg(F.collect_list("frame_no").alias("own"))
+    history = history_pairs(chunks, params).join(samples.drop("chunk"), ["camera_id", "sidx"])
+    history = history.groupBy("camera_id", "chunk").agg(F.collect_list("frame_no").alias("history"))
+    plan = chunks.join(own, ["camera_id", "chunk"]).join(history, ["camera_id", "chunk"], "left")
+    first = F.greatest(F.col("s_before") - params.n_samples, F.lit(0))
+    plan = plan.select(
+        "camera_id",
+        "chunk",
+        F.col("offset").cast("long").alias("offset"),
+        "own",
+        F.coalesce("history", F.array().cast("array<long>")).alias("history"),
+        F.when(first < F.col("prior_samples"), first).alias("first_slot"),
+    )
+    ranges = F.array_distinct(F.transform(F.concat("own", "history"), lambda n: F.floor(n / RANGE)))
+    return plan.withColumn("range", F.explode(ranges))
+
+
+def first_per_frame(table: pa.Table, first_by: tuple[str, ...] = ("ts",)) -> pa.Table:
+    """One row per frame_no: the first by ``first_by`` (nulls last), then by data; by default the clean frame."""
     if table.num_rows == 0:
         return table
-    order = [("frame_no", "ascending")]
-    if "ts" in table.column_names:
-        order.append(("ts", "ascending"))
-    order.append(("data", "ascending"))
+    order = [(name, "ascending") for name in ("frame_no", *first_by, "data")]
     idx = pc.sort_indices(table, sort_keys=order, null_placement="at_end")
     table = table.take(idx)
     fnos = table.column("frame_no").to_numpy(zero_copy_only=False)
@@ -155,50 +172,46 @@ def first_per_frame(table: pa.Table) -> pa.Table:
     return table.filter(pa.array(keep))
 
 
-def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
-    schema = SCHEMAS[mode]
+def _raw_frames(table: pa.Table) -> list[RawFrame]:
+    hs, ws, cs, fnos = (table.column(c).to_pylist() for c in ("height", "width", "channels", "frame_no"))
+    return [RawFrame(*row) for row in zip(fnos, hs, ws, cs, binary_values(table.column("data")), strict=True)]
+
+
+def _history(table: pa.Table, params: MotionParams, first_by: tuple[str, ...]) -> list[np.ndarray]:
+    """Working frames of a chunk's history samples, oldest first; those of a saved model are working frames already."""
+    saved = table.filter(pc.is_valid(table.column("codec")))
+    raw = _raw_frames(first_per_frame(table.filter(pc.is_null(table.column("codec"))), first_by))
+    hist = list(zip([f.frame_no for f in raw], prepare(raw, params), strict=True))
+    for f, codec in zip(_raw_frames(saved), saved.column("codec").to_pylist(), strict=True):
+        hist.append((f.frame_no, np.frombuffer(unpack(f.data, codec), dtype=np.uint8).reshape(f.height, f.width)))
+    hist.sort(key=lambda t: t[0])
+    return [w for _, w in hist][-params.n_samples :]
+
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_only: bool, first_by: tuple[str, ...]):
+    empty = schema_empty(schema)
+    copied = [f.name for f in schema.fields if f.name not in ("is_warmup", "contours_xy", "sample")] if mode == "contours" else []
+
+    def run(table: pa.Table) -> pa.Table:
+        left = first_per_frame(table.filter(table.column("is_own")), first_by)
         if left.num_rows == 0:
-            return schema_empty(schema)
-        left = first_per_frame(left)
-        camera = left.column("camera_id")[0].as_py()
-        offset = 0
-        hist: list = []
-        if right.num_rows:
-            headers = right.filter(pc.is_null(right.column("frame_no")))
-            samples = first_per_frame(right.filter(pc.is_valid(right.column("frame_no"))))
-            right = pa.concat_tables([headers, samples])
-            fnos = right.column("frame_no").to_pylist()
-            offs = right.column("offset").to_pylist()
-            hs, ws, cs = (right.column(c).to_pylist() for c in ("height", "width", "channels"))
-            work = right.column("working").to_pylist()
-            views = binary_values(right.column("data"))
-            raw = []
-            for i, fno in enumerate(fnos):
-                if fno is None:
-                    offset = offs[i] or 0
-                elif work[i]:
-                    hist.append((fno, np.frombuffer(views[i], dtype=np.uint8).reshape(hs[i], ws[i])))
-                else:
-                    raw.append(RawFrame(fno, hs[i], ws[i], cs[i], views[i]))
-            hist.extend(zip([f.frame_no for f in raw], prepare(raw, params)))
-            hist.sort(key=lambda t: t[0])
-        chunk = left.column("chunk")[0].as_py()
+            return empty
+        hist = _history(table.filter(pc.invert(table.column("is_own"))), params, first_by)
+        camera, chunk, offset = (left.column(c)[0].as_py() for c in ("camera_id", "chunk", "offset"))
         seed = (int(camera) * 1_000_003 + int(chunk)) % (2**63)
-        model = new_model(params, samples=[w for _, w in hist][-params.n_samples :], frames_seen=offset, seed=seed)
-        fnos = left.column("frame_no").to_pylist()
-        hs, ws, cs = (left.column(c).to_pylist() for c in ("height", "width", "channels"))
-        views = binary_values(left.column("data"))
-        emit = left.column("emit").to_pylist() if emit_only else [True] * len(fnos)
+        model = new_model(params, samples=hist, frames_seen=offset, seed=seed)
+        frames = _raw_frames(left)
+        emit = left.column("emit").to_pylist() if emit_only else [True] * len(frames)
         rows: dict = {name: [] for name in schema.names}
         heat_fg = heat_sh = None
         taken: list = []
-        for lo in range(0, len(fnos), STACK_ROWS):
-            part = range(lo, min(lo + STACK_ROWS, len(fnos)))
-            working = prepare([RawFrame(fnos[i], hs[i], ws[i], cs[i], views[i]) for i in part], params)
+        for lo in range(0, len(frames), STACK_ROWS):
+            part = range(lo, min(lo + STACK_ROWS, len(frames)))
+            working = prepare([frames[i] for i in part], params)
             for i, w in zip(part, working):
-                mask, warm = model.apply(w, fnos[i])
+                fno = frames[i].frame_no
+                sampled = is_sample(model.frames_seen, fno, params.k, params.stride)
+                mask, warm = model.apply(w, fno)
                 if not emit[i]:
                     continue
                 if mode == "activity":
@@ -211,7 +224,7 @@ def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
                     heat_sh += mask == 127
                     continue
                 rows["camera_id"].append(camera)
-                rows["frame_no"].append(fnos[i])
+                rows["frame_no"].append(fno)
                 rows["is_warmup"].append(warm)
                 if mode == "mask":
                     rows["height"].append(mask.shape[0])
@@ -226,10 +239,12 @@ def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
                 else:
                     cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
                     rows["contours_xy"].append(cont)
+                    if "sample" in rows:
+                        rows["sample"].append(pack(w.tobytes()) if sampled else None)
                     taken.append(i)
         if mode == "activity":
             if heat_fg is None:
-                return schema_empty(schema)
+                return empty
             ys, xs = np.nonzero(heat_fg)
             return pa.table(
                 {
@@ -242,11 +257,11 @@ def _chunk_function(params: MotionParams, mode: str, emit_only: bool):
             )
         cols = {}
         for f in schema.fields:
-            if mode == "contours" and f.name in ("ts", "height", "width", "channels", "dtype"):
+            if f.name in copied:
                 src = left.column(f.name).take(pa.array(taken, pa.int64()))
                 cols[f.name] = src.combine_chunks() if isinstance(src, pa.ChunkedArray) else src
-            elif f.name == "data":
-                cols[f.name] = pack_binary(rows["data"])
+            elif f.name in ("data", "sample"):
+                cols[f.name] = pack_binary(rows[f.name])
             elif f.name == "contours_xy":
                 cols[f.name] = int_lists(rows["contours_xy"])
             else:
@@ -289,116 +304,74 @@ def run_background(
     mode: str = "contours",
     emit: str | None = None,
     prior: DataFrame | None = None,
+    live: DataFrame | None = None,
+    first_by: tuple[str, ...] = ("ts",),
+    keep: tuple[str, ...] = (),
+    samples: bool = False,
 ) -> DataFrame:
     """Run the background model over frames and return one row per frame (or heat map cell).
 
     ``clean`` holds frame rows that pass validation; several rows of one key
-    are allowed and resolved inside each chunk by the clean-frame rule
-    (earliest ts, nulls last, then smallest data), so no separate shuffle of
-    the pixel data is needed to remove copies.
+    are allowed and resolved inside each chunk: the first by ``first_by``, then
+    by data, counts. So no separate shuffle of the pixel data is needed to
+    remove copies.
 
     ``mode`` picks the output: ``mask``, ``counts``, ``contours`` (all outer
     contours of each mask as flat x, y lists) or ``activity``. ``emit`` names
     a boolean column of ``clean``: only chunks holding such rows are
     processed and only those rows are returned, while every frame still
     counts as history. ``prior`` is a saved model (camera_id, slot,
-    frame_no, data, frames_seen) of working frames that precede ``clean``.
+    frame_no, data, frames_seen, and ``codec`` where data is compressed) of
+    working frames that precede ``clean``. ``live`` (camera_id, frame_no) names
+    the frames that count at all; by default all do. In ``contours`` mode,
+    ``keep`` names further columns to return, and with ``samples`` the column
+    ``sample`` has the compressed working frame of every history sample.
     """
     p = params
-    ship_package(clean.sparkSession)
-    cols = ["camera_id", "frame_no", "ts", "height", "width", "channels", "dtype", "data"]
-    frames = clean.select(*cols, *([emit] if emit else []))
-    if emit:
-        frames = frames.withColumnRenamed(emit, "emit")
-    prior_counts = None
+    spark = clean.sparkSession
+    ship_package(spark)
+    cols = list(dict.fromkeys(["camera_id", "frame_no", "ts", "height", "width", "channels", "dtype", "data", *first_by, *keep]))
+    frames = clean.select(*cols, *([F.col(emit).alias("emit")] if emit else []))
+    seen = None
     if prior is not None:
-        prior_counts = prior.groupBy("camera_id").agg(
+        seen = prior.groupBy("camera_id").agg(
             F.max("frames_seen").cast("long").alias("frames_seen"), F.count(F.lit(1)).cast("long").alias("prior_samples")
         )
-    keyed, chunks, _ = sample_plan(frames.select("camera_id", "frame_no").distinct(), p, prior_counts)
-    # The key tables feed several joins: write them once to the shared folder and read them back,
-    # which cuts their lineage and survives lost executors. They hold keys only. The frames
-    # themselves are re-read rather than kept: a filtered scan costs less than holding them.
-    spark = clean.sparkSession
-    keys_dir = run_folder(spark, "background-keys")
-    keyed.write.parquet(f"{keys_dir}/keyed")
-    chunks.write.parquet(f"{keys_dir}/chunks")
-    keyed = spark.read.parquet(f"{keys_dir}/keyed")
-    chunks = spark.read.parquet(f"{keys_dir}/chunks")
-    pairs = history_pairs(chunks, p)
-
-    # Each frame learns its chunk and, for samples, its sample index: one shuffle of the frames.
-    placed = keyed.select("camera_id", "frame_no", "chunk", "sidx")
-    located = frames.join(placed, ["camera_id", "frame_no"])
-    raw_hist = (
-        located.where(F.col("sidx").isNotNull())
-        .select("camera_id", "sidx", "frame_no", "ts", "height", "width", "channels", "data")
-        .join(pairs, ["camera_id", "sidx"])
-        .select(
-            "camera_id",
-            "chunk",
-            F.lit(None).cast("long").alias("offset"),
-            "frame_no",
-            "ts",
-            "height",
-            "width",
-            "channels",
-            "data",
-            F.lit(False).alias("working"),
-        )
-    )
-    header = chunks.select(
-        "camera_id",
-        "chunk",
-        F.col("offset").cast("long"),
-        F.lit(None).cast("long").alias("frame_no"),
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("int").alias("height"),
-        F.lit(None).cast("int").alias("width"),
-        F.lit(None).cast("int").alias("channels"),
-        F.lit(None).cast("binary").alias("data"),
-        F.lit(None).cast("boolean").alias("working"),
+    keys = (frames if live is None else live).select("camera_id", "frame_no").distinct()
+    wanted = frames.where("emit").select("camera_id", "frame_no") if emit else None
+    # Written to the shared folder and read back: that cuts the lineage, and Spark knows the table's
+    # size, so it is broadcast while small. The frames themselves are re-read rather than kept.
+    folder = f"{run_folder(spark, 'background-routes')}/routes"
+    planned = routes(keys, p, seen, wanted)
+    planned.write.parquet(folder)
+    planned = spark.read.schema(planned.schema).parquet(folder)
+
+    is_own = F.array_contains("own", F.col("frame_no"))
+    routed = (
+        frames.withColumn("range", F.floor(F.col("frame_no") / RANGE))
+        .join(planned, ["camera_id", "range"])
+        .where(is_own | F.array_contains("history", F.col("frame_no")))
+        .select(*frames.columns, "chunk", "offset", is_own.alias("is_own"), F.lit(None).cast("string").alias("codec"))
     )
-    history = header.unionByName(raw_hist)
     if prior is not None:
-        slots = prior.select(
-            "camera_id",
-            F.col("slot").cast("long").alias("sidx"),
-            "frame_no",
-            F.lit(p.work_height).cast("int").alias("height"),
-            F.lit(p.work_width).cast("int").alias("width"),
-            F.lit(1).alias("channels"),
-            "data",
-        )
-        history = history.unionByName(
-            pairs.join(slots, ["camera_id", "sidx"]).select(
-                "camera_id",
-                "chunk",
-                F.lit(None).cast("long").alias("offset"),
-                "frame_no",
-                F.lit(None).cast("timestamp").alias("ts"),
-                "height",
-                "width",
-                "channels",
-                "data",
-                F.lit(True).alias("working"),
-            )
+        users = planned.where(F.col("first_slot").isNotNull()).select("camera_id", "chunk", "offset", "first_slot").distinct()
+        codec = F.col("codec") if "codec" in prior.columns else F.lit("raw")
+        saved = prior.select("camera_id", "slot", "frame_no", "data", codec.alias("codec")).join(users, "camera_id")
+        shape = (p.work_height, p.work_width, 1)
+        saved = saved.where(F.col("slot") >= F.col("first_slot")).select(
+            *["camera_id", "chunk", "offset", "frame_no", "data", "codec", F.lit(False).alias("is_own")],
+            *[F.lit(n).alias(c) for n, c in zip(shape, ("height", "width", "channels"), strict=True)],
         )
-    left = located.drop("sidx")
-    if emit:
-        wanted = left.where("emit").select("camera_id", "chunk").distinct()
-        left = left.join(wanted, ["camera_id", "chunk"], "left_semi")
-        history = history.join(wanted, ["camera_id", "chunk"], "left_semi")
-    # Fresh column identities: both sides derive from the same frames.
-    left = left.select(*[F.col(c).alias(c) for c in left.columns])
-    history = history.select(*[F.col(c).alias(c) for c in history.columns])
-    # Chunks cost CPU, not bytes: hash them into a fixed number of partitions, which adaptive
-    # execution keeps as they are; both sides share it, so the cogroup adds no exchange.
-    n = chunk_partitions(clean.sparkSession)
-    left = left.repartition(n, "camera_id", "chunk")
-    history = history.repartition(n, "camera_id", "chunk")
-    fn = _chunk_function(p, mode, emit_only=bool(emit))
-    out = left.groupBy("camera_id", "chunk").cogroup(history.groupBy("camera_id", "chunk")).applyInArrow(fn, SCHEMAS[mode])
+        routed = routed.unionByName(saved, allowMissingColumns=True)
+    schema = SCHEMAS[mode]
+    if mode == "contours":
+        more = [clean.schema[c] for c in keep if c not in schema.names]
+        more += [T.StructField("sample", T.BinaryType())] if samples else []
+        schema = T.StructType(schema.fields + more)
+    # Chunks cost CPU, not bytes: hash them into a fixed number of partitions, which adaptive execution
+    # keeps as they are; grouping adds no exchange.
+    routed = routed.repartition(chunk_partitions(spark), "camera_id", "chunk")
+    out = routed.groupBy("camera_id", "chunk").applyInArrow(_chunk_function(p, mode, schema, bool(emit), first_by), schema)
     if mode == "activity":
         out = out.groupBy("camera_id", "x", "y").agg(
             F.sum("fg_frames").cast("long").alias("fg_frames"), F.sum("shadow_frames").cast("long").alias("shadow_frames")

@@ -33,13 +33,24 @@ def test_key_jobs_never_shuffle_pixels(spark, sf001, job):
     assert not [h for h, inp in exchanges(plan) if re.search(r"\bdata#", inp)]
 
 
-def test_motion_plan_is_arrow_batched_with_few_pixel_shuffles(spark, sf001):
-    plan = formatted(motion_jobs.motion_records(spark, sf001))
-    assert not re.search(r"\bBatchEvalPython\b", plan)
-    assert "FlatMapCoGroupsInArrow" in plan
-    pixel = [h for h, inp in exchanges(plan) if re.search(r"\bdata#", inp)]
-    # Frames to their chunk (both cogroup sides), plus at most the key join and the sample copies.
-    assert 2 <= len(pixel) <= 4
+def pixel_nodes(plan: str, node: str) -> list[str]:
+    """Nodes of a kind that read or move the pixels of frames."""
+    blocks = [b.strip().splitlines() for b in plan.split("\n\n")]
+    return [b[0] for b in blocks if b and re.match(rf"\(\d+\) {node}", b[0]) and any(re.search(r"\bdata#", ln) for ln in b[1:3])]
+
+
+@pytest.mark.parametrize("broadcast_bytes,shuffles", [("10MB", 1), ("-1", 2)])
+def test_motion_reads_pixels_once_and_shuffles_them_little(spark, sf001, broadcast_bytes, shuffles):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, broadcast_bytes)
+    try:
+        plan = formatted(motion_jobs.motion_records(spark, sf001))
+    finally:
+        spark.conf.set(setting, before)
+    assert "FlatMapGroupsInArrow" in plan and not re.search(r"\bBatchEvalPython\b", plan)
+    assert len(pixel_nodes(plan, "Scan parquet")) == 1
+    assert len(pixel_nodes(plan, "Exchange")) == shuffles
 
 
 def test_scan_prunes_and_pushes_filters(spark, sf001):
