@@ -22,6 +22,9 @@ def pack(data: bytes) -> bytes:
 
 
 def unpack(blob: bytes, codec: str) -> bytes:
+    """Bytes that ``pack`` made, by any codec (``packed``) or a known one, or that are as they were (``raw``)."""
+    if codec == "packed":
+        codec = "zstd" if bytes(blob[:4]) == b"\x28\xb5\x2f\xfd" else "zlib"
     if codec == "raw":
         return bytes(blob)
     if codec == "zstd":

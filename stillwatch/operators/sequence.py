@@ -91,6 +91,14 @@ def with_later_min(
     return joined.withColumn(name, F.least("_in", "_after")).drop("_bucket", "_neg", "_in", "_after")
 
 
+def with_earlier_max(
+    df: DataFrame, group: list[str], order: str, value: str, bucket: Column, name: str = "earlier_max"
+) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over rows of the group with a strictly smaller integer ``order``."""
+    turned = df.withColumns({"_order": -F.col(order), "_value": -F.col(value)})
+    return with_later_min(turned, group, "_order", "_value", -bucket, name).withColumn(name, -F.col(name)).drop("_order", "_value")
+
+
 def with_sum_before(
     df: DataFrame,
     group: list[str],

@@ -24,7 +24,7 @@ from stillwatch.sources import store
 from stillwatch.sources.tables import stream_table
 from stillwatch.streaming import sinks
 from stillwatch.streaming.late_files import flag_late_files
-from stillwatch.streaming.motion_state import detect_motion_rows, motion_columns
+from stillwatch.streaming.motion_batches import BATCHES, read_records, start_motion, stream_records
 
 WORKING = MotionParams()
 
@@ -43,10 +43,10 @@ DETECT_STREAM_COLUMNS = [
 ]
 
 
-def motion_stream(frames: DataFrame, params: MotionParams = WORKING) -> DataFrame:
-    """Motion records over a stream of stored frames: valid rows only, per-camera state."""
+def start_frame_motion(frames: DataFrame, base: str, params: MotionParams = WORKING, then=None, once: bool = True):
+    """Motion detection over a stream of stored frames, valid rows only; see ``start_motion``."""
     valid = frames.select(*S.FRAME_COLUMNS).where(va.reject_reason().isNull())
-    return motion_columns(detect_motion_rows(valid, params, order="frames"), params)
+    return start_motion(valid, base, "frames", params, then=then, once=once)
 
 
 def _frames_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -71,15 +71,21 @@ def _to_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
+def _frame_motion(spark: SparkSession, tables_dir: str, job: str, then=None) -> str:
+    """Run motion detection over all frames and return the folder of its results."""
+    base = run_folder(spark, job)
+    sinks.finish(start_frame_motion(_frames_stream(spark, tables_dir), base, then=then and then(base)))
+    return base
+
+
 def detect_motion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental motion detection over arriving frames, appended with a checkpoint."""
-    rows = motion_stream(_frames_stream(spark, tables_dir)).select(*DETECT_STREAM_COLUMNS)
-    return _to_parquet(spark, rows, "detect-motion-stream")
+    return read_records(spark, _frame_motion(spark, tables_dir, "detect-motion-stream")).select(*DETECT_STREAM_COLUMNS)
 
 
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each motion record appended once, frames without movement included."""
-    rows = motion_stream(_frames_stream(spark, tables_dir)).select(
+    rows = stream_records(spark, _frame_motion(spark, tables_dir, "motion-records")).select(
         "camera_id", "frame_no", "contours_len", "is_movement_present", "is_warmup", "is_late"
     )
     return _to_parquet(spark, rows, "motion-append")
@@ -87,87 +93,79 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Durable, restartable Parquet output of the motion records."""
-    rows = motion_stream(_frames_stream(spark, tables_dir)).select(
+    return read_records(spark, _frame_motion(spark, tables_dir, "motion-checkpointed")).select(
         "camera_id", "frame_no", "ts", "boxes", "contours_len", "is_movement_present", "is_warmup", "is_late"
     )
-    return _to_parquet(spark, rows, "motion-checkpointed")
 
 
 def live_movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for arriving frames with movement, with their log lines."""
-    rows = motion_stream(_frames_stream(spark, tables_dir)).where(F.col("is_movement_present")).select(
+    records = stream_records(spark, _frame_motion(spark, tables_dir, "motion-records"))
+    rows = records.where(F.col("is_movement_present")).select(
         "camera_id", "frame_no", "ts", "contours_len", log_line(F.col("frame_no"), F.col("contours_len")).alias("log_line")
     )
     return _to_parquet(spark, rows, "live-alerts")
 
 
-def _records_then(spark: SparkSession, tables_dir: str, job: str):
-    """Run the motion stream into a durable folder; return (folder, its schema)."""
-    base = run_folder(spark, job)
-    rows = motion_stream(_frames_stream(spark, tables_dir)).select(*DETECT_STREAM_COLUMNS)
-    sinks.finish(sinks.run_to_parquet(rows, f"{base}/records", f"{base}/records-checkpoint"))
-    return base, rows.schema
+def kept_current(base: str, summed_up, added, shown=None):
+    """A function for ``start_motion`` that brings a summary of all records up to date after every micro-batch.
+
+    ``summed_up(records)`` makes the summary of one micro-batch and ``added(both)`` merges it, in one table
+    with the summary before it. The result, as ``shown`` turns it, is the table ``base/current`` (read it with
+    ``store.read_current``). A micro-batch that runs again starts from the same summary, so it counts once.
+    """
+
+    def then(records: DataFrame, batch_id: int) -> None:
+        spark, total = records.sparkSession, summed_up(records)
+        schema = total.schema
+        if batch_id:
+            total = added(total.unionByName(spark.read.schema(schema).parquet(f"{base}/summary/batch={batch_id - 1}")))
+        total.write.mode("overwrite").parquet(f"{base}/summary/batch={batch_id}")
+        total = spark.read.schema(schema).parquet(f"{base}/summary/batch={batch_id}")
+        store.commit(spark, f"{base}/current", shown(total) if shown else total)
+
+    return then
 
 
 def stream_motion_by_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-camera totals over the motion stream, merged into a table after each batch."""
-    base, schema = _records_then(spark, tables_dir, "motion-by-camera")
-    recs = spark.readStream.schema(schema).parquet(f"{base}/records").where(~F.col("is_late"))
-    totals = recs.groupBy("camera_id").agg(
-        F.count(F.lit(1)).alias("frames"),
-        F.count_if("is_movement_present").alias("movement_frames"),
-        F.sum("contours_len").alias("regions"),
-    )
-    cols = ["camera_id", "frames", "movement_frames", "regions"]
+    """Running per-camera totals over the motion stream, brought up to date after every micro-batch."""
+    totals = ["frames", "movement_frames", "regions"]
+
+    def summed_up(records: DataFrame) -> DataFrame:
+        return records.where(~F.col("is_late")).groupBy("camera_id").agg(
+            F.count(F.lit(1)).alias("frames"),
+            F.count_if("is_movement_present").alias("movement_frames"),
+            F.sum("contours_len").alias("regions"),
+        )
 
-    def prepare(b: DataFrame) -> DataFrame:
-        return b.select(*[F.col(c).cast("long") for c in cols])
+    def added(both: DataFrame) -> DataFrame:
+        return both.groupBy("camera_id").agg(*[F.sum(c).alias(c) for c in totals])
 
-    q = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{base}/totals-checkpoint")
-        .foreachBatch(sinks.merge_batches(spark, f"{base}/totals", ["camera_id"], cols, prepare))
-        .trigger(availableNow=True)
-        .start()
-    )
-    sinks.finish(q)
-    return store.read_current(spark, f"{base}/totals")
+    base = _frame_motion(spark, tables_dir, "motion-by-camera", lambda base: kept_current(base, summed_up, added))
+    return store.read_current(spark, f"{base}/current")
 
 
 def stream_frames_by_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frame-number lists per camera and movement flag, re-emitted whole after each batch."""
-    base, schema = _records_then(spark, tables_dir, "frames-by-movement")
-    recs = spark.readStream.schema(schema).parquet(f"{base}/records").where(~F.col("is_late"))
-    lists = recs.groupBy("camera_id", "is_movement_present").agg(
-        F.collect_list("frame_no").alias("frame_nos"), F.count(F.lit(1)).alias("n")
-    )
+    """Frame-number lists per camera and movement flag, written whole after every micro-batch."""
+    group = ["camera_id", "is_movement_present"]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "camera_id", "is_movement_present", F.array_sort("frame_nos").alias("frame_nos"), F.col("n").cast("long")
-        )
-        store.commit(spark, f"{base}/lists", out)
+    def summed_up(records: DataFrame) -> DataFrame:
+        lists = records.where(~F.col("is_late")).groupBy(*group)
+        return lists.agg(F.array_sort(F.collect_list("frame_no")).alias("frame_nos"), F.count(F.lit(1)).alias("n"))
 
-    q = (
-        lists.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{base}/lists-checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    sinks.finish(q)
-    return store.read_current(spark, f"{base}/lists")
+    def added(both: DataFrame) -> DataFrame:
+        numbers = F.array_sort(F.flatten(F.collect_list("frame_nos")))
+        return both.groupBy(*group).agg(numbers.alias("frame_nos"), F.sum("n").alias("n"))
+
+    base = _frame_motion(spark, tables_dir, "frames-by-movement", lambda base: kept_current(base, summed_up, added))
+    return store.read_current(spark, f"{base}/current")
 
 
 def stream_motion_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly movement counts per camera by capture time, with a 10-minute watermark."""
-    base, schema = _records_then(spark, tables_dir, "motion-windows")
-    recs = (
-        spark.readStream.schema(schema)
-        .parquet(f"{base}/records")
-        .where(~F.col("is_late") & F.col("ts").isNotNull())
-        .withWatermark("ts", "10 minutes")
-    )
+    base = _frame_motion(spark, tables_dir, "motion-windows")
+    on_time = stream_records(spark, base).where(~F.col("is_late") & F.col("ts").isNotNull())
+    recs = on_time.withWatermark("ts", "10 minutes")
     counts = recs.groupBy("camera_id", F.window("ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("frames"), F.count_if("is_movement_present").alias("movement_frames")
     )
@@ -190,22 +188,12 @@ def stream_motion_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_motion_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every micro-batch of the motion stream into one motion table by frame key."""
-    base = run_folder(spark, "motion-upsert")
-    cols = ["camera_id", "frame_no", "ts", "boxes", "contours_len", "is_movement_present", "is_warmup"]
-    rows = motion_stream(_frames_stream(spark, tables_dir))
-
-    def prepare(b: DataFrame) -> DataFrame:
-        return b.where(~F.col("is_late")).select(*cols)
-
-    q = (
-        rows.writeStream.option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(sinks.merge_batches(spark, f"{base}/motion", ["camera_id", "frame_no"], cols, prepare))
-        .trigger(availableNow=True)
-        .start()
-    )
-    sinks.finish(q)
-    return store.read_current(spark, f"{base}/motion")
+    """One motion table by frame key: every micro-batch adds its own rows, and readers take the latest of each key."""
+    cols = ["ts", "boxes", "contours_len", "is_movement_present", "is_warmup"]
+    base = _frame_motion(spark, tables_dir, "motion-upsert")
+    rows = spark.read.parquet(f"{base}/records").where(~F.col("is_late"))
+    latest = rows.groupBy("camera_id", "frame_no").agg(F.max_by(F.struct(*cols), "batch").alias("row"))
+    return latest.select("camera_id", "frame_no", "row.*")
 
 
 def stream_frame_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,30 +218,27 @@ def stream_late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _to_parquet(spark, flag_late_files(ok), "late-frames-stream")
 
 
-def motion_from_file_stream(files: DataFrame, params: MotionParams = WORKING, prepare_first: bool = False) -> DataFrame:
-    """Motion records (or error rows) for a stream of frame files with the binaryFile schema.
+FILE_MOTION = ["path", "camera_id", "frame_no", "is_late", "boxes", "contours_len", "is_movement_present", "is_warmup", "error"]
 
-    Set ``prepare_first`` where cameras send full-size frames; see ``detect_motion_rows``.
-    """
-    imported = ff.import_frames(files, keep=("modificationTime",))
-    checked = imported.withColumn(
-        "error", F.coalesce(F.col("error"), F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason())))
-    )
-    raw = detect_motion_rows(
-        checked.select(*S.FRAME_COLUMNS[:2], F.col("modificationTime").alias("ts"), *S.FRAME_COLUMNS[3:], "error", "path", "modificationTime"),
-        params,
-        order="files",
-        passthrough=["path", "modificationTime"],
-        prepare_first=prepare_first,
-    )
-    return motion_columns(raw, params).select(
-        "path", "camera_id", "frame_no", "is_late", "boxes", "contours_len", "is_movement_present", "is_warmup", "error"
-    )
+
+def _checked(rows: DataFrame) -> DataFrame:
+    """Decoded rows with the reason for which a frame is rejected as their error."""
+    rejected = F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason()))
+    return rows.withColumn("error", F.coalesce("error", rejected))
+
+
+def start_file_motion(files: DataFrame, base: str, params: MotionParams = WORKING, then=None, once: bool = True):
+    """Motion detection over a stream of frame files with the binaryFile schema; see ``start_motion``."""
+    decoded = _checked(ff.import_frames(files, keep=("modificationTime",))).withColumn("ts", F.col("modificationTime"))
+    keep = ("path", "modificationTime")
+    return start_motion(decoded.select(*S.FRAME_COLUMNS, "error", *keep), base, "files", params, keep, then, once)
 
 
 def stream_motion_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job: one motion record (or error row) per arriving frame file."""
-    return _to_parquet(spark, motion_from_file_stream(_files_stream(spark, tables_dir)), "motion-from-files")
+    base = run_folder(spark, "motion-from-files")
+    sinks.finish(start_file_motion(_files_stream(spark, tables_dir), base))
+    return read_records(spark, base).select(*FILE_MOTION)
 
 
 def camera_totals(records: DataFrame) -> DataFrame:
@@ -271,76 +256,46 @@ def camera_totals(records: DataFrame) -> DataFrame:
 def start_dashboard(files: DataFrame, base: str, params: MotionParams = WORKING, once: bool = False):
     """Start live motion detection over a stream of frame files with a dashboard beside it.
 
-    Every micro-batch appends its motion records below ``base/records`` and then brings the table
-    ``base/dashboard`` up to date (read it with ``store.read_current``). The totals of a batch are
-    those of the batch before it plus its own records, so a batch that runs again counts once.
+    Every micro-batch adds its motion records and then brings the table ``base/current`` up to date (read it
+    with ``store.read_current``).
     """
-    spark = files.sparkSession
     counts = ["failed_files", "late_files", "frames", "movement_frames"]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
-        totals = camera_totals(spark.read.schema(batch.schema).parquet(f"{base}/records/batch={batch_id}"))
-        if batch_id:
-            before = spark.read.schema(totals.schema).parquet(f"{base}/totals/batch={batch_id - 1}")
-            both = before.unionByName(totals).groupBy("camera_id")
-            totals = both.agg(*[F.sum(c).alias(c) for c in counts], F.max("latest").alias("latest"))
-        totals.write.mode("overwrite").parquet(f"{base}/totals/batch={batch_id}")
-        shown = spark.read.schema(totals.schema).parquet(f"{base}/totals/batch={batch_id}").select(
-            "camera_id",
-            *counts,
-            F.col("latest.frame_no").alias("last_frame_no"),
-            F.col("latest.is_movement_present").alias("moving_now"),
-        )
-        store.commit(spark, f"{base}/dashboard", shown)
+    def added(both: DataFrame) -> DataFrame:
+        return both.groupBy("camera_id").agg(*[F.sum(c).alias(c) for c in counts], F.max("latest").alias("latest"))
+
+    def shown(totals: DataFrame) -> DataFrame:
+        latest = [F.col("latest.frame_no").alias("last_frame_no"), F.col("latest.is_movement_present").alias("moving_now")]
+        return totals.select("camera_id", *counts, *latest)
 
-    writer = motion_from_file_stream(files, params).writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write)
-    return (writer.trigger(availableNow=True) if once else writer).start()
+    return start_file_motion(files, base, params, kept_current(base, camera_totals, added, shown), once)
 
 
 def live_motion_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every camera's totals and latest verdict, brought up to date after each micro-batch of files."""
     base = run_folder(spark, "dashboard")
     sinks.finish(start_dashboard(_files_stream(spark, tables_dir), base, once=True))
-    return store.read_current(spark, f"{base}/dashboard")
+    return store.read_current(spark, f"{base}/current")
 
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per committed micro-batch of the live file job, one row per batch id."""
     base = run_folder(spark, "batch-counts")
-    rows = motion_from_file_stream(_files_stream(spark, tables_dir))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(f"{base}/records/batch_id={batch_id}")
-        n = spark.read.parquet(f"{base}/records/batch_id={batch_id}").count()
-        spark.createDataFrame([(int(batch_id), int(n))], "batch_id long, n_rows long").write.mode("overwrite").parquet(
-            f"{base}/counts/batch={batch_id}"
-        )
-        batch.unpersist()
-
-    q = rows.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write).trigger(availableNow=True).start()
-    sinks.finish(q)
-    return spark.read.parquet(f"{base}/counts").select("batch_id", "n_rows")
+    sinks.finish(start_file_motion(_files_stream(spark, tables_dir), base))
+    return spark.read.schema(BATCHES).parquet(f"{base}/batches").select("batch_id", "n_rows")
 
 
-def motion_from_message_stream(messages: DataFrame, params: MotionParams = WORKING, prepare_first: bool = False) -> DataFrame:
-    """Motion records (or error rows) for a stream of frame messages (msg_offset, received_at, value)."""
-    parsed = fm.import_frame_messages(messages)
-    checked = parsed.withColumn(
-        "error", F.coalesce(F.col("error"), F.when(va.reject_reason().isNotNull(), F.concat(F.lit("rejected: "), va.reject_reason())))
-    )
-    raw = detect_motion_rows(
-        checked.select(*S.FRAME_COLUMNS, "error", "msg_offset"), params, "messages", ["msg_offset"], prepare_first
-    )
-    return motion_columns(raw, params).select(
-        "msg_offset", "camera_id", "frame_no", "is_late", "boxes", "contours_len", "is_movement_present", "is_warmup", "error"
-    )
+def start_message_motion(messages: DataFrame, base: str, params: MotionParams = WORKING, then=None, once: bool = True):
+    """Motion detection over a stream of frame messages (msg_offset, received_at, value); see ``start_motion``."""
+    parsed = _checked(fm.import_frame_messages(messages)).select(*S.FRAME_COLUMNS, "error", "msg_offset")
+    return start_motion(parsed, base, "messages", params, ("msg_offset",), then, once)
 
 
 def stream_motion_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message-feed live job: one motion record (or error row) per message."""
-    return _to_parquet(spark, motion_from_message_stream(_messages_stream(spark, tables_dir)), "motion-from-messages")
+    base = run_folder(spark, "motion-from-messages")
+    sinks.finish(start_message_motion(_messages_stream(spark, tables_dir), base))
+    return read_records(spark, base).select("msg_offset", *FILE_MOTION[1:])
 
 
 def merged_frames(spark: SparkSession, base: str) -> DataFrame:

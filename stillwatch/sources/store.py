@@ -36,6 +36,12 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has written all of a folder."""
+    fs, path, jvm = _fs(spark, folder)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/{VERSION_PREFIX}{version:08d}"
 

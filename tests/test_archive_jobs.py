@@ -82,7 +82,7 @@ def test_dashboard_follows_the_stream_and_survives_a_restart(spark, odd, tmp_pat
         part.write.parquet(f"{inbox}/{k}")
         arrived += part.count()
         sinks.finish(stream_jobs.start_dashboard(stream, base, once=True))
-        shown = store.read_current(spark, f"{base}/dashboard")
+        shown = store.read_current(spark, f"{base}/current")
         assert shown.agg(total).first()[0] == arrived == spark.read.parquet(f"{base}/records").count()
     want = stream_jobs.camera_totals(spark.read.parquet(f"{base}/records"))
     want = want.select("camera_id", "failed_files", "late_files", "frames", "movement_frames", "latest.*")

@@ -93,15 +93,15 @@ def test_import_stream_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
     assert rows_of_spark(got.select(*ff.IMPORTED.names)) == rows_of_spark(ff.import_frames(files))
 
 
-def test_full_size_colour_files_prepared_before_shuffle(spark, tmp_path):
-    """640 x 480 colour envelopes (made up for the test) take the prepare-before-shuffle path."""
+def test_full_size_colour_files(spark, tmp_path):
+    """640 x 480 colour envelopes, made up for the test."""
     import datetime as dt
     import pickle
 
     import numpy as np
 
-    from stillwatch.plans.stream_jobs import motion_from_file_stream
     from stillwatch.streaming import sinks
+    from stillwatch.streaming.motion_batches import read_records
 
     rng = np.random.default_rng(3)
     rows = []
@@ -118,9 +118,9 @@ def test_full_size_colour_files_prepared_before_shuffle(spark, tmp_path):
     inbox = str(tmp_path / "listing")
     listing.write.parquet(inbox)
     stream = spark.readStream.schema(S.BINARY_FILE).parquet(inbox)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    sinks.finish(sinks.run_to_parquet(motion_from_file_stream(stream, prepare_first=True), out, ck))
-    got = spark.read.parquet(out)
+    base = str(tmp_path / "motion")
+    sinks.finish(stream_jobs.start_file_motion(stream, base))
+    got = read_records(spark, base)
     decoded = ff.import_frames(listing, keep=("modificationTime",)).where("ok")
     want = detect_motion_frames(decoded.withColumn("ts", F.col("modificationTime")).select(*S.FRAME_COLUMNS))
     assert rows_of_spark(got.select(*MOTION)) == rows_of_spark(want.select(*MOTION))

@@ -1,20 +1,17 @@
-"""Strict messages, order-safe merges, bounded stream state, and the tables that jobs write."""
+"""Strict messages, order-safe merges, packed samples, and the tables that jobs write."""
 
 import datetime as dt
 import json
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from stillwatch.functions import packing
-from stillwatch.params import MotionParams
 from stillwatch.plans import frame_jobs, model_jobs, motion_jobs, stream_jobs
 from stillwatch.session import run_folder
 from stillwatch.sources import frame_messages as fm
 from stillwatch.sources import store
-from stillwatch.streaming import motion_state
 from tests.test_imports import envelope
 
 GOOD = {"camera_id": 1, "frame_no": 2, "ts": "2026-03-02T10:00:00Z", "height": 1, "width": 3, "channels": 1, "dtype": "uint8", "data": "AAEC"}
@@ -44,46 +41,15 @@ def test_older_file_in_a_later_batch_does_not_win(spark, tmp_path):
     assert [(r["frame_no"], bytes(r["data"]), r["ts"]) for r in out] == [(4, b"\x09" * 4, at)]
 
 
-class State:
-    """A camera's streaming state, as the state function uses it."""
-
-    def __init__(self):
-        self.get, self.exists = None, False
-
-    def update(self, value):
-        self.get, self.exists = value, True
-
-
-def frames(numbers):
-    rng = np.random.default_rng(1)
-    data = [rng.integers(0, 255, 12, dtype=np.uint8).tobytes() for _ in numbers]
-    return pd.DataFrame({"camera_id": 1, "frame_no": numbers, "ts": pd.Timestamp("2026-03-02"), "height": 3, "width": 4, "channels": 1, "dtype": "uint8", "data": data})
-
-
-def test_a_long_batch_holds_few_working_frames(monkeypatch):
-    most = []
-    prepare = motion_state.prepare
-    monkeypatch.setattr(motion_state, "prepare", lambda raw, params: most.append(len(raw)) or prepare(raw, params))
-    run = motion_state._stateful_function(MotionParams(work_height=24, work_width=32), "frames", [])
-    rows, state = frames(list(range(3000))), State()
-    whole = pd.concat(run((1,), iter([rows]), state))
-    assert len(whole) == 3000 and max(most) <= motion_state.SLICE_FRAMES
-    other, parts = State(), []
-    for at in range(0, 3000, 700):
-        parts += run((1,), iter([rows[at : at + 700]]), other)
-    assert pd.concat(parts)["contours_xy"].tolist() == whole["contours_xy"].tolist() and other.get == state.get
-
-
-@pytest.mark.skipif(packing.zstandard is None, reason="needs both codecs")
-def test_state_saved_with_another_codec_goes_on(monkeypatch):
-    run = motion_state._stateful_function(MotionParams(work_height=24, work_width=32), "frames", [])
-    state = State()
+@pytest.mark.parametrize("codec", ["zstd", "zlib"])
+def test_samples_packed_with_either_codec_are_read(monkeypatch, codec):
+    if codec == "zstd" and packing.zstandard is None:
+        pytest.skip("zstandard is not installed")
+    data = bytes(range(256)) * 50
     with monkeypatch.context() as m:
-        m.setattr(packing, "CODEC", "zlib")
-        m.setattr(motion_state, "CODEC", "zlib")
-        list(run((1,), iter([frames([0, 1, 2])]), state))
-    for numbers in ([24], [48], [72]):
-        assert len(pd.concat(run((1,), iter([frames(numbers)]), state))) == 1
+        m.setattr(packing, "CODEC", codec)
+        packed = packing.pack(data)
+    assert len(packed) < len(data) and packing.unpack(packed, "packed") == data == packing.unpack(data, "raw")
 
 
 def test_backfill_replaces_wrong_rows_in_the_range_only(spark, sf001):

@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from stillwatch.operators import validate as va
 from stillwatch.params import MotionParams
 from stillwatch.plans import model_jobs, motion_jobs, stream_jobs
 from stillwatch.plans.motion_jobs import detect_motion_frames
+from stillwatch.session import run_folder
 from stillwatch.streaming import sinks
+from stillwatch.streaming.motion_batches import read_records, stream_records
 
 KEY = ["camera_id", "frame_no"]
 VERDICT = ["camera_id", "frame_no", "contours_len", "is_movement_present", "is_warmup", "boxes"]
@@ -46,14 +49,13 @@ def test_stream_restart_and_late_frames(spark, odd, tmp_path):
     early, late = clean.where("frame_no < 4"), clean.where("frame_no >= 4")
     early.write.parquet(f"{inbox}/a")
     stream = spark.readStream.schema(S.FRAMES).option("recursiveFileLookup", "true").parquet(inbox)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    cols = ["camera_id", "frame_no", "contours_len", "is_movement_present", "is_warmup", "boxes", "is_late"]
-    sinks.finish(sinks.run_to_parquet(stream_jobs.motion_stream(stream).select(*cols), out, ck))
+    base = str(tmp_path / "motion")
+    sinks.finish(stream_jobs.start_frame_motion(stream, base))
     late.write.parquet(f"{inbox}/b")
     again = clean.where("frame_no = 2")
     again.write.parquet(f"{inbox}/c")
-    sinks.finish(sinks.run_to_parquet(stream_jobs.motion_stream(stream).select(*cols), out, ck))
-    got = spark.read.parquet(out)
+    sinks.finish(stream_jobs.start_frame_motion(stream, base))
+    got = read_records(spark, base)
     on_time = got.where("not is_late")
     assert rows(on_time) == rows(detect_motion_frames(clean))
     lates = got.where("is_late")
@@ -166,8 +168,9 @@ def test_memory_sink_appends_each_record_once(spark, sf001, batch_result):
 
     stream = stream_table(spark, sf001, "frames", S.FRAMES)
     cols = ["camera_id", "frame_no", "contours_len", "is_movement_present", "is_warmup", "boxes", "is_late"]
-    q = sinks.run_to_view(stream_jobs.motion_stream(stream).select(*cols), "motion_view_test")
-    sinks.finish(q)
+    base = run_folder(spark, "test")
+    sinks.finish(stream_jobs.start_frame_motion(stream, base))
+    sinks.finish(sinks.run_to_view(stream_records(spark, base).select(*cols), "motion_view_test"))
     got = spark.table("motion_view_test")
     assert got.where("is_late").count() == 0
     assert rows(got) == batch_result
@@ -217,3 +220,40 @@ def test_conflicting_copies_of_sample_frames(spark, sf001):
     )
     mixed = frames.unionByName(fakes.where(F.col("ts").isNotNull()))
     assert rows(detect_motion_frames(mixed, MotionParams(chunk_len=2))) == rows(detect_motion_frames(va.valid_frames(frames)))
+
+
+def test_one_busy_camera_is_spread_over_tasks_in_every_micro_batch(spark, tmp_path):
+    """Made-up frames of one camera in three micro-batches, with a restart before the last: as in one batch job."""
+    rng = np.random.default_rng(5)
+    scene = rng.integers(60, 120, (24, 32), dtype=np.uint8)
+    rows = []
+    for n in range(240):
+        image = scene.copy()
+        if n % 7 == 3:
+            image[5:15, n % 20 : n % 20 + 10] = 250
+        rows.append((1, n, None, 24, 32, 1, "uint8", image.tobytes()))
+    frames = spark.createDataFrame(rows, S.FRAMES)
+    params = MotionParams(work_height=24, work_width=32, blur_size=3, min_area=20.0, chunk_len=16)
+    inbox, base, tasks = str(tmp_path / "inbox"), str(tmp_path / "motion"), []
+    (tmp_path / "inbox").mkdir()
+    stream = spark.readStream.schema(S.FRAMES).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(inbox)
+
+    def count_tasks(records, batch_id):
+        files = spark.read.parquet(f"{base}/records/batch={batch_id}").select(F.input_file_name()).distinct()
+        tasks.append(files.count())
+
+    for run, ranges in enumerate([[(0, 90), (90, 100)], [(100, 240)]]):
+        for lo, hi in ranges:
+            frames.where(f"frame_no >= {lo} and frame_no < {hi}").coalesce(1).write.parquet(f"{inbox}/{run}-{lo}")
+        sinks.finish(stream_jobs.start_frame_motion(stream, base, params, count_tasks))
+    want = detect_motion_frames(frames, params)
+    assert want.where("is_movement_present").count() > 20
+    assert rows_of(read_records(spark, base)) == rows_of(want)
+    assert len(tasks) == 3 and min(tasks[0], tasks[2]) > 2
+    # A micro-batch stores its own history samples only: frames 0 and 1, and every 24th.
+    stored = spark.read.parquet(f"{base}/records").where("is_sample").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in stored} == {0: 5, 1: 1, 2: 5}
+
+
+def rows_of(df):
+    return sorted((r["frame_no"], r["contours_len"], r["is_warmup"], str(r["boxes"])) for r in df.collect())
