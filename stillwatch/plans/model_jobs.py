@@ -50,7 +50,7 @@ def export_annotated_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
         "boxes",
     )
     folder = run_folder(spark, "review")
-    out.write.mode("overwrite").partitionBy("camera_id").parquet(folder)
+    out.hint("rebalance", "camera_id").write.mode("overwrite").partitionBy("camera_id").parquet(folder)
     back = spark.read.parquet(folder)
     return back.select(
         F.col("camera_id").cast("long"),

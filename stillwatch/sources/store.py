@@ -58,11 +58,15 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def commit(spark: SparkSession, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the table's next version and return it as read back."""
+    """Write ``df`` as the table's next version and return it as read back.
+
+    Rows are first brought together by ``partition_by``, in parts of about equal size, so that the number of
+    files follows the size of the data and not the number of tasks.
+    """
     versions = _versions(spark, table)
     nxt = (versions[-1][0] + 1) if versions else 1
     path = version_path(table, nxt)
-    writer = df.write.mode("errorifexists")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
