@@ -259,7 +259,8 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
         for f in schema.fields:
             if f.name in copied:
                 src = left.column(f.name).take(pa.array(taken, pa.int64()))
-                cols[f.name] = src.combine_chunks() if isinstance(src, pa.ChunkedArray) else src
+                # Times arrive in the session's time zone and must leave in UTC.
+                cols[f.name] = src.cast(arrow_type(f.dataType))
             elif f.name in ("data", "sample"):
                 cols[f.name] = pack_binary(rows[f.name])
             elif f.name == "contours_xy":
@@ -293,9 +294,14 @@ def schema_empty(schema: T.StructType) -> pa.Table:
 
 
 def chunk_partitions(spark) -> int:
-    """Partitions for chunk groups: the shuffle setting, and at least four per core."""
+    """Partitions for chunk groups: the shuffle setting, and at least four per core.
+
+    A chunk takes seconds, so a few chunks more in one task are felt where there are few in all: up to 1,000
+    partitions, there are 16 per core.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return max(configured, 4 * cores, min(16 * cores, 1000))
 
 
 def run_background(

@@ -43,18 +43,19 @@ def keep_movement_footage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unreadable_recording():
     """Why a recording cannot be searched; null for one that can."""
-    frame_bytes = F.col("height").cast("long") * F.col("width") * F.col("channels")
+    # An absurd declared size has no product; it is longer than any data.
+    frame_bytes = F.try_multiply(F.col("height").cast("long") * F.col("width"), F.col("channels"))
     return (
         F.when(F.col("data").isNull(), "no data")
         .when(F.coalesce(F.least("height", "width") < 1, F.lit(True)) | F.col("height").isNull() | F.col("width").isNull(), "bad size")
         .when(~F.coalesce(F.col("channels").isin(1, 3), F.lit(False)), "bad channels")
-        .when(F.octet_length("data") < frame_bytes, "shorter than one frame")
+        .when(F.coalesce(F.octet_length("data") < frame_bytes, F.lit(True)), "shorter than one frame")
     )
 
 
 def recorded_frames(recordings: DataFrame) -> DataFrame:
     """One row per whole frame of readable ``recordings``, those of a recording in order and together."""
-    size = F.col("height") * F.col("width") * F.col("channels")
+    size = F.try_multiply(F.try_multiply("height", "width"), F.col("channels"))
     last = F.floor(F.octet_length("data") / size).cast("int") - 1
     numbered = recordings.where(unreadable_recording().isNull()).select(
         "recording_id", "height", "width", "channels", "data", F.explode(F.sequence(F.lit(0), last)).alias("frame_no")

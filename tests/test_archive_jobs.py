@@ -88,3 +88,9 @@ def test_dashboard_follows_the_stream_and_survives_a_restart(spark, odd, tmp_pat
     want = want.select("camera_id", "failed_files", "late_files", "frames", "movement_frames", "latest.*")
     key = lambda r: (r[0] is None, r[0] or 0)
     assert sorted(map(tuple, shown.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_absurd_recording_size_is_set_aside(spark):
+    rows = [(1, 2**31 - 1, 2**31 - 1, 3, b"x" * 12), (2, 2, 2, 3, b"x" * 24)]
+    recordings = spark.createDataFrame(rows, "recording_id long, height int, width int, channels int, data binary")
+    assert [r["recording_id"] for r in archive_jobs.recorded_frames(recordings).collect()] == [2, 2]

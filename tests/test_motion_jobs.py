@@ -255,5 +255,16 @@ def test_one_busy_camera_is_spread_over_tasks_in_every_micro_batch(spark, tmp_pa
     assert {r["batch"]: r["count"] for r in stored} == {0: 5, 1: 1, 2: 5}
 
 
+def test_times_do_not_depend_on_the_session_time_zone(spark, odd):
+    frames = spark.read.parquet(f"{odd}/frames.parquet").where(va.reject_reason().isNull()).where("camera_id = 7")
+    times = lambda: sorted(r[0] for r in detect_motion_frames(frames).select(F.coalesce(F.unix_micros("ts"), F.lit(0))).collect())
+    want = times()
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        assert times() == want != []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def rows_of(df):
     return sorted((r["frame_no"], r["contours_len"], r["is_warmup"], str(r["boxes"])) for r in df.collect())
