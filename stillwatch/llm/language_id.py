@@ -6,7 +6,11 @@ read in runs of characters: at every position the longest known run of four to o
 probabilities, all languages being equally likely beforehand.
 
 The classifier is fitted on a bounded sample: about ``SAMPLE`` texts of each language, chosen by a
-hash of the id, each read whole; it keeps the ``KNOWN`` most frequent words and as many runs.
+hash of the id, each read whole; it keeps the most frequent words, ``KNOWN`` for each language, and as many
+runs.
+
+Probabilities only compare the learned languages with each other. Whether a text is in one of them at all shows
+in the share of its words that the model knows from the language it is closest to.
 """
 
 from __future__ import annotations
@@ -27,23 +31,26 @@ from stillwatch.llm.storage import stored
 from stillwatch.llm.words import Cache
 
 SAMPLE = 1_000
-KNOWN = 50_000
+KNOWN = 12_500
 RUN = 4
 UNKNOWN = "und"
-#: Below this probability a text is in none of the learned languages.
-LEAST_SCORE = 0.3
+#: With a smaller share of words known from its language, a text is in none of the learned languages.
+LEAST_KNOWN = 0.35
+#: Few words prove little: every text counts as if it had this many more words, most of them known.
+MORE_WORDS, MORE_KNOWN = 3, 2.4
 
 letters = re.compile(r"[^\W\d_]+").findall
 
 
 @dataclass
 class Model:
-    """Log frequencies per language of words and, by length, of runs of characters."""
+    """Log frequencies per language of words and, by length, of runs of characters; ``seen`` tells which words a language has."""
 
     languages: list[str]
     words: dict[str, int]
     runs: dict[str, int]
     logs: np.ndarray
+    seen: np.ndarray
 
     def longest_run(self, letters: str) -> int:
         """Row of the longest known run that ``letters`` start with; -1 if there is none."""
@@ -67,14 +74,18 @@ class Scorer:
 
     def _clear(self) -> None:
         self.rows = Cache(self._row, sys.maxsize)  # emptied between texts only, with its vectors
-        self.vectors = np.zeros((1024, len(self.model.languages)))
+        # For each language the score of a word, then whether it is known from that language.
+        self.vectors = np.zeros((1024, 2 * len(self.model.languages)))
 
     def _row(self, word: str) -> int:
         row = len(self.rows)
         if row == len(self.vectors):
             self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
         known = self.model.words.get(word)
-        self.vectors[row] = self._unseen(word) if known is None else self.logs[known]
+        own = self.vectors[row]
+        n = len(self.model.languages)
+        own[:n] = self._unseen(word) if known is None else self.logs[known]
+        own[n:] = 0 if known is None else self.model.seen[known]
         return row
 
     def _unseen(self, word: str) -> np.ndarray:
@@ -83,17 +94,18 @@ class Scorer:
         rows = [longest[marked[at : at + RUN]] for at in range(len(marked) - 1)]
         return self.logs.take(rows, 0).sum(0) / len(marked)
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
+    def __call__(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its probability, and the share of words known from it."""
         found = letters((text or "").lower())
         if not found or not self.model.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         if len(self.rows) > self.LIMIT:
             self._clear()
         rows = np.fromiter(map(self.rows.__getitem__, found), np.int64, len(found))
-        total = self.vectors[rows].sum(0)
+        total, known = self.vectors[rows].sum(0).reshape(2, -1)
         odds = np.exp(total - total.max())
         best = int(np.argmax(odds))
-        return self.model.languages[best], float(odds[best] / odds.sum())
+        return self.model.languages[best], float(odds[best] / odds.sum()), float((known[best] + MORE_KNOWN) / (len(found) + MORE_WORDS))
 
 
 def _counted(batches):
@@ -118,9 +130,9 @@ def _counted(batches):
 
 
 def _most_frequent(counts: DataFrame, key: str, languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """The ``KNOWN`` most frequent values of ``key`` with their counts by language."""
+    """The most frequent values of ``key``, ``KNOWN`` for each language, with their counts by language."""
     own = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(languages)]
-    table = counts.groupBy(key).agg(F.sum("n").alias("all"), *own).orderBy(F.desc("all"), key).limit(KNOWN).toArrow()
+    table = counts.groupBy(key).agg(F.sum("n").alias("all"), *own).orderBy(F.desc("all"), key).limit(KNOWN * max(len(languages), 1)).toArrow()
     return table.column(key).to_pylist(), np.array([c.to_numpy() for c in table.columns[2:]], float).T
 
 
@@ -154,17 +166,18 @@ def train(labelled: DataFrame) -> Model:
     for k in np.unique(kind):  # words, and runs of each length, are distributions of their own
         own = n[kind == k]
         logs[kind == k] = np.log((own + 0.1) / (own.sum(0) + 0.1 * (len(own) + 1)))
-    return Model(
-        languages, {w: k for k, w in enumerate(words)}, {r: k for k, r in enumerate(runs, len(words))}, logs.astype(np.float32)
-    )
+    rows = {w: k for k, w in enumerate(words)}, {r: k for k, r in enumerate(runs, len(words))}
+    return Model(languages, *rows, logs.astype(np.float32), n[: len(words)] > 0)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` for every whole ``text``.
+    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_known`` for every whole ``text``.
 
     ``lang_pred`` is a learned language, the first in order of name where several tie, or ``und``
     (score 0) for a text that is null or has no letter. The score is the probability of the
-    language; a text in a script that the model has never seen scores the same for all.
+    language; a text in a script that the model has never seen scores the same for all. ``lang_known`` is
+    the share of the text's words that the model knows from this language, drawn towards that of clean texts
+    when there are few.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scorers = {}
@@ -172,13 +185,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def made(batch: pa.RecordBatch) -> list[pa.Array]:
         scorer = scorers.get(0) or scorers.setdefault(0, Scorer(shared.value))
         found = [scorer(t) for t in batch.column("text").to_pylist()]
-        return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+        types = (pa.string(), pa.float64(), pa.float64())
+        return [pa.array([f[k] for f in found], t) for k, t in enumerate(types)]
 
-    return with_columns(docs, made, "lang_pred string, lang_score double")
+    return with_columns(docs, made, "lang_pred string, lang_score double, lang_known double")
 
 
 def in_learned_language(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the model's languages, with their own columns."""
     names = [F.col(f"own.`{c}`").alias(c) for c in docs.columns]
     found = identify(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), "text"), model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_SCORE)).select(*names)
+    return found.where(F.col("lang_known") >= LEAST_KNOWN).select(*names)

@@ -16,9 +16,6 @@ from stillwatch.llm import backoff_lm, cap_filters, decontaminate, language_id,
 from stillwatch.llm.storage import read, stored
 from stillwatch.session import run_folder
 
-#: Key of the surrogates; whoever must not link surrogates to people should not know it.
-SURROGATE_KEY = b"corpus surrogates"
-
 
 def _held_out(folds: int):
     """Whether a document is kept out of training: one fold of its id's checksum."""
@@ -111,7 +108,7 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for the personal data in its text."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.pseudonymised(docs, surrogates.distinct_key(docs, SURROGATE_KEY))
+    return surrogates.pseudonymised(docs, surrogates.distinct_key(docs, surrogates.run_key()))
 
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

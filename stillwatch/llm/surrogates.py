@@ -7,21 +7,31 @@ word; the parts of a name found are then replaced throughout the text).
 A surrogate is a keyed permutation of what it replaces, so the same entity has the same surrogate
 in every text, different entities of a kind have different ones, and none keeps its own value:
 
-* digits, vowels and consonants stay so, in the same case and script, and separators stay;
-* valid card numbers stay valid and keep their first digit, private addresses stay private,
-  phone numbers keep their country code, mail addresses their top-level or example domain;
+* digits, vowels and consonants stay so, in the same case and script, and separators stay; letters of
+  other scripts are exchanged for their neighbours in Unicode;
+* valid card numbers stay valid and keep their first digit, private addresses stay private, mail
+  addresses keep their top-level or example domain;
+* phone numbers keep their country code and the first digit after it, and have the same other digits
+  whether they are written with the country code or without;
 * given names are exchanged within lists of one gender and script, and Russian surnames keep the
   ending that marks it.
 
+Whoever knows the key can undo the surrogates, so it comes from the caller and is kept apart from the texts;
+``run_key`` draws one at random where none is given.
+
 Before texts are rewritten, the entities of all texts are checked for two that share a surrogate;
-if there are any, the key is changed and the check repeated.
+if there are any, the key is changed and the check repeated, up to ``TRIES`` times.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import secrets
+import warnings
 from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,6 +65,28 @@ CLASSES = (
     "αειουηω", "βγδζθκλμνξπρστφχψ",
 )
 _CLASS = {c: letters for letters in CLASSES for c in letters}
+#: Marks that may make up a password.
+SYMBOLS = "!#$%&()*+-./:<=>?@[]^_{|}~"
+#: Country codes of one and two digits; all others have three.
+SHORT_COUNTRY_CODES = {
+    *"1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58".split(),
+    *"60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split(),
+}
+#: Keys that are tried before two entities with one surrogate are reported and left so.
+TRIES = 8
+
+
+@lru_cache(maxsize=10_000)
+def exchangeable(c: str) -> str:
+    """The characters that ``c``, in lower case, may be exchanged for, itself included; none for separators."""
+    if c in _CLASS:
+        return _CLASS[c]
+    if c.isdecimal():
+        return "".join(chr(ord(c) - int(c) + d) for d in range(10))
+    if not c.isalpha():
+        return ""
+    first = ord(c) & ~63
+    return "".join(o for o in map(chr, range(first, first + 64)) if o.isalpha() and o == o.lower())
 
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][\w’'-]*\w"
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
@@ -115,16 +147,17 @@ class Surrogates:
         self.permutation = Permutation(key)
         self.made = Cache(lambda found: self._made(*found), 100_000)
 
-    def form(self, text: str, tweak: str) -> str:
-        """``text`` with its letters and digits permuted within their classes; case stays."""
+    def form(self, text: str, tweak: str, symbols: str = "") -> str:
+        """``text`` with its letters, digits and the given ``symbols`` permuted within their classes; case stays."""
         low = [c.lower() if len(c.lower()) == 1 else c for c in text]
-        spots = [(k, _CLASS[c]) for k, c in enumerate(low) if c in _CLASS]
+        classes = [symbols if c in symbols else exchangeable(c) for c in low]
+        spots = [(k, own) for k, own in enumerate(classes) if len(own) > 1 and low[k] in own]
         value, size = 0, 1
         for k, letters in spots:
             value, size = value * len(letters) + letters.index(low[k]), size * len(letters)
-        if size == 1:
-            return text
-        shape = "".join(str(CLASSES.index(letters)) for _, letters in spots)
+        if size == 1:  # nothing to exchange, as in a row of emoji
+            return hashlib.blake2b(text.encode(), key=self.permutation.key, digest_size=8).hexdigest() if text else text
+        shape = "".join(letters[0] for _, letters in spots)
         value = self.permutation(value, size, f"{tweak}/{shape}".encode())
         out = list(text)
         for k, letters in reversed(spots):
@@ -135,6 +168,8 @@ class Surrogates:
     def _digits(self, text: str, tweak: str, first: int = 0, last: int | None = None) -> str:
         """``text`` with the digits from ``first`` to ``last`` permuted."""
         spots = [k for k, c in enumerate(text) if c.isdecimal() and c.isascii()][first:last]
+        if not spots:
+            return text
         own = self.form("".join(text[k] for k in spots), tweak)
         out = list(text)
         for k, c in zip(spots, own, strict=True):
@@ -150,8 +185,7 @@ class Surrogates:
             # A host name is the same in every address, and an address is a person at a host.
             return ".".join([f"{self.form(local, 'email')}@{self.form(host, 'host')}", *labels[-kept:]]).replace("@.", "@")
         if kind == "phone":
-            digits = sum(c.isdecimal() for c in text)
-            return self._digits(text, "phone", max(digits - 10, 0) if digits > 10 else 0)
+            return self._digits(text, "phone", national_start(text) + 1)
         if kind == "card":
             out = self._digits(text, "card", 1, -1)
             last = max(k for k, c in enumerate(out) if c.isdecimal())
@@ -166,7 +200,7 @@ class Surrogates:
             ending = next((e for e in SURNAME_ENDINGS if text.lower().endswith(e) and len(text) > len(e) + 1), "")
             stem = text[: len(text) - len(ending)]
             return self.form(stem, "surname") + text[len(stem) :]
-        return self.form(text, kind)
+        return self.form(text, kind, SYMBOLS if kind == "secret" else "")
 
     def _address(self, text: str) -> str:
         parts = [int(p) for p in text.split(".")]
@@ -228,11 +262,20 @@ def luhn(text: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def national_start(phone: str) -> int:
+    """How many digits stand before the national number: the country code and the 0 for calls within the country."""
+    digits = "".join(c for c in phone if c.isdecimal())
+    code = 0
+    if phone.startswith("+"):
+        code = next((n for n in (1, 2) if digits[:n] in SHORT_COUNTRY_CODES), 3)
+    return code + (digits[code : code + 1] == "0")
+
+
 def canonical(kind: str, text: str) -> str:
     """What makes two mentions the same entity: neither case nor separators."""
     if kind in ("phone", "card", "number"):
         digits = "".join(c for c in text if c.isdecimal())
-        return digits[-10:] if kind == "phone" else digits
+        return digits[national_start(text) :] if kind == "phone" else digits
     return text.lower() if kind in ("email", "surname", "given name") else text
 
 
@@ -262,10 +305,19 @@ def colliding(docs: DataFrame, key: bytes) -> DataFrame:
     return found.groupBy("kind", "surrogate").agg(F.count("*").alias("entities")).where("entities > 1")
 
 
+def run_key() -> bytes:
+    """The secret in the environment variable ``SURROGATE_KEY``, or a random key for this run alone."""
+    return os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
+
+
 def distinct_key(docs: DataFrame, key: bytes) -> bytes:
     """``key``, or the first key derived from it, that gives all entities surrogates of their own."""
-    while not colliding(docs, key).isEmpty():
+    for _ in range(TRIES):
+        shared = colliding(docs, key).first()
+        if shared is None:
+            return key
         key = hashlib.blake2b(key).digest()
+    warnings.warn(f"{shared['entities']} entities of the kind '{shared['kind']}' share a surrogate under every key tried", stacklevel=2)
     return key
 
 
@@ -288,5 +340,10 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates for the personal data in ``text``, and no other change."""
-    out = pseudonymised(docs.withColumnRenamed("pii", "_pii"), distinct_key(docs, key))
-    return out.drop("pii").withColumnRenamed("_pii", "pii").select(*[F.col(f"`{c}`") for c in docs.columns])
+    surrogates = _surrogates(docs, distinct_key(docs, key))
+
+    def made(batch: pa.RecordBatch) -> list[pa.Array]:
+        run = surrogates()
+        return [pa.array([run(t)[0] if t else t for t in batch.column("text").to_pylist()], pa.string())]
+
+    return with_columns(docs, made, "text string").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -36,6 +36,8 @@ TERMS = 2_000
 LEAST_SHARE, CHANCE = 0.8, 0.01
 #: Words before a match in which a word of reporting makes it quoted.
 WINDOW = 6
+#: The longest quotation, in words and marks.
+QUOTATION = 60
 
 #: Words that introduce what somebody else said.
 REPORTING = frozenset("said says say wrote writes called calls quote quoted according dit écrit sagte sagt schrieb dijo dice escribió".split())
@@ -142,13 +144,20 @@ class Matcher:
         hits = {w: near for w in set(find_words(text)) if (near := self.nearest[w])}
         if not hits:
             return []
-        found, open_quote, reported = set(), False, -WINDOW - 1
-        for at, token in enumerate(TOKENS.findall(text)):
-            if token in QUOTES:
-                open_quote = not open_quote
+        tokens = TOKENS.findall(text)
+        marks = iter([k for k, token in enumerate(tokens) if token in QUOTES])
+        found, closed, reported = set(), -1, -WINDOW - 1
+        opened = next(marks, None)
+        for at, token in enumerate(tokens):
+            if at == opened:
+                # A mark opens a quotation if the next one is near enough to close it; an inch mark stands alone.
+                following = next(marks, None)
+                if following is not None and following - at <= QUOTATION:
+                    closed, following = following, next(marks, None)
+                opened = following
             elif token in hits:
                 edits, term = hits[token]
-                quoted = ", quoted" if open_quote or at - reported <= WINDOW else ""
+                quoted = ", quoted" if at < closed or at - reported <= WINDOW else ""
                 found.add(f"{term}: {'misspelled' if edits else 'exact'}{quoted}")
             elif token in REPORTING:
                 reported = at
