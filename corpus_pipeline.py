@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwatch.llm import decontaminate, language_id, near_text, piece_transducer, surrogates
-from stillwatch.llm.queries import SURROGATE_KEY
 from stillwatch.llm.storage import read, stored
 from stillwatch.session import ship_package
 
@@ -37,8 +36,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
     ship_package(spark)
-    out = surrogates.with_surrogates(docs, SURROGATE_KEY)
-    return out.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    out = surrogates.with_surrogates(docs, surrogates.run_key())
+    if "n_chars" not in out.columns:
+        return out
+    return out.withColumn("n_chars", F.coalesce(F.length("text").cast(out.schema["n_chars"].dataType), "n_chars"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
