@@ -99,3 +99,49 @@ def test_files_of_a_partitioned_table_follow_its_size(spark):
     folder = run_folder(spark, "test")
     back = store.commit(spark, f"{folder}/t", frames, ["camera_id"])
     assert back.count() == 4000 and len(back.inputFiles()) == 4
+
+
+def test_incidents_equal_plain_search(spark):
+    """Made-up movement: sites under several spellings, cameras without one, gaps of just 60 seconds and ties."""
+    rng, t0 = random.Random(3), dt.datetime(2026, 3, 2, 0, 59)
+    cameras = [(1, " North "), (2, "NORTH"), (3, None), (4, "  "), (5, "south")]
+    moves = [(rng.randint(1, 6), t0 + dt.timedelta(seconds=20 * rng.randrange(2000))) for _ in range(700)]
+    moves += [(3, t0), (3, t0 + dt.timedelta(seconds=60)), (1, t0), (2, t0)]
+    rows = [(c, t, True) for c, t in moves] + [(1, None, True), (5, t0, False)]
+    site = {c: (name or "").strip().lower() or None for c, name in cameras}
+    want, places = [], {}
+    for c, t in moves:
+        places.setdefault((site.get(c), None if site.get(c) else c), []).append((t, c))
+    for (name, _), seen in places.items():
+        seen.sort()
+        cuts = [0, *(k for k in range(1, len(seen)) if (seen[k][0] - seen[k - 1][0]).total_seconds() > 60), len(seen)]
+        for lo, hi in zip(cuts, cuts[1:]):
+            part = seen[lo:hi]
+            want.append((part[0][1], part[0][0], part[-1][0], name, len({c for _, c in part}), len(part)))
+    records = spark.createDataFrame(rows, "camera_id long, ts timestamp, is_movement_present boolean")
+    got = fleet_jobs.incidents(records, spark.createDataFrame(cameras, "camera_id long, site string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_repair_gives_late_files_their_verdict(spark):
+    """Made-up files of two cameras; of the first, a history sample and its neighbour come late and one frame twice."""
+    t0 = dt.datetime(2026, 3, 2)
+    rows = []
+    for camera in (1, 2):
+        for n in range(12):
+            level = 200 if (camera, n) == (1, 1) else 90
+            late = 100 if camera == 1 and n in (1, 2) else 0
+            image = np.full((24, 32), level, np.uint8).tobytes()
+            rows.append((f"c{camera}/{n}", t0 + dt.timedelta(seconds=n + late), camera, n, 24, 32, 1, "uint8", image))
+    rows.append(("c1/again", t0 + dt.timedelta(seconds=300), *rows[5][2:8], np.full((24, 32), 250, np.uint8).tobytes()))
+    schema = "path string, modificationTime timestamp, camera_id long, frame_no long, height int, width int, channels int, dtype string, data binary"
+    files = spark.createDataFrame(rows, schema)
+    params = MotionParams(work_height=24, work_width=32, blur_size=3, min_area=20.0)
+    table = run_folder(spark, "test") + "/motion"
+    got = {(r["camera_id"], r["frame_no"]): r for r in fleet_jobs.repaired_motion(files, table, params).collect()}
+    assert len(got) == 24
+    assert {k for k, r in got.items() if r["was_missing"]} == {(1, 1), (1, 2)}
+    assert not any(r["is_changed"] for (camera, _), r in got.items() if camera == 2)
+    assert got[1, 5]["is_changed"] and got[1, 5]["is_movement_present"]
+    stored = {(r["camera_id"], r["frame_no"]): r["boxes"] for r in store.read_current(spark, table).collect()}
+    assert stored == {k: r["boxes"] for k, r in got.items()}
