@@ -15,7 +15,8 @@ the rest.
 
 Items are held in memory in groups of about ``GROUP`` bytes; documents are read once for each group.
 Texts are compared in lower case with runs of white space as one space, in UTF-8 bytes. Items of
-fewer than ``LEAST`` bytes cannot be told from chance and are not searched; null texts match nothing.
+fewer than ``LEAST`` bytes would match by chance with edits, so only exact copies of them count, and
+not inside a longer word. Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +37,7 @@ EDITS = 0.2
 LEAST = 24
 #: For each walk its steps, how many of them are sampled and the items it serves, by their most
 #: bytes: short items have few windows, so theirs must be shorter to outlive as many edits.
-WALKS = ((32, 20, 1 << 30), (32, 20, 1 << 30), (22, 14, 128), (22, 14, 128))
+WALKS = ((32, 20, 1 << 30), (32, 20, 1 << 30), (22, 14, 128), (22, 14, 128), (16, 11, 48), (16, 11, 48))
 #: Bytes of items searched for at once, of text searched at once and walked through at once.
 GROUP, SLICE, BLOCK = 1 << 21, 1 << 21, 1 << 14
 FILTER_BITS = 23
@@ -114,11 +116,15 @@ class Items:
     offsets: np.ndarray
     lengths: np.ndarray
     letters: np.ndarray
+    #: Items too short for windows, by text; their numbers follow those of the others.
+    short: ahocorasick.Automaton | None
 
 
 def prepared(rows: list[tuple[int, str]]) -> Items:
-    """Items (id and text) made ready for the search; those that are too short are left out."""
-    found = [(k, text) for k, text in ((k, normalised(t)) for k, t in rows) if len(text) >= LEAST]
+    """Items (id and text) made ready for the search."""
+    every = [(k, normalised(t)) for k, t in rows]
+    found = [(k, text) for k, text in every if len(text) >= LEAST]
+    brief = [(k, text) for k, text in every if 0 < len(text) < LEAST]
     texts = [text for _, text in found]
     sizes = np.array([len(t) for t in texts], np.int64)
     item = np.repeat(np.arange(len(texts), dtype=np.int32), sizes + len(PAD))
@@ -144,7 +150,33 @@ def prepared(rows: list[tuple[int, str]]) -> Items:
             letters[piece] = (1 << unused) - 1  # pieces fill the high bits; the others match anything
             for bit, c in enumerate(text[offsets[piece] : offsets[piece] + lengths[piece]], unused):
                 letters[piece, c] |= np.uint64(1 << bit)
-    return Items([k for k, _ in found], texts, sizes, windows, first, offsets, lengths, letters)
+    numbers: dict[str, list[int]] = {}
+    for number, (_, text) in enumerate(brief, len(found)):
+        numbers.setdefault(text.decode(), []).append(number)
+    short = ahocorasick.Automaton() if numbers else None
+    for text, own in numbers.items():
+        short.add_word(text, (len(text), own))
+    if short:
+        short.make_automaton()
+    ids, texts = ([row[k] for row in found + brief] for k in (0, 1))
+    return Items(ids, texts, sizes, windows, first, offsets, lengths, letters, short)
+
+
+def _one_word(left: str, right: str) -> bool:
+    """Whether two neighbouring characters belong to one word; scripts from Thai on put no spaces between words."""
+    return left.isalnum() and right.isalnum() and max(left, right) < "\u0e00"
+
+
+def _exact(items: Items, text: bytes) -> set[int]:
+    """Numbers of the short items that stand in a text as they are."""
+    found: set[int] = set()
+    letters = text.decode()
+    for last, (size, numbers) in items.short.iter(letters):
+        start, end = last - size + 1, last + 1
+        inside = start and _one_word(letters[start - 1], letters[start])
+        if not inside and not (end < len(letters) and _one_word(letters[last], letters[end])):
+            found.update(numbers)
+    return found
 
 
 def _piece_edits(items: Items, piece: np.ndarray, data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -229,6 +261,8 @@ def search(items: Items, texts: list[bytes]) -> list[tuple[int, int, int]]:
             if edits <= EDITS * len(own):
                 pair = int(text[k]), int(item[k])
                 best[pair] = min(edits, best.get(pair, edits))
+    if items.short:
+        best |= {(k, number): 0 for k, own in enumerate(texts) for number in _exact(items, own)}
     return [(*pair, edits) for pair, edits in best.items()]
 
 
@@ -279,6 +313,9 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in whose text no item is found, with their own columns."""
-    found = stored(find_passages(docs, items).select(F.col("text_hash").alias("_hash")).distinct(), "passages")
+    """The rows of ``docs`` in whose text no item is found, with their own columns.
+
+    Items of fewer than ``LEAST`` bytes cost no document its place: a clean text may well hold "42".
+    """
+    found = stored(find_passages(docs, items).where(F.col("item_bytes") >= LEAST).select(F.col("text_hash").alias("_hash")).distinct(), "passages")
     return docs.join(found, F.xxhash64(docs["text"]) == found["_hash"], "left_anti")
