@@ -236,3 +236,17 @@ def test_large_masks_match_flood_fill(h, w, density, seed):
         x0, y0 = c[:, 0].min(), c[:, 1].min()
         got.append((int(x0), int(y0), int(c[:, 0].max() - x0 + 1), int(c[:, 1].max() - y0 + 1)))
     assert got == brute_outer_regions(mask)
+
+
+def test_blur_multiplies_little_more_than_its_band():
+    bands = imaging.blur_bands(640, 21, imaging.ALONG)
+    assert [b[0] for b in bands[1:]] == [b[1] for b in bands[:-1]] and bands[-1][1] == 640
+    assert sum(part.size for *_, part in bands) < 640 * 640 / 10
+
+
+def test_working_frames_equal_the_single_steps():
+    rng = np.random.default_rng(3)
+    for shape in ((2, 24, 32, 3), (1, 37, 53, 3), (1, 480, 640, 1), (1, 5, 7, 1)):
+        stack = rng.integers(0, 256, shape, dtype=np.uint8)
+        steps = imaging.blur(imaging.to_gray(imaging.resize(stack, 480, 640)), 21)
+        assert np.array_equal(imaging.preprocess(stack, 480, 640, 21), steps)
