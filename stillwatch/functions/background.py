@@ -26,6 +26,11 @@ def is_sample(position: int, frame_no: int, k: int, stride: int) -> bool:
     return position < k or frame_no % stride == 0
 
 
+def near(a: np.ndarray, b: np.ndarray, thr: int) -> np.ndarray:
+    """Where two arrays of bytes differ by at most ``thr``."""
+    return np.maximum(a, b) - np.minimum(a, b) <= thr
+
+
 def classify(frame: np.ndarray, samples: list[np.ndarray], k: int, dist2: int) -> np.ndarray:
     """Mask of one working frame (2-D uint8) against its history samples.
 
@@ -38,31 +43,25 @@ def classify(frame: np.ndarray, samples: list[np.ndarray], k: int, dist2: int) -
         return np.full(frame.shape, FOREGROUND, dtype=np.uint8)
     flat = frame.reshape(-1)
     order = list(reversed(samples))
-    p = flat.astype(np.int16)
     close = np.zeros(flat.shape, dtype=np.uint8)
     if dist2 <= 0:
         open_idx = np.arange(flat.size)
     else:
-        # (p - s)^2 < dist2  <=>  lo <= s <= hi, with the bounds saturated to the byte range.
+        # (p - s)^2 < dist2  <=>  |p - s| <= thr
         thr = math.isqrt(dist2 - 1)
-        lo = np.clip(p - thr, 0, 255).astype(np.uint8)
-        hi = np.clip(p + thr, 0, 255).astype(np.uint8)
         for s in order[:k]:
-            sf = s.reshape(-1)
-            close += (sf >= lo) & (sf <= hi)
-        open_idx = np.nonzero(close < k)[0]
-        lo_o, hi_o = lo[open_idx], hi[open_idx]
+            close += near(s.reshape(-1), flat, thr)
+        open_idx = np.flatnonzero(close < k)
+        close_o, p_o = close[open_idx], flat[open_idx]
         for s in order[k:]:
             if open_idx.size == 0:
                 break
-            so = s.reshape(-1)[open_idx]
-            close_o = close[open_idx] + ((so >= lo_o) & (so <= hi_o))
-            close[open_idx] = close_o
+            close_o = close_o + near(s.reshape(-1)[open_idx], p_o, thr)
             still = close_o < k
-            open_idx, lo_o, hi_o = open_idx[still], lo_o[still], hi_o[still]
+            open_idx, close_o, p_o = open_idx[still], close_o[still], p_o[still]
     mask = np.full(flat.shape, BACKGROUND, dtype=np.uint8)
     if open_idx.size:
-        po = p[open_idx]
+        po = flat[open_idx].astype(np.int16)
         po2 = po * 2
         shadow = np.zeros(open_idx.shape, dtype=np.uint8)
         for s in order:
