@@ -20,7 +20,7 @@ import math
 
 import numpy as np
 
-from stillwatch.functions.background import BACKGROUND, FOREGROUND, SHADOW
+from stillwatch.functions.background import BACKGROUND, FOREGROUND, SHADOW, near
 
 
 def refresh_periods(history: int, n_per_bank: int) -> tuple[int, int, int]:
@@ -59,52 +59,68 @@ class KnnModel:
 
     def _init(self, shape):
         n3 = 3 * self.n
-        h, w = shape
-        self.banks = np.zeros((n3, h, w), dtype=np.uint8)
-        self.valid = np.zeros((n3, h, w), dtype=bool)
+        size = math.prod(shape)
+        self.banks = np.zeros((n3, size), dtype=np.uint8)
+        self.valid = np.zeros((n3, size), dtype=bool)
         newest_first = list(reversed(self._pending))[:n3]
         for i, s in enumerate(newest_first):
-            self.banks[i] = s
+            self.banks[i] = s.reshape(-1)
             self.valid[i] = True
-        self.ptr = np.zeros((3, h, w), dtype=np.int64)
-        top = refresh_periods(self.history, self.n)
-        self.phase = np.stack([self.rng.integers(0, p, size=(h, w)) for p in top])
+        self.ptr = np.zeros((3, size), dtype=np.uint8)
+        self.top = refresh_periods(self.history, self.n)
+        self.phase = [self.rng.integers(0, p, size=size).astype(np.min_scalar_type(p)) for p in self.top]
 
     def _classify(self, p: np.ndarray) -> np.ndarray:
+        """Mask of one frame; as soon as ``k`` samples are close to a pixel, it is compared with no more."""
+        flat = p.reshape(-1)
         thr = math.isqrt(self.dist2 - 1) if self.dist2 > 0 else -1
-        p16 = p.astype(np.int16)
-        s16 = self.banks.astype(np.int16)
-        close = ((np.abs(s16 - p16) <= thr) & self.valid).sum(axis=0)
-        mask = np.full(p.shape, FOREGROUND, dtype=np.uint8)
-        undecided = close < self.k
-        if undecided.any():
+        close = np.zeros(flat.shape, dtype=np.uint8)
+        for s, valid in zip(self.banks[: self.k], self.valid):
+            close += near(s, flat, thr) & valid
+        left = np.flatnonzero(close < self.k)
+        close, own = close[left], flat[left]
+        for s, valid in zip(self.banks[self.k :], self.valid[self.k :]):
+            if not left.size:
+                break
+            close = close + (near(s[left], own, thr) & valid[left])
+            still = close < self.k
+            if not still.all():
+                left, close, own = left[still], close[still], own[still]
+        mask = np.full(flat.shape, BACKGROUND, dtype=np.uint8)
+        if left.size:
             # p / s within [ratio, 1] for s > 0, in integers: ratio * s <= p <= s.
-            lo = np.ceil(self.ratio * s16).astype(np.int16)
-            shadow = ((s16 > 0) & (p16 >= lo) & (p16 <= s16) & self.valid).sum(axis=0)
-            mask[undecided & (shadow >= self.k)] = SHADOW
-        mask[~undecided] = BACKGROUND
-        return mask
+            least = np.ceil(self.ratio * np.arange(256)).astype(np.int16)
+            shadow = np.zeros(left.shape, dtype=np.uint8)
+            for s, valid in zip(self.banks, self.valid):
+                s = s[left]
+                shadow += (s > 0) & (own <= s) & (own >= least[s]) & valid[left]
+            mask[left] = np.where(shadow >= self.k, SHADOW, FOREGROUND)
+        return mask.reshape(p.shape)
 
     def _refresh(self, p: np.ndarray, t: int) -> None:
-        n = self.n
+        n, size = self.n, p.size
+        flat, banks, valid = p.reshape(-1), self.banks.reshape(-1), self.valid.reshape(-1)
         periods = refresh_periods(min(2 * (t + 1), self.history), n)
         for bank, period in enumerate(periods):
-            due = (t + self.phase[bank]) % period == 0
-            if not due.any():
+            if period == 1:
+                due = np.arange(size)
+            else:
+                phases = (t + np.arange(self.top[bank])) % period == 0
+                due = np.flatnonzero(phases[self.phase[bank]])
+            if not due.size:
                 continue
-            ys, xs = np.nonzero(due)
-            slot = self.ptr[bank, ys, xs]
+            slot = self.ptr[bank][due]
             if bank == 0:
-                value = p[ys, xs]
-                ok = np.ones(len(ys), dtype=bool)
+                value, ok = flat[due], True
             else:
-                src = (bank - 1) * n + self.rng.integers(0, n, size=len(ys))
-                value = self.banks[src, ys, xs]
-                ok = self.valid[src, ys, xs]
-            dst = bank * n + slot
-            self.banks[dst, ys, xs] = value
-            self.valid[dst, ys, xs] = ok
-            self.ptr[bank, ys, xs] = (slot + 1) % n
+                src = ((bank - 1) * n + self.rng.integers(0, n, size=due.size)) * size + due
+                value, ok = banks[src], valid[src]
+            dst = (bank * n + slot.astype(np.int64)) * size + due
+            banks[dst] = value
+            valid[dst] = ok
+            slot += 1
+            slot[slot == n] = 0
+            self.ptr[bank][due] = slot
 
     def apply(self, working: np.ndarray, frame_no: int) -> tuple[np.ndarray, bool]:
         if self.banks is None:

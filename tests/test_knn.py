@@ -1,5 +1,7 @@
 """The randomly refreshed KNN background model: seeded, parallel and sensible on a built scene."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -47,3 +49,14 @@ def test_knn_job_flags_the_object_and_not_the_still_camera(spark):
     assert still and not any(r[3] for r in still[4:])
     moving = {r[1] for r in got if r[0] == 1 and r[3]}
     assert 30 in moving and all(f >= 30 for f in moving if f > 5)
+
+
+def test_model_works_on_bytes():
+    frames = np.random.default_rng(5).integers(0, 256, (4, 120, 160), dtype=np.uint8)
+    model = KnnModel(None, list(frames[:2]), 40, seed=1)
+    model.apply(frames[2], 40)
+    tracemalloc.start()
+    model.apply(frames[3], 41)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * frames[3].size
