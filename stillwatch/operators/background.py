@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stillwatch.functions.arrow import binary_values, int_lists, pack_binary
+from stillwatch import schema as S
+from stillwatch.functions.arrow import binary_values, contour_columns, pack_binary
 from stillwatch.functions.background import is_sample
 from stillwatch.functions.motion_kernel import STACK_ROWS, RawFrame, mask_contours, mask_counts, new_model, prepare
 from stillwatch.functions.packing import pack, unpack
@@ -62,7 +63,9 @@ CONTOURS_SCHEMA = T.StructType(
         T.StructField("channels", T.IntegerType()),
         T.StructField("dtype", T.StringType()),
         T.StructField("is_warmup", T.BooleanType()),
-        T.StructField("contours_xy", T.ArrayType(T.ArrayType(T.IntegerType()))),
+        T.StructField("contours", T.ArrayType(S.CONTOUR)),
+        T.StructField("areas", T.ArrayType(T.DoubleType())),
+        T.StructField("boxes", T.ArrayType(S.BOX)),
     ]
 )
 ACTIVITY_SCHEMA = T.StructType(
@@ -74,7 +77,13 @@ ACTIVITY_SCHEMA = T.StructType(
         T.StructField("shadow_frames", T.LongType()),
     ]
 )
-SCHEMAS = {"mask": MASK_SCHEMA, "counts": COUNTS_SCHEMA, "contours": CONTOURS_SCHEMA, "activity": ACTIVITY_SCHEMA}
+SCHEMAS = {
+    "mask": MASK_SCHEMA,
+    "counts": COUNTS_SCHEMA,
+    "contours": CONTOURS_SCHEMA,
+    "motion": CONTOURS_SCHEMA,
+    "activity": ACTIVITY_SCHEMA,
+}
 
 #: Frame numbers in one range of the routes table.
 RANGE = 1024
@@ -190,7 +199,9 @@ def _history(table: pa.Table, params: MotionParams, first_by: tuple[str, ...]) -
 
 def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_only: bool, first_by: tuple[str, ...]):
     empty = schema_empty(schema)
-    copied = [f.name for f in schema.fields if f.name not in ("is_warmup", "contours_xy", "sample")] if mode == "contours" else []
+    with_contours = mode in ("contours", "motion")
+    made = ("is_warmup", "contours", "areas", "boxes", "sample")
+    copied = [f.name for f in schema.fields if f.name not in made] if with_contours else []
 
     def run(table: pa.Table) -> pa.Table:
         left = first_per_frame(table.filter(table.column("is_own")), first_by)
@@ -218,8 +229,8 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
                     if warm:
                         continue
                     if heat_fg is None:
-                        heat_fg = np.zeros(mask.shape, np.int64)
-                        heat_sh = np.zeros(mask.shape, np.int64)
+                        heat_fg = np.zeros(mask.shape, np.int32)
+                        heat_sh = np.zeros(mask.shape, np.int32)
                     heat_fg += mask != 0
                     heat_sh += mask == 127
                     continue
@@ -238,7 +249,7 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
                     rows["n_foreground"].append(fg)
                 else:
                     cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
-                    rows["contours_xy"].append(cont)
+                    rows["contours"].append(cont)
                     if "sample" in rows:
                         rows["sample"].append(pack(w.tobytes()) if sampled else None)
                     taken.append(i)
@@ -248,13 +259,14 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
             ys, xs = np.nonzero(heat_fg)
             return pa.table(
                 {
-                    "camera_id": pa.array([camera] * len(xs), pa.int64()),
+                    "camera_id": pa.array(np.full(len(xs), camera, np.int64)),
                     "x": pa.array(xs.astype(np.int32)),
                     "y": pa.array(ys.astype(np.int32)),
-                    "fg_frames": pa.array(heat_fg[ys, xs]),
-                    "shadow_frames": pa.array(heat_sh[ys, xs]),
+                    "fg_frames": pa.array(heat_fg[ys, xs].astype(np.int64)),
+                    "shadow_frames": pa.array(heat_sh[ys, xs].astype(np.int64)),
                 }
             )
+        shapes = contour_columns(rows["contours"], params.min_area if mode == "motion" else 0.0) if with_contours else {}
         cols = {}
         for f in schema.fields:
             if f.name in copied:
@@ -263,8 +275,8 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
                 cols[f.name] = src.cast(arrow_type(f.dataType))
             elif f.name in ("data", "sample"):
                 cols[f.name] = pack_binary(rows[f.name])
-            elif f.name == "contours_xy":
-                cols[f.name] = int_lists(rows["contours_xy"])
+            elif f.name in shapes:
+                cols[f.name] = shapes[f.name]
             else:
                 cols[f.name] = pa.array(rows[f.name], type=arrow_type(f.dataType))
         return pa.table(cols)
@@ -284,13 +296,10 @@ def arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 def schema_empty(schema: T.StructType) -> pa.Table:
-    fields = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
-            fields.append(pa.field(f.name, pa.list_(pa.list_(pa.int32()))))
-        else:
-            fields.append(pa.field(f.name, arrow_type(f.dataType)))
-    return pa.schema(fields).empty_table()
+    shapes = contour_columns([])
+    return pa.schema(
+        [pa.field(f.name, shapes[f.name].type if f.name in shapes else arrow_type(f.dataType)) for f in schema.fields]
+    ).empty_table()
 
 
 def chunk_partitions(spark) -> int:
@@ -323,13 +332,14 @@ def run_background(
     remove copies.
 
     ``mode`` picks the output: ``mask``, ``counts``, ``contours`` (all outer
-    contours of each mask as flat x, y lists) or ``activity``. ``emit`` names
+    contours of each mask with their areas and boxes), ``motion`` (only those of at
+    least ``params.min_area``) or ``activity``. ``emit`` names
     a boolean column of ``clean``: only chunks holding such rows are
     processed and only those rows are returned, while every frame still
     counts as history. ``prior`` is a saved model (camera_id, slot,
     frame_no, data, frames_seen, and ``codec`` where data is compressed) of
     working frames that precede ``clean``. ``live`` (camera_id, frame_no) names
-    the frames that count at all; by default all do. In ``contours`` mode,
+    the frames that count at all; by default all do. With contours,
     ``keep`` names further columns to return, and with ``samples`` the column
     ``sample`` has the compressed working frame of every history sample.
     """
@@ -370,7 +380,7 @@ def run_background(
         )
         routed = routed.unionByName(saved, allowMissingColumns=True)
     schema = SCHEMAS[mode]
-    if mode == "contours":
+    if mode in ("contours", "motion"):
         more = [clean.schema[c] for c in keep if c not in schema.names]
         more += [T.StructField("sample", T.BinaryType())] if samples else []
         schema = T.StructType(schema.fields + more)

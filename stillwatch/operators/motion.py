@@ -1,9 +1,7 @@
-"""Contour geometry, movement flags and motion records as native Spark expressions.
+"""Contours, movement flags and motion records from what the background stage returns.
 
-The background stage returns each mask's contours as flat (x, y) integer
-lists. Everything after that (points, polygon area, bounding boxes, the area
-filter, counts and flags) is plain Spark SQL, so it stays in generated JVM
-code.
+The background stage measures the area and box of every contour where it finds them. What
+follows (one row per contour, the area filter, counts and flags) is plain Spark SQL.
 """
 
 from __future__ import annotations
@@ -11,61 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwatch.params import MotionParams
-
-
-def points_of(xy: Column) -> Column:
-    """Flat [x0, y0, x1, y1, ...] to array<struct<x:int, y:int>>."""
-    n = F.size(xy) / 2
-    return F.transform(
-        F.sequence(F.lit(0), (n - 1).cast("int")),
-        lambda i: F.struct(F.get(xy, i * 2).alias("x"), F.get(xy, i * 2 + 1).alias("y")),
-    )
-
-
-def contour_area(points: Column) -> Column:
-    """Half the absolute shoelace sum over the points, closing the polygon."""
-    n = F.size(points)
-
-    def term(acc, i):
-        j = (i + 1) % n
-        a, b = F.get(points, i), F.get(points, j)
-        return acc + a["x"].cast("long") * b["y"].cast("long") - b["x"].cast("long") * a["y"].cast("long")
-
-    total = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0).cast("long"), term)
-    return F.when(n < 3, F.lit(0.0)).otherwise(F.abs(total).cast("double") / 2.0)
-
-
-def bounding_box(points: Column) -> Column:
-    """Upright box: x = min x, w = max x - min x + 1; likewise y and h."""
-    xs = F.transform(points, lambda p: p["x"])
-    ys = F.transform(points, lambda p: p["y"])
-    x0, y0 = F.array_min(xs), F.array_min(ys)
-    return F.struct(
-        x0.alias("x"),
-        y0.alias("y"),
-        (F.array_max(xs) - x0 + 1).alias("w"),
-        (F.array_max(ys) - y0 + 1).alias("h"),
-    )
-
-
-def with_contour_points(df: DataFrame) -> DataFrame:
-    """Replace ``contours_xy`` by ``all_contours``: array<array<struct<x, y>>>."""
-    return df.withColumn("all_contours", F.transform("contours_xy", points_of)).drop("contours_xy")
-
 
 def contours_table(motion: DataFrame) -> DataFrame:
     """One row per contour: contour_no, points, area and box."""
-    exploded = with_contour_points(motion).select(
-        "camera_id", "frame_no", F.posexplode("all_contours").alias("contour_no", "points")
-    )
-    return exploded.select(
+    each = F.posexplode(F.arrays_zip("contours", "areas", "boxes")).alias("contour_no", "c")
+    return motion.select("camera_id", "frame_no", each).select(
         "camera_id",
         "frame_no",
         F.col("contour_no").cast("int"),
-        "points",
-        contour_area(F.col("points")).alias("area"),
-        bounding_box(F.col("points")).alias("box"),
+        F.col("c.contours").alias("points"),
+        F.col("c.areas").alias("area"),
+        F.col("c.boxes").alias("box"),
     )
 
 
@@ -74,20 +28,18 @@ def filter_contours(contours: DataFrame, min_area: float = 2000.0) -> DataFrame:
     return contours.where(F.col("area") >= F.lit(float(min_area)))
 
 
-def motion_records(motion: DataFrame, params: MotionParams = MotionParams()) -> DataFrame:
-    """The per-frame motion record from the background stage's contour output."""
-    kept = F.filter("all_contours", lambda c: contour_area(c) >= F.lit(float(params.min_area)))
-    df = with_contour_points(motion).withColumn("contours", kept)
-    return df.select(
+def motion_records(motion: DataFrame) -> DataFrame:
+    """The per-frame motion record from the background stage's ``motion`` output."""
+    return motion.select(
         "camera_id",
         "frame_no",
         "ts",
         F.array("height", "width", "channels").alias("frame_shape"),
         F.col("dtype").alias("frame_dtype"),
         "contours",
-        F.transform("contours", bounding_box).alias("boxes"),
-        F.size("contours").cast("int").alias("contours_len"),
-        (F.size("contours") > 0).alias("is_movement_present"),
+        "boxes",
+        F.size("boxes").cast("int").alias("contours_len"),
+        (F.size("boxes") > 0).alias("is_movement_present"),
         "is_warmup",
     )
 

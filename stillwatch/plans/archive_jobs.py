@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stillwatch.functions.arrow import binary_values, int_lists
+from stillwatch.functions.arrow import binary_values
+from stillwatch.functions.contours import contour_geometry
 from stillwatch.functions.motion_kernel import RawFrame, mask_contours, new_model, prepare
-from stillwatch.operators import motion as mo
 from stillwatch.operators.validate import reject_reason, valid_frames
 from stillwatch.params import MotionParams
 from stillwatch.plans.motion_jobs import WORKING, detect_motion
@@ -71,7 +71,7 @@ def recorded_frames(recordings: DataFrame) -> DataFrame:
 
 
 def _searched(params: MotionParams):
-    """Contours of every frame; the model starts anew with each recording's frame 0."""
+    """Moving regions of every frame; the model starts anew with each recording's frame 0."""
 
     def run(batches):
         model = None
@@ -79,17 +79,17 @@ def _searched(params: MotionParams):
             names = ("recording_id", "frame_no", "height", "width", "channels")
             ids, numbers, heights, widths, channels = (batch.column(c).to_pylist() for c in names)
             views = binary_values(batch.column("data"))
-            contours, warmup = [], []
+            regions = []
             for k, number in enumerate(numbers):
                 if number == 0:
                     model = new_model(params)
                 (working,) = prepare([RawFrame(number, heights[k], widths[k], channels[k], views[k])], params)
                 mask, warm = model.apply(working, number)
-                warmup.append(warm)
-                contours.append([] if warm and params.suppress_warmup else mask_contours(mask, params))
+                areas, _ = contour_geometry([] if warm and params.suppress_warmup else mask_contours(mask, params))
+                regions.append(int((areas >= params.min_area).sum()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(warmup, pa.bool_()), int_lists(contours)],
-                names=["recording_id", "frame_no", "is_warmup", "contours_xy"],
+                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(regions, pa.int32())],
+                names=["recording_id", "frame_no", "regions"],
             )
 
     return run
@@ -99,14 +99,11 @@ def movement_segments(recordings: DataFrame, params: MotionParams = WORKING) ->
     """Runs of consecutive frames with movement in every recording.
 
     A recording is one row of bounded size and has a background model of its own, so it is searched
-    where it is read: frames go through one at a time and only their contours leave the task.
+    where it is read: frames go through one at a time and only their counts of regions leave the task.
     """
     ship_package(recordings.sparkSession)
-    found = recorded_frames(recordings).mapInArrow(
-        _searched(params), "recording_id long, frame_no long, is_warmup boolean, contours_xy array<array<int>>"
-    )
-    kept = F.filter("all_contours", lambda c: mo.contour_area(c) >= F.lit(float(params.min_area)))
-    moving = mo.with_contour_points(found).select("recording_id", "frame_no", F.size(kept).alias("regions")).where("regions > 0")
+    found = recorded_frames(recordings).mapInArrow(_searched(params), "recording_id long, frame_no long, regions int")
+    moving = found.where("regions > 0")
     by_recording = Window.partitionBy("recording_id")
     run = F.col("frame_no") - F.row_number().over(by_recording.orderBy("frame_no"))
     runs = moving.withColumn("run", run).groupBy("recording_id", "run").agg(

@@ -100,7 +100,7 @@ def resume_motion(clean: DataFrame, split: int, params: MotionParams = WORKING,
         snap.write.mode("overwrite").parquet(snapshot_folder)
         snap = spark.read.parquet(snapshot_folder)
     later = clean.where(F.col("frame_no") >= split)
-    return mo.motion_records(bg.run_background(later, params, mode="contours", prior=snap), params)
+    return mo.motion_records(bg.run_background(later, params, mode="motion", prior=snap))
 
 
 def resume_motion_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +123,8 @@ def backfill_rows(clean: DataFrame, from_ts: dt.datetime, to_ts: dt.datetime, pa
     marked = clean.withColumn("in_range", F.coalesce((F.col("ts") >= lo) & (F.col("ts") < hi), F.lit(False)))
     last = marked.where("in_range").groupBy("camera_id").agg(F.max("frame_no").alias("last_no"))
     bounded = marked.join(last, "camera_id").where(F.col("frame_no") <= F.col("last_no")).drop("last_no")
-    out = bg.run_background(bounded, params, mode="contours", emit="in_range")
-    return mo.motion_records(out, params)
+    out = bg.run_background(bounded, params, mode="motion", emit="in_range")
+    return mo.motion_records(out)
 
 
 BACKFILL_FROM = dt.datetime(2026, 3, 4)

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillwatch.operators.background import run_background
-from stillwatch.operators.motion import bounding_box, contour_area, points_of
 from stillwatch.operators.sequence import with_earlier_max
 from stillwatch.params import MotionParams
 from stillwatch.sources import store
@@ -98,18 +97,17 @@ def _cameras_after(before: DataFrame, records: DataFrame, batch_id: int, n_sampl
     )
 
 
-def motion_columns(raw: DataFrame, params: MotionParams = MotionParams()) -> DataFrame:
+def motion_columns(raw: DataFrame) -> DataFrame:
     """Kept contours, boxes, counts and flags; null for late rows and rows with an error."""
-    live = F.col("contours_xy").isNotNull()
-    kept = F.filter(F.transform("contours_xy", points_of), lambda c: contour_area(c) >= F.lit(float(params.min_area)))
-    return raw.withColumn("contours", F.when(live, kept)).select(
-        *[c for c in raw.columns if c != "contours_xy"],
+    live = F.col("contours").isNotNull()
+    return raw.select(
+        *[c for c in raw.columns if c not in ("contours", "areas", "boxes")],
         F.array("height", "width", "channels").alias("frame_shape"),
         F.col("dtype").alias("frame_dtype"),
         "contours",
-        F.transform("contours", bounding_box).alias("boxes"),
-        F.when(live, F.size("contours")).cast("int").alias("contours_len"),
-        F.when(live, F.size("contours") > 0).alias("is_movement_present"),
+        "boxes",
+        F.when(live, F.size("boxes")).cast("int").alias("contours_len"),
+        F.when(live, F.size("boxes") > 0).alias("is_movement_present"),
     )
 
 
@@ -121,7 +119,7 @@ def detect_batch(rows: DataFrame, base: str, batch_id: int, order: str, params:
     good = rows.where(F.col("error").isNull())
     live, late = on_time_and_late(good.drop("data", "error"), cameras, order)
     prior = _saved_model(cameras, good, records, params.n_samples)
-    found = run_background(good, params, prior=prior, live=live, first_by=ORDERS[order], keep=keep, samples=True)
+    found = run_background(good, params, mode="motion", prior=prior, live=live, first_by=ORDERS[order], keep=keep, samples=True)
     columns = ["camera_id", "frame_no", "ts", "height", "width", "channels", "dtype", *keep]
     columns = list(dict.fromkeys(columns))
     every = found.withColumns({"is_late": F.lit(False), "error": F.lit(None).cast("string")})
@@ -129,7 +127,7 @@ def detect_batch(rows: DataFrame, base: str, batch_id: int, order: str, params:
     failed = rows.where(F.col("error").isNotNull()).select(*columns, "error", F.lit(False).alias("is_late"))
     every = every.unionByName(failed, allowMissingColumns=True).withColumn("is_sample", F.col("sample").isNotNull())
     own = f"{records}/batch={batch_id}"
-    made = motion_columns(every, params)
+    made = motion_columns(every)
     written = Observation()
     made.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(own)
     counted = spark.createDataFrame([(batch_id, written.get["rows"])], BATCHES)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from stillwatch.functions import imaging
 from stillwatch.functions.background import BackgroundModel, classify
-from stillwatch.functions.contours import find_contours, polygon_area
+from stillwatch.functions.contours import contour_geometry, find_contours, polygon_area
 
 
 def stack(img):
@@ -250,3 +250,13 @@ def test_working_frames_equal_the_single_steps():
         stack = rng.integers(0, 256, shape, dtype=np.uint8)
         steps = imaging.blur(imaging.to_gray(imaging.resize(stack, 480, 640)), 21)
         assert np.array_equal(imaging.preprocess(stack, 480, 640, 21), steps)
+
+
+def test_contours_are_measured_all_at_once():
+    rng = np.random.default_rng(4)
+    found = find_contours(rng.random((40, 60)) < 0.3)
+    areas, boxes = contour_geometry(found)
+    assert areas.tolist() == [polygon_area(c) for c in found]
+    spans = [[*c.min(axis=0), *(c.max(axis=0) - c.min(axis=0) + 1)] for c in found]
+    assert boxes.tolist() == spans
+    assert [len(a) for a in contour_geometry([])] == [0, 0]
