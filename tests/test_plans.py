@@ -56,3 +56,8 @@ def test_motion_reads_pixels_once_and_shuffles_them_little(spark, sf001, broadca
 def test_scan_prunes_and_pushes_filters(spark, sf001):
     plan = formatted(frame_jobs.cap_frames(spark, sf001))
     assert "PushedFilters" in plan and "LessThanOrEqual(frame_no,100)" in plan
+
+
+def test_episodes_detect_motion_once(spark, sf001):
+    """Episodes are put in order from stored verdicts, so their plan holds no background stage."""
+    assert "FlatMapGroupsInArrow" not in formatted(motion_jobs.motion_episodes(spark, sf001))
