@@ -27,7 +27,7 @@ def is_sample(position: int, frame_no: int, k: int, stride: int) -> bool:
 
 
 def near(a: np.ndarray, b: np.ndarray, thr: int) -> np.ndarray:
-    """Where two arrays of bytes differ by at most ``thr``."""
+    """Where two arrays of one type differ by at most ``thr``."""
     return np.maximum(a, b) - np.minimum(a, b) <= thr
 
 

@@ -22,6 +22,9 @@ import numpy as np
 
 from stillwatch.functions.background import BACKGROUND, FOREGROUND, SHADOW, near
 
+# Stands where a bank has no sample yet: neither close to any byte nor brighter.
+NONE = -1000
+
 
 def refresh_periods(history: int, n_per_bank: int) -> tuple[int, int, int]:
     """Frames between refreshes of the short, mid and long bank for a history length."""
@@ -60,67 +63,65 @@ class KnnModel:
     def _init(self, shape):
         n3 = 3 * self.n
         size = math.prod(shape)
-        self.banks = np.zeros((n3, size), dtype=np.uint8)
-        self.valid = np.zeros((n3, size), dtype=bool)
+        self.banks = np.full((n3, size), NONE, dtype=np.int16)
         newest_first = list(reversed(self._pending))[:n3]
         for i, s in enumerate(newest_first):
             self.banks[i] = s.reshape(-1)
-            self.valid[i] = True
-        self.ptr = np.zeros((3, size), dtype=np.uint8)
+        self.every = np.arange(size)
         self.top = refresh_periods(self.history, self.n)
+        # Pixels of one phase are refreshed together, so they share the slot that is next.
+        self.slot = [np.zeros(p, dtype=np.int64) for p in self.top]
         self.phase = [self.rng.integers(0, p, size=size).astype(np.min_scalar_type(p)) for p in self.top]
 
     def _classify(self, p: np.ndarray) -> np.ndarray:
         """Mask of one frame; as soon as ``k`` samples are close to a pixel, it is compared with no more."""
-        flat = p.reshape(-1)
+        flat = p.reshape(-1).astype(np.int16)
         thr = math.isqrt(self.dist2 - 1) if self.dist2 > 0 else -1
         close = np.zeros(flat.shape, dtype=np.uint8)
-        for s, valid in zip(self.banks[: self.k], self.valid):
-            close += near(s, flat, thr) & valid
+        for s in self.banks[: self.k]:
+            close += near(s, flat, thr)
         left = np.flatnonzero(close < self.k)
         close, own = close[left], flat[left]
-        for s, valid in zip(self.banks[self.k :], self.valid[self.k :]):
+        for s in self.banks[self.k :]:
             if not left.size:
                 break
-            close = close + (near(s[left], own, thr) & valid[left])
+            close += near(s[left], own, thr)
             still = close < self.k
-            if not still.all():
+            if 4 * np.count_nonzero(still) < 3 * left.size:
                 left, close, own = left[still], close[still], own[still]
+        left, own = left[close < self.k], own[close < self.k]
         mask = np.full(flat.shape, BACKGROUND, dtype=np.uint8)
         if left.size:
             # p / s within [ratio, 1] for s > 0, in integers: ratio * s <= p <= s.
             least = np.ceil(self.ratio * np.arange(256)).astype(np.int16)
             shadow = np.zeros(left.shape, dtype=np.uint8)
-            for s, valid in zip(self.banks, self.valid):
+            for s in self.banks:
                 s = s[left]
-                shadow += (s > 0) & (own <= s) & (own >= least[s]) & valid[left]
+                shadow += (s > 0) & (own <= s) & (own >= least.take(s, mode="clip"))
             mask[left] = np.where(shadow >= self.k, SHADOW, FOREGROUND)
         return mask.reshape(p.shape)
 
     def _refresh(self, p: np.ndarray, t: int) -> None:
         n, size = self.n, p.size
-        flat, banks, valid = p.reshape(-1), self.banks.reshape(-1), self.valid.reshape(-1)
+        flat, banks = p.reshape(-1), self.banks.reshape(-1)
         periods = refresh_periods(min(2 * (t + 1), self.history), n)
         for bank, period in enumerate(periods):
-            if period == 1:
-                due = np.arange(size)
-            else:
-                phases = (t + np.arange(self.top[bank])) % period == 0
-                due = np.flatnonzero(phases[self.phase[bank]])
+            phases = (t + np.arange(self.top[bank])) % period == 0
+            due = self.every if period == 1 else np.flatnonzero(phases[self.phase[bank]])
             if not due.size:
                 continue
-            slot = self.ptr[bank][due]
             if bank == 0:
-                value, ok = flat[due], True
+                value = flat[due]
             else:
-                src = ((bank - 1) * n + self.rng.integers(0, n, size=due.size)) * size + due
-                value, ok = banks[src], valid[src]
-            dst = (bank * n + slot.astype(np.int64)) * size + due
+                src = self.rng.integers(0, n, size=due.size)
+                src += (bank - 1) * n
+                src *= size
+                src += due
+                value = banks[src]
+            dst = ((bank * n + self.slot[bank]) * size)[self.phase[bank][due]]
+            dst += due
             banks[dst] = value
-            valid[dst] = ok
-            slot += 1
-            slot[slot == n] = 0
-            self.ptr[bank][due] = slot
+            self.slot[bank][phases] = (self.slot[bank][phases] + 1) % n
 
     def apply(self, working: np.ndarray, frame_no: int) -> tuple[np.ndarray, bool]:
         if self.banks is None:
