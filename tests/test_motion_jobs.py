@@ -98,6 +98,15 @@ def test_annotate_keeps_frames_without_boxes(spark, sf001):
     assert j.where("length(data) != length(orig)").count() == 0
 
 
+def test_stored_frames_are_packed_tightly(spark, sf001, tmp_path):
+    """Scaled frames are the largest tables there are: they take much less than with the default codec."""
+    scaled = motion_jobs.resize_frames(spark, sf001)
+    scaled.write.parquet(f"{tmp_path}/own")
+    scaled.write.option("compression", "snappy").parquet(f"{tmp_path}/default")
+    own, default = (sum(f.stat().st_size for f in (tmp_path / d).glob("*.parquet")) for d in ("own", "default"))
+    assert own < 0.7 * default
+
+
 def test_frames_by_movement_partitions_frames(spark, sf001, batch_result):
     fbm = motion_jobs.frames_by_movement(spark, sf001).collect()
     got = sorted((r.camera_id, f) for r in fbm for f in r.frame_nos)
