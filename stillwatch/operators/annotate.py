@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stillwatch import schema as S
 from stillwatch.functions.annotate import draw_boxes
 from stillwatch.functions.arrow import binary_values, frame_array, pack_binary
 from stillwatch.params import MotionParams
@@ -24,7 +24,7 @@ ANNOTATED = T.StructType(
         T.StructField("width", T.IntegerType()),
         T.StructField("channels", T.IntegerType()),
         T.StructField("data", T.BinaryType()),
-        T.StructField("boxes_flat", T.ArrayType(T.IntegerType())),
+        T.StructField("boxes", T.ArrayType(S.BOX)),
         T.StructField("boxes_drawn", T.IntegerType()),
     ]
 )
@@ -38,12 +38,11 @@ def _painter(params: MotionParams):
             hs = batch.column("height").to_pylist()
             ws = batch.column("width").to_pylist()
             cs = batch.column("channels").to_pylist()
-            flat = batch.column("boxes_flat").to_pylist()
+            found = batch.column("boxes").to_pylist()
             views = binary_values(batch.column("data"))
             out, drawn = [], []
             for i, v in enumerate(views):
-                fl = flat[i] or []
-                boxes = [tuple(fl[j : j + 4]) for j in range(0, len(fl), 4)]
+                boxes = [(b["x"], b["y"], b["w"], b["h"]) for b in found[i] or []]
                 drawn.append(len(boxes))
                 if not boxes:
                     out.append(v)
@@ -52,22 +51,22 @@ def _painter(params: MotionParams):
                 out.append(np.ascontiguousarray(draw_boxes(img, boxes, ww, wh)))
             cols = [batch.column(n) for n in ("camera_id", "frame_no", "ts", "height", "width", "channels")]
             yield pa.RecordBatch.from_arrays(
-                cols + [pack_binary(out), batch.column("boxes_flat"), pa.array(drawn, pa.int32())],
+                cols + [pack_binary(out), batch.column("boxes"), pa.array(drawn, pa.int32())],
                 names=ANNOTATED.names,
             )
 
     return run
 
 
-def annotate_frames(clean: DataFrame, records: DataFrame, params: MotionParams = MotionParams()) -> DataFrame:
-    """Clean frames with their movement boxes drawn; frames without boxes are unchanged."""
-    boxes = records.select(
-        "camera_id",
-        "frame_no",
-        F.flatten(F.transform("boxes", lambda b: F.array(b["x"], b["y"], b["w"], b["h"]))).alias("boxes_flat"),
-    )
+def annotate_frames(
+    clean: DataFrame, records: DataFrame, params: MotionParams = MotionParams(), only_recorded: bool = False
+) -> DataFrame:
+    """Clean frames with their movement boxes drawn; frames without boxes are unchanged.
+
+    With ``only_recorded``, frames that have no row in ``records`` are left out.
+    """
     src = clean.select("camera_id", "frame_no", "ts", "height", "width", "channels", "data").join(
-        boxes, ["camera_id", "frame_no"], "left"
+        records.select("camera_id", "frame_no", "boxes"), ["camera_id", "frame_no"], "inner" if only_recorded else "left"
     )
     ship_package(clean.sparkSession)
     return src.mapInArrow(_painter(params), ANNOTATED)

@@ -13,7 +13,7 @@ from stillwatch.operators import motion as mo
 from stillwatch.operators import pixels as px
 from stillwatch.params import MotionParams
 from stillwatch.plans.frame_jobs import clean_frames
-from stillwatch.plans.motion_jobs import detect_motion_frames
+from stillwatch.plans.motion_jobs import detect_motion_frames, motion_records
 from stillwatch.session import run_folder, tune_for_frames
 from stillwatch.sources import store
 
@@ -37,11 +37,10 @@ def annotate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_annotated_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write annotated movement frames to a review folder partitioned by camera; return what was written."""
-    clean = _clean(spark, tables_dir)
-    rec = detect_motion_frames(clean, WORKING)
-    moving = rec.where("is_movement_present").select("camera_id", "frame_no", "boxes")
-    ann = an.annotate_frames(clean.join(moving.select("camera_id", "frame_no"), ["camera_id", "frame_no"], "left_semi"), moving, WORKING)
-    out = ann.join(moving, ["camera_id", "frame_no"]).select(
+    found = motion_records(spark, tables_dir).where("is_movement_present").select("camera_id", "frame_no", "boxes")
+    # Stored, so that motion is detected once however often Spark reads the verdicts.
+    moving = store.commit(spark, run_folder(spark, "movement"), found)
+    out = an.annotate_frames(_clean(spark, tables_dir), moving, WORKING, only_recorded=True).select(
         "camera_id",
         "frame_no",
         "ts",

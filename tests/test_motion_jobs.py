@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stillwatch import schema as S
+from stillwatch.operators import annotate
 from stillwatch.operators import background as bg
 from stillwatch.operators import validate as va
 from stillwatch.params import MotionParams
@@ -98,6 +99,14 @@ def test_annotate_keeps_frames_without_boxes(spark, sf001):
     assert j.where("length(data) != length(orig)").count() == 0
 
 
+def test_annotate_can_leave_out_frames_without_a_record(spark, sf001):
+    clean = va.valid_frames(spark.read.parquet(f"{sf001}/frames.parquet"))
+    found = motion_jobs.motion_records(spark, sf001)
+    moving = found.where(F.col("frame_no") % 2 == 0)
+    got = annotate.annotate_frames(clean, moving, only_recorded=True)
+    assert rows(got, [*KEY, "boxes"]) == rows(moving, [*KEY, "boxes"])
+
+
 def test_stored_frames_are_packed_tightly(spark, sf001, tmp_path):
     """Scaled frames are the largest tables there are: they take much less than with the default codec."""
     scaled = motion_jobs.resize_frames(spark, sf001)
