@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwatch.session import run_folder, ship_package
@@ -23,3 +25,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = f"{run_folder(spark, job)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def wide_rows(spark: SparkSession, rows: int):
+    """Python workers get at most ``rows`` rows at a time from jobs run inside, as long texts and large values need."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

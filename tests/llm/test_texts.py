@@ -96,12 +96,14 @@ def katz(training: list[str | None], ids: dict[bytes, int]):
     label = lambda w: w if w in ids or w in ("start", "end") else "rare"
     single = Counter({"rare": 0, "end": len(texts)}) + Counter(label(w) for t in texts for w in t)
     single = {w: single[w] + 0.1 for w in {*single, "rare"}}
-    of_labels, of_rare = defaultdict(Counter), defaultdict(Counter)
+    of_labels, of_rare, rare_after = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
     for t in texts:
         for first, second in zip(["start", *t], [*t, "end"], strict=True):
             of_labels[label(first)][label(second)] += 1
             if label(first) == "rare":
                 of_rare[first][label(second)] += 1
+            if label(second) == "rare":
+                rare_after[first][second] += 1
 
     def distributions(followers, below):
         discounts = backoff_lm._discounts(Counter(n for own in followers.values() for n in own.values()))
@@ -122,6 +124,8 @@ def katz(training: list[str | None], ids: dict[bytes, int]):
     single = {w: n / sum(single.values()) for w, n in single.items()}
     by_label = distributions(of_labels, single)
     by_rare = distributions(of_rare, by_label.get("rare", single))
+    shares = {w: (n + 0.1) / (sum(rare.values()) + 0.1 * (len(rare) + 1)) for w, n in (rare | {None: 0}).items()}
+    own_shares = distributions(rare_after, shares)
 
     def score(text: str | None) -> float:
         t, total = backoff_lm.tokens(text), 0.0
@@ -129,7 +133,7 @@ def katz(training: list[str | None], ids: dict[bytes, int]):
             after = by_rare.get(first) or by_label.get(label(first), single)
             total += np.log10(after[label(second)])
             if label(second) == "rare":
-                total += np.log10((rare.get(second, 0) + 0.1) / (sum(rare.values()) + 0.1 * (len(rare) + 1)))
+                total += np.log10(own_shares.get(first, shares)[second if second in rare else None])
         return total
 
     return score
@@ -150,6 +154,17 @@ def test_backoff_scores_equal_brute_force(spark, monkeypatch, vocabulary):
         assert r["score"] == pytest.approx(expected((training + unseen)[r["doc_id"]]))
 
 
+def test_rare_word_is_likelier_after_the_word_it_followed(spark, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "VOCABULARY", 2)
+    # Made-up words: "often" and "usual" are frequent, all others rare, each of the same count.
+    training = ["often usual"] * 40 + ["often amber usual", "usual birch often", "cedar delta", "elder fjord"] * 3
+    model, counts = backoff_lm.train(table(spark, list(enumerate(training))))
+    assert set(model.ids) == {b"often", b"usual"}
+    texts = ["often amber", "often birch", "cedar delta", "cedar fjord"]
+    found = {r["doc_id"]: r["score"] for r in backoff_lm.score(table(spark, list(enumerate(texts))), model, counts).collect()}
+    assert found[0] > found[1] + 0.5 and found[2] > found[3] + 0.5
+
+
 def test_pair_counts_beyond_32_bits_add_up():
     many = np.array([3_000_000_000], np.uint64).tobytes()
     row = {"kind": "pairs", "docs": None, "keys": np.array([5], np.uint32).tobytes(), "sizes": many}
