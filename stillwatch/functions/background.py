@@ -20,6 +20,8 @@ from collections import deque
 import numpy as np
 
 BACKGROUND, SHADOW, FOREGROUND = 0, 127, 255
+# Older samples compared before the pixels that they decided are left out.
+REST_AT_ONCE = 5
 
 
 def is_sample(position: int, frame_no: int, k: int, stride: int) -> bool:
@@ -31,43 +33,62 @@ def near(a: np.ndarray, b: np.ndarray, thr: int) -> np.ndarray:
     return np.maximum(a, b) - np.minimum(a, b) <= thr
 
 
+def _count_within(low: np.ndarray, span: np.ndarray, samples: list[np.ndarray]) -> np.ndarray:
+    """How many samples lie between ``low`` and ``low + span`` at each pixel.
+
+    Bytes below ``low`` wrap around to differences above every span, so one comparison tests both ends.
+    """
+    count, within = np.zeros(low.shape, dtype=np.uint8), np.empty(low.shape, dtype=np.uint8)
+    for s in samples:
+        np.subtract(s, low, out=within)
+        np.less_equal(within, span, out=within.view(bool))
+        count += within
+    return count
+
+
 def classify(frame: np.ndarray, samples: list[np.ndarray], k: int, dist2: int) -> np.ndarray:
     """Mask of one working frame (2-D uint8) against its history samples.
 
     Exact, with early decisions: a pixel is background as soon as ``k``
-    samples are close to it, so after the first ``k`` samples only the
-    still-undecided pixels are compared with the rest (newest first). The
-    shadow test then runs on the pixels that stayed undecided.
+    samples are close to it, so only the words of eight pixels that hold undecided
+    ones after the newest ``k`` samples are compared with the rest. The shadow
+    test then runs on the words that still hold undecided pixels.
     """
     if len(samples) < k:
         return np.full(frame.shape, FOREGROUND, dtype=np.uint8)
     flat = frame.reshape(-1)
-    order = list(reversed(samples))
-    close = np.zeros(flat.shape, dtype=np.uint8)
-    if dist2 <= 0:
-        open_idx = np.arange(flat.size)
-    else:
+    order = [s.reshape(-1) for s in reversed(samples)]
+    word = np.uint64 if flat.size % 8 == 0 else np.uint8
+    mask = np.zeros(flat.size, dtype=np.uint8)
+
+    def part(pixels: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return pixels.view(word)[words].view(np.uint8)
+
+    if dist2 > 0:
         # (p - s)^2 < dist2  <=>  |p - s| <= thr
-        thr = math.isqrt(dist2 - 1)
-        for s in order[:k]:
-            close += near(s.reshape(-1), flat, thr)
-        open_idx = np.flatnonzero(close < k)
-        close_o, p_o = close[open_idx], flat[open_idx]
-        for s in order[k:]:
-            if open_idx.size == 0:
+        thr = np.full(flat.size, min(math.isqrt(dist2 - 1), 255), dtype=np.uint8)  # two arrays compare faster than one and a number
+        low = np.maximum(flat, thr) - thr
+        span = np.minimum(flat, ~thr) + thr - low
+        close = _count_within(low, span, order[:k])
+        words = np.flatnonzero((close < k).view(word))
+        close, low, span = (part(a, words) for a in (close, low, span))
+        for lo in range(k, len(order), REST_AT_ONCE):
+            if not words.size:
                 break
-            close_o = close_o + near(s.reshape(-1)[open_idx], p_o, thr)
-            still = close_o < k
-            open_idx, close_o, p_o = open_idx[still], close_o[still], p_o[still]
-    mask = np.full(flat.shape, BACKGROUND, dtype=np.uint8)
-    if open_idx.size:
-        po = flat[open_idx].astype(np.int16)
-        po2 = po * 2
-        shadow = np.zeros(open_idx.shape, dtype=np.uint8)
-        for s in order:
-            so = s.reshape(-1)[open_idx].astype(np.int16)
-            shadow += (so > 0) & (so >= po) & (so <= po2)
-        mask[open_idx] = np.where(shadow >= k, SHADOW, FOREGROUND)
+            close += _count_within(low, span, [part(s, words) for s in order[lo : lo + REST_AT_ONCE]])
+            still = np.flatnonzero((close < k).view(word))
+            words = words[still]
+            close, low, span = (part(a, still) for a in (close, low, span))
+        undecided = close < k
+    else:
+        words = np.arange(flat.size // np.dtype(word).itemsize)
+        undecided = np.ones(flat.size, dtype=bool)
+    if words.size:
+        # A shadow is at most as bright as the sample and at least half as bright: p <= s <= 2p, s > 0.
+        p = part(flat, words)
+        shadow = _count_within(p, np.minimum(p, 255 - p), [part(s, words) for s in order])
+        found = np.where((shadow >= k) & (p > 0), np.uint8(SHADOW), np.uint8(FOREGROUND)) * undecided
+        mask.view(word)[words] = found.view(word)
     return mask.reshape(frame.shape)
 
 

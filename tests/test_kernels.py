@@ -252,6 +252,27 @@ def test_working_frames_equal_the_single_steps():
         assert np.array_equal(imaging.preprocess(stack, 480, 640, 21), steps)
 
 
+def test_resized_planes_are_exact_at_every_weight():
+    """Divided before or after the sums, half-way values and all others round as in integer arithmetic."""
+    rng = np.random.default_rng(5)
+    for h, w in ((24, 32), (36, 48), (45, 60), (50, 64), (96, 128), (135, 240), (1080, 1920)):
+        stack = rng.integers(0, 256, (1, h, w, 3), dtype=np.uint8)
+        if imaging.resize_bands(h, w, 480, 640):
+            planes = np.concatenate([block for _, _, block in imaging._resized_blocks(stack[0], 480, 640)], axis=1)
+            assert np.array_equal(planes.transpose(1, 2, 0), imaging.resize(stack, 480, 640)[0])
+
+
+def test_masks_equal_the_rule_pixel_by_pixel():
+    rng = np.random.default_rng(6)
+    for shape, dist2 in (((6, 8), 400), ((5, 7), 400), ((16, 24), 1), ((16, 24), 70_000), ((4, 6), 0)):
+        frame, *samples = rng.choice(np.array([0, 1, 20, 60, 79, 80, 100, 127, 128, 200, 236, 255], np.uint8), (14, *shape))
+        close = sum((frame.astype(int) - s) ** 2 < dist2 for s in samples)
+        shadow = sum((s > 0) & (frame <= s) & (2 * frame.astype(int) >= s) for s in samples)
+        for k in (1, 2, 5):
+            expected = np.where(close >= k, 0, np.where(shadow >= k, 127, 255))
+            assert np.array_equal(classify(frame, samples, k, dist2), expected)
+
+
 def test_contours_are_measured_all_at_once():
     rng = np.random.default_rng(4)
     found = find_contours(rng.random((40, 60)) < 0.3)
