@@ -46,7 +46,7 @@ DISCOUNTED = 5
 #: Added to counts where nothing may have probability zero.
 ADDED = 0.1
 #: Training tokens for each partition of the count tables; texts' tokens handled at once.
-PARTITION_TOKENS, SLICE_TOKENS = 4_000_000, 500_000
+PARTITION_TOKENS, SLICE_TOKENS = 2_000_000, 500_000
 #: Texts turned into Python strings at once, texts sent to a task at once, and keys in one stored value.
 TEXTS, SENT_TEXTS, BLOCK_KEYS = 256, 1024, 2**18
 #: Different words counted in a task before they are passed on.
@@ -163,6 +163,11 @@ def _blocks(table: pa.Table | pa.RecordBatch) -> list[dict]:
     return [dict(zip(_NAMES, row, strict=True)) for row in zip(*values, strict=True)]
 
 
+def _give_back() -> None:
+    """Return to the system what earlier groups and batches of a task no longer need; Arrow would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _by_bucket(blocks: DataFrame, model: Model):
     """Blocks of a bucket as two groups: pairs of ids, and all that rare words need.
 
@@ -248,6 +253,7 @@ def _counted_pairs(shared):
             if size >= SLICE_TOKENS:
                 yield flush()
                 held, rare, size = [], [], 0
+                _give_back()
         if held:
             yield flush()
 
@@ -273,6 +279,7 @@ def _merged(shared):
     """One block for each kind of a bucket's counts; those of rare second words come with the count of that word."""
 
     def work(table: pa.Table) -> pa.Table:
+        _give_back()
         rows, out = _blocks(table), []
         counts = {kind: _counts(rows, kind) for kind in KEYS}
         for kind, (keys, sizes) in counts.items():
@@ -507,6 +514,7 @@ def _read(shared):
                 yield flush()
                 number += 1
                 docs, ids, rare, size = [], [], [], 0
+                _give_back()
         if ids:
             yield flush()
 
@@ -575,6 +583,7 @@ def _score(shared):
     """Sums over a bucket's blocks by document, from the counts that lie in the same bucket."""
 
     def work(table: pa.Table) -> pa.Table:
+        _give_back()
         model, rows = shared.value, _blocks(table)
         counts = {kind: _counts(rows, kind) for kind in ("pairs", "before", "words")}
         ids_after, words_after, shares = followers(model, rows)
