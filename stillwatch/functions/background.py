@@ -102,13 +102,16 @@ class BackgroundModel:
 
     def apply(self, working: np.ndarray, frame_no: int) -> tuple[np.ndarray, bool]:
         """Mask one frame, then add it to the history when it is a sample."""
-        pos = self.frames_seen
-        warm = pos < self.k
-        if warm:
-            mask = np.full(working.shape, FOREGROUND, dtype=np.uint8)
-        else:
-            mask = classify(working, list(self.samples), self.k, self.dist2)
-        if is_sample(pos, frame_no, self.k, self.stride):
-            self.samples.append(working)
-        self.frames_seen = pos + 1
+        warm = self.frames_seen < self.k
+        mask = np.full(working.shape, FOREGROUND, dtype=np.uint8) if warm else self.compare(working)
+        self.take(working, frame_no)
         return mask, warm
+
+    def compare(self, working: np.ndarray) -> np.ndarray:
+        return classify(working, list(self.samples), self.k, self.dist2)
+
+    def take(self, working: np.ndarray, frame_no: int) -> None:
+        """Count a frame, and keep it when it is a sample."""
+        if is_sample(self.frames_seen, frame_no, self.k, self.stride):
+            self.samples.append(working)
+        self.frames_seen += 1

@@ -45,11 +45,13 @@ def prepare(frames: list[RawFrame], params: MotionParams) -> list[np.ndarray]:
     return out
 
 
-def mask_contours(mask: np.ndarray, params: MotionParams, shadows_as_motion: bool | None = None) -> list[np.ndarray]:
-    """Outer contours of a mask: any non-zero pixel, or only 255 when shadows are ignored."""
+def mask_contours(
+    mask: np.ndarray, params: MotionParams, shadows_as_motion: bool | None = None, min_area: float = 0.0
+) -> list[np.ndarray]:
+    """Outer contours of a mask: any non-zero pixel, or only 255 when shadows are ignored; with ``min_area`` not the smallest."""
     shadows = params.shadows_as_motion if shadows_as_motion is None else shadows_as_motion
     fg = mask != 0 if shadows else mask == FOREGROUND
-    return find_contours(fg)
+    return find_contours(fg, min_area)
 
 
 def mask_counts(mask: np.ndarray) -> tuple[int, int, int]:

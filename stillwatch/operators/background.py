@@ -26,8 +26,9 @@ from pyspark.sql import types as T
 from stillwatch import schema as S
 from stillwatch.functions.arrow import binary_values, contour_columns, pack_binary
 from stillwatch.functions.background import is_sample
-from stillwatch.functions.motion_kernel import STACK_ROWS, RawFrame, mask_contours, mask_counts, new_model, prepare
+from stillwatch.functions.motion_kernel import RawFrame, mask_contours, mask_counts, new_model
 from stillwatch.functions.packing import pack, unpack
+from stillwatch.functions.still import LazyFrame, SavedFrame, StillModel
 from stillwatch.operators.sequence import with_position, with_sum_before
 from stillwatch.params import MotionParams
 from stillwatch.session import run_folder, ship_package
@@ -186,13 +187,14 @@ def _raw_frames(table: pa.Table) -> list[RawFrame]:
     return [RawFrame(*row) for row in zip(fnos, hs, ws, cs, binary_values(table.column("data")), strict=True)]
 
 
-def _history(table: pa.Table, params: MotionParams, first_by: tuple[str, ...]) -> list[np.ndarray]:
-    """Working frames of a chunk's history samples, oldest first; those of a saved model are working frames already."""
+def _history(table: pa.Table, params: MotionParams, first_by: tuple[str, ...]) -> list[LazyFrame | SavedFrame]:
+    """A chunk's history samples, oldest first; those of a saved model are working frames already."""
     saved = table.filter(pc.is_valid(table.column("codec")))
     raw = _raw_frames(first_per_frame(table.filter(pc.is_null(table.column("codec"))), first_by))
-    hist = list(zip([f.frame_no for f in raw], prepare(raw, params), strict=True))
+    hist = [(f.frame_no, LazyFrame(f, params)) for f in raw]
     for f, codec in zip(_raw_frames(saved), saved.column("codec").to_pylist(), strict=True):
-        hist.append((f.frame_no, np.frombuffer(unpack(f.data, codec), dtype=np.uint8).reshape(f.height, f.width)))
+        working = np.frombuffer(unpack(f.data, codec), dtype=np.uint8).reshape(f.height, f.width)
+        hist.append((f.frame_no, SavedFrame(working)))
     hist.sort(key=lambda t: t[0])
     return [w for _, w in hist][-params.n_samples :]
 
@@ -200,6 +202,7 @@ def _history(table: pa.Table, params: MotionParams, first_by: tuple[str, ...]) -
 def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_only: bool, first_by: tuple[str, ...]):
     empty = schema_empty(schema)
     with_contours = mode in ("contours", "motion")
+    min_area = params.min_area if mode == "motion" else 0.0
     made = ("is_warmup", "contours", "areas", "boxes", "sample")
     copied = [f.name for f in schema.fields if f.name not in made] if with_contours else []
 
@@ -210,49 +213,53 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
         hist = _history(table.filter(pc.invert(table.column("is_own"))), params, first_by)
         camera, chunk, offset = (left.column(c)[0].as_py() for c in ("camera_id", "chunk", "offset"))
         seed = (int(camera) * 1_000_003 + int(chunk)) % (2**63)
-        model = new_model(params, samples=hist, frames_seen=offset, seed=seed)
+        lazy = params.model == "samples"
+        if lazy:
+            model = StillModel(params, hist, offset)
+        else:
+            model = new_model(params, samples=[f.whole for f in hist], frames_seen=offset, seed=seed)
         frames = _raw_frames(left)
         emit = left.column("emit").to_pylist() if emit_only else [True] * len(frames)
         rows: dict = {name: [] for name in schema.names}
         heat_fg = heat_sh = None
         taken: list = []
-        for lo in range(0, len(frames), STACK_ROWS):
-            part = range(lo, min(lo + STACK_ROWS, len(frames)))
-            working = prepare([frames[i] for i in part], params)
-            for i, w in zip(part, working):
-                fno = frames[i].frame_no
-                sampled = is_sample(model.frames_seen, fno, params.k, params.stride)
-                mask, warm = model.apply(w, fno)
-                if not emit[i]:
+        for i, raw in enumerate(frames):
+            fno, frame = raw.frame_no, LazyFrame(raw, params)
+            sampled = is_sample(model.frames_seen, fno, params.k, params.stride)
+            if lazy and not emit[i]:
+                model.take(frame, fno)
+                continue
+            mask, warm = model.apply(frame if lazy else frame.whole, fno)
+            if not emit[i]:
+                continue
+            if mode == "activity":
+                if warm:
                     continue
-                if mode == "activity":
-                    if warm:
-                        continue
-                    if heat_fg is None:
-                        heat_fg = np.zeros(mask.shape, np.int32)
-                        heat_sh = np.zeros(mask.shape, np.int32)
-                    heat_fg += mask != 0
-                    heat_sh += mask == 127
-                    continue
-                rows["camera_id"].append(camera)
-                rows["frame_no"].append(fno)
-                rows["is_warmup"].append(warm)
-                if mode == "mask":
-                    rows["height"].append(mask.shape[0])
-                    rows["width"].append(mask.shape[1])
-                    rows["channels"].append(1)
-                    rows["data"].append(mask)
-                elif mode == "counts":
-                    bg, sh, fg = mask_counts(mask)
-                    rows["n_background"].append(bg)
-                    rows["n_shadow"].append(sh)
-                    rows["n_foreground"].append(fg)
-                else:
-                    cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params)
-                    rows["contours"].append(cont)
-                    if "sample" in rows:
-                        rows["sample"].append(pack(w.tobytes()) if sampled else None)
-                    taken.append(i)
+                if heat_fg is None:
+                    heat_fg = np.zeros(mask.shape, np.int32)
+                    heat_sh = np.zeros(mask.shape, np.int32)
+                heat_fg += mask != 0
+                heat_sh += mask == 127
+                continue
+            rows["camera_id"].append(camera)
+            rows["frame_no"].append(fno)
+            rows["is_warmup"].append(warm)
+            if mode == "mask":
+                rows["height"].append(mask.shape[0])
+                rows["width"].append(mask.shape[1])
+                rows["channels"].append(1)
+                rows["data"].append(mask)
+            elif mode == "counts":
+                bg, sh, fg = mask_counts(mask)
+                rows["n_background"].append(bg)
+                rows["n_shadow"].append(sh)
+                rows["n_foreground"].append(fg)
+            else:
+                cont = [] if (warm and params.suppress_warmup) else mask_contours(mask, params, min_area=min_area)
+                rows["contours"].append(cont)
+                if "sample" in rows:
+                    rows["sample"].append(pack(frame.whole.tobytes()) if sampled else None)
+                taken.append(i)
         if mode == "activity":
             if heat_fg is None:
                 return empty
@@ -266,7 +273,7 @@ def _chunk_function(params: MotionParams, mode: str, schema: T.StructType, emit_
                     "shadow_frames": pa.array(heat_sh[ys, xs].astype(np.int64)),
                 }
             )
-        shapes = contour_columns(rows["contours"], params.min_area if mode == "motion" else 0.0) if with_contours else {}
+        shapes = contour_columns(rows["contours"], min_area) if with_contours else {}
         cols = {}
         for f in schema.fields:
             if f.name in copied:
